@@ -40,7 +40,9 @@ def _fold(reset: bool, key_names: list[str]):
             t = b["_t"].to_numpy(dtype=np.int64)
             w = b["_w"].to_numpy(dtype=np.float64, na_value=np.nan)
             lim = b["_n"].to_numpy(dtype=np.float64, na_value=np.nan)
-            w_us = np.where(np.isnan(w), _NO_LIMIT, np.nan_to_num(w) * 1_000_000).astype(np.int64)
+            w_us = np.full(n, _NO_LIMIT, dtype=np.int64)
+            known = ~np.isnan(w)
+            w_us[known] = np.round(w[known] * 1_000_000).astype(np.int64)
             keys = list(zip(*[b[k].tolist() for k in key_names]))
             out_start = np.empty(n, dtype=np.int64)
             out_count = np.empty(n, dtype=np.int32)
