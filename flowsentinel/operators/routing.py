@@ -27,7 +27,8 @@ def monitored_endpoints(systems: DataFrame) -> DataFrame:
 
 
 def _values(df: DataFrame, src: str, dst: str) -> DataFrame:
-    return F.broadcast(df.select(F.col(src).alias(dst)).filter(F.col(dst).isNotNull()).distinct())
+    # Only ever the build side of a semi or anti join, where repeats change nothing.
+    return F.broadcast(df.select(F.col(src).alias(dst)).filter(F.col(dst).isNotNull()))
 
 
 def monitored_flows(flows: DataFrame, systems: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,7 @@ from flowsentinel.operators.records import (
     to_records,
 )
 from flowsentinel.sources import messages
+from flowsentinel.sources.messages import spread
 from flowsentinel.sources.tables import AuditTables
 
 
@@ -58,6 +60,9 @@ class AuditSettings:
     wrap_midnight: bool = False
     remote_login_code: str = rules.REMOTE_LOGIN_CODE
     attribution_bucket_s: int = DEFAULT_BUCKET_SECONDS
+    # Keep steps that several branches read (decoded flows, routed traffic,
+    # rules) in executor memory, spilling to disk, so each is computed once.
+    reuse_steps: bool = True
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -65,38 +70,75 @@ def _one(df: DataFrame) -> DataFrame:
     return F.broadcast(df.withColumn("_one", F.lit(1)))
 
 
+_OPEN_AUDITS: dict[tuple, "Audit"] = {}
+
+
+def release_all() -> None:
+    """Release every open audit's kept steps."""
+    for audit in list(_OPEN_AUDITS.values()):
+        audit.release()
+
+
 class Audit:
     """Lazily built DataFrames of every audit step over one set of input tables."""
 
     def __init__(self, tables: AuditTables, settings: AuditSettings | None = None):
         self.t = tables
         self.s = settings or AuditSettings()
+        self._kept: list[DataFrame] = []
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, settings: AuditSettings | None = None) -> "Audit":
-        return cls(AuditTables.from_dir(spark, base_dir), settings)
+        """The audit of the tables in ``base_dir``; one per session, folder and settings.
+
+        Queries over the same folder share the steps this audit keeps, so a
+        report run after the backfill does not decode the messages again.
+        """
+        settings = settings or AuditSettings()
+        key = (id(spark), spark.sparkContext.applicationId, base_dir, settings)
+        audit = _OPEN_AUDITS.get(key)
+        if audit is None:
+            audit = cls(AuditTables.from_dir(spark, base_dir), settings)
+            _OPEN_AUDITS[key] = audit
+        return audit
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.s.reuse_steps:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop every kept step from executor storage and forget this audit."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
+        for k, v in list(_OPEN_AUDITS.items()):
+            if v is self:
+                del _OPEN_AUDITS[k]
 
     # ---- decode -------------------------------------------------------
     @cached_property
     def flows(self) -> DataFrame:
-        return messages.valid_flows(self.t.flow_messages)
+        return self._keep(messages.valid_flows(spread(self.t.flow_messages)))
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return messages.quarantined_messages(self.t.flow_messages)
+        return messages.quarantined_messages(spread(self.t.flow_messages))
 
     # ---- rules --------------------------------------------------------
     @cached_property
     def latest_rules(self) -> DataFrame:
-        return rules.latest_rule_versions(self.t.models, self.t.model_versions)
+        return self._keep(rules.latest_rule_versions(self.t.models, self.t.model_versions))
 
     @cached_property
     def allow_entries(self) -> DataFrame:
-        return rules.allow_list_entries(self.latest_rules)
+        return self._keep(rules.allow_list_entries(self.latest_rules))
 
     @cached_property
     def login_endpoints(self) -> DataFrame:
-        return rules.login_endpoint_rules(self.latest_rules)
+        return self._keep(rules.login_endpoint_rules(self.latest_rules))
 
     @cached_property
     def login_sets(self) -> DataFrame:
@@ -104,33 +146,37 @@ class Audit:
 
     @cached_property
     def forbidden_windows(self) -> DataFrame:
-        return rules.forbidden_hour_rules(self.latest_rules)
+        return self._keep(rules.forbidden_hour_rules(self.latest_rules))
 
     @cached_property
     def failure_threshold(self) -> DataFrame:
-        return rules.failure_threshold_rule(self.latest_rules)
+        return self._keep(rules.failure_threshold_rule(self.latest_rules))
 
     @cached_property
     def sensitive_rules(self) -> DataFrame:
-        return rules.sensitive_operation_rules(self.latest_rules)
+        return self._keep(rules.sensitive_operation_rules(self.latest_rules))
 
     @cached_property
     def remote_severity(self) -> DataFrame:
-        return rules.remote_login_severity(self.t.models, self.s.remote_login_code)
+        return self._keep(rules.remote_login_severity(self.t.models, self.s.remote_login_code))
 
     @cached_property
     def login_levels(self) -> DataFrame:
         """Exactly one row: severity of plain failures (model 4) and of bursts (model 6)."""
         m = self.t.models
-        return m.agg(
-            F.max(F.when(F.col("model_id") == rules.LOGIN_ENDPOINT_MODEL, F.col("level"))).alias("fail_level"),
-            F.max(F.when(F.col("model_id") == rules.FAILURE_THRESHOLD_MODEL, F.col("level"))).alias("burst_level"),
+        return self._keep(
+            m.agg(
+                F.max(F.when(F.col("model_id") == rules.LOGIN_ENDPOINT_MODEL, F.col("level"))).alias("fail_level"),
+                F.max(F.when(F.col("model_id") == rules.FAILURE_THRESHOLD_MODEL, F.col("level"))).alias("burst_level"),
+            )
         )
 
     @cached_property
     def allow_level(self) -> DataFrame:
         m = self.t.models
-        return m.agg(F.max(F.when(F.col("model_id") == rules.ALLOW_LIST_MODEL, F.col("level"))).alias("level"))
+        return self._keep(
+            m.agg(F.max(F.when(F.col("model_id") == rules.ALLOW_LIST_MODEL, F.col("level"))).alias("level"))
+        )
 
     # ---- routing ------------------------------------------------------
     @cached_property
@@ -139,16 +185,16 @@ class Audit:
 
     @cached_property
     def monitored(self) -> DataFrame:
-        return routing.monitored_flows(self.flows, self.t.systems)
+        return self._keep(routing.monitored_flows(self.flows, self.t.systems))
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return routing.enrich_flows(self.monitored, self.t.systems, self.t.devices)
+        return self._keep(routing.enrich_flows(self.monitored, self.t.systems, self.t.devices))
 
     @cached_property
     def login_traffic(self) -> DataFrame:
-        return routing.login_server_traffic(
-            self.monitored, self.t.devices, self.login_endpoints, self.s.login_subsystem
+        return self._keep(
+            routing.login_server_traffic(self.monitored, self.t.devices, self.login_endpoints, self.s.login_subsystem)
         )
 
     @cached_property
@@ -161,11 +207,11 @@ class Audit:
 
     @cached_property
     def failed(self) -> DataFrame:
-        return routing.failed_logins(self.allowed_traffic, self.login_endpoints)
+        return self._keep(routing.failed_logins(self.allowed_traffic, self.login_endpoints))
 
     @cached_property
     def successful(self) -> DataFrame:
-        return routing.successful_logins(self.allowed_traffic, self.login_endpoints)
+        return self._keep(routing.successful_logins(self.allowed_traffic, self.login_endpoints))
 
     @cached_property
     def business(self) -> DataFrame:
@@ -194,13 +240,15 @@ class Audit:
             "threshold",
             reset=True,
         )
-        return counted.select(
-            "flow_id",
-            "counter_key",
-            "event_time",
-            "window_start",
-            F.col("count").alias("fail_count"),
-            "burst",
+        return self._keep(
+            counted.select(
+                "flow_id",
+                "counter_key",
+                "event_time",
+                "window_start",
+                F.col("count").alias("fail_count"),
+                "burst",
+            )
         )
 
     def sustained_failures(self, window_s: int = 300, threshold: int = 5) -> DataFrame:
@@ -257,7 +305,7 @@ class Audit:
     def successful_located(self) -> DataFrame:
         """Successful login rows with the geolocated city of their address."""
         located = ranges.geolocate(self.successful, self.t.geo).select("client_ip", "geo_city")
-        return self.successful.join(located, "client_ip", "left")
+        return self._keep(self.successful.join(located, "client_ip", "left"))
 
     def _window_condition(self, rows: DataFrame, windows: DataFrame):
         tod = rows["_tod"]
@@ -355,13 +403,15 @@ class Audit:
     @cached_property
     def attributed(self) -> DataFrame:
         """Business rows with the user bound to their address at their time."""
-        return asof_latest(
-            self.business,
-            self.bindings,
-            key="client_ip",
-            value="user_name",
-            out="user_name",
-            bucket_s=self.s.attribution_bucket_s,
+        return self._keep(
+            asof_latest(
+                self.business,
+                self.bindings,
+                key="client_ip",
+                value="user_name",
+                out="user_name",
+                bucket_s=self.s.attribution_bucket_s,
+            )
         )
 
     # ---- business detectors -------------------------------------------
@@ -387,7 +437,7 @@ class Audit:
             "threshold",
             reset=True,
         )
-        return counted.select("flow_id", "rule_pos", "counter_key", "window_start", "count", "burst")
+        return self._keep(counted.select("flow_id", "rule_pos", "counter_key", "window_start", "count", "burst"))
 
     @cached_property
     def sensitive_records(self) -> DataFrame:
@@ -416,7 +466,9 @@ class Audit:
     @cached_property
     def records(self) -> DataFrame:
         """Every audit record of the run."""
-        return self.login_audit.unionByName(self.sensitive_records).unionByName(self.business_trail)
+        return self._keep(
+            self.login_audit.unionByName(self.sensitive_records).unionByName(self.business_trail)
+        )
 
     @cached_property
     def alarms(self) -> DataFrame:

@@ -383,6 +383,13 @@ FROM monitored
 WHERE client_ip NOT IN (SELECT client_ip FROM devices WHERE client_ip IS NOT NULL)
 GROUP BY client_ip"""
 
+STATE_STORE_REFRESH_SQL = f"""{_BASE}{_BINDINGS}
+SELECT 'ip_' || client_ip AS key_name, arg_max(user_name, (t, kind, coalesce(flow_id, ''))) AS key_value,
+       CAST(-1 AS BIGINT) AS ttl_s
+FROM bindings GROUP BY client_ip
+UNION ALL
+SELECT key_name, key_value, ttl_s FROM state_keys WHERE NOT starts_with(key_name, 'ip_')"""
+
 # Every check, keyed by query name.
 ORACLE_SQL = {
     "flow_decode": FLOW_DECODE_SQL,
@@ -416,4 +423,5 @@ ORACLE_SQL = {
     "hourly_login_profile": HOURLY_LOGIN_PROFILE_SQL,
     "user_active_days": USER_ACTIVE_DAYS_SQL,
     "unregistered_clients": UNREGISTERED_CLIENTS_SQL,
+    "state_store_refresh": STATE_STORE_REFRESH_SQL,
 }

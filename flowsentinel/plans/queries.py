@@ -227,3 +227,15 @@ def unlisted_ip_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("event_time").alias("last_seen"),
     )
 
+
+
+def state_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The key/value store after the run: final address bindings upserted, other keys unchanged."""
+    a = _audit(spark, base_dir)
+    bindings = a.latest_user_per_ip.select(
+        F.concat(F.lit("ip_"), F.col("client_ip")).alias("key_name"),
+        F.col("user_name").alias("key_value"),
+        F.lit(-1).cast("bigint").alias("ttl_s"),
+    )
+    others = a.t.state_keys.filter(~F.col("key_name").startswith("ip_")).select("key_name", "key_value", "ttl_s")
+    return bindings.unionByName(others)

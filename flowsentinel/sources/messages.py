@@ -72,6 +72,19 @@ def _is_json_object(value: Column, parsed: Column) -> Column:
     return F.when(~flagged, F.lit(True)).otherwise(F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False)))
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread the messages over the cluster when the input has fewer splits than cores.
+
+    Large inputs arrive as many files and splits, and are parsed where they
+    are read. A few big files would leave JSON parsing to a few tasks; then a
+    round-robin repartition, which moves each row once, spreads the work.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message with its parsed fields, its ``flow_id`` and a ``reason`` (null when valid).
 
