@@ -82,10 +82,24 @@ def release_all() -> None:
 class Audit:
     """Lazily built DataFrames of every audit step over one set of input tables."""
 
-    def __init__(self, tables: AuditTables, settings: AuditSettings | None = None):
+    def __init__(
+        self,
+        tables: AuditTables,
+        settings: AuditSettings | None = None,
+        flows: DataFrame | None = None,
+        login_bindings: DataFrame | None = None,
+    ):
+        """``flows`` replaces decoding of ``tables.flow_messages`` (already decoded flows);
+        ``login_bindings`` replaces the bindings drawn from this audit's own
+        successful logins (``client_ip, user_name, event_time, flow_id``), as a
+        stream supplies every login seen so far.
+        """
         self.t = tables
         self.s = settings or AuditSettings()
         self._kept: list[DataFrame] = []
+        if flows is not None:
+            self.__dict__["flows"] = flows
+        self._login_bindings = login_bindings
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, settings: AuditSettings | None = None) -> "Audit":
@@ -375,9 +389,7 @@ class Audit:
             F.lit(None).cast("string").alias("flow_id"),
         )
         logins = (
-            self.successful.filter(F.col("user_name").isNotNull())
-            .select("flow_id", "client_ip", "user_name", "event_time")
-            .dropDuplicates(["flow_id"])
+            self.login_bindings_seen()
             .select(
                 "client_ip",
                 "user_name",
@@ -388,6 +400,16 @@ class Audit:
         )
         return stored.unionByName(logins)
 
+    def login_bindings_seen(self) -> DataFrame:
+        """Successful logins with a user name, one row per flow: ``client_ip, user_name, event_time, flow_id``."""
+        if self._login_bindings is not None:
+            return self._login_bindings
+        return (
+            self.successful.filter(F.col("user_name").isNotNull())
+            .select("flow_id", "client_ip", "user_name", "event_time")
+            .dropDuplicates(["flow_id"])
+        )
+
     @cached_property
     def latest_user_per_ip(self) -> DataFrame:
         b = self.bindings.groupBy("client_ip").agg(
