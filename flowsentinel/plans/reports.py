@@ -359,3 +359,11 @@ def approx_arrival_lag_quantiles(spark: SparkSession, base_dir: str, alpha: floa
     a = _audit(spark, base_dir)
     f = a.flows.select(local_date("event_time", a.s.zone).alias("day"), _lag_seconds().alias("lag"))
     return relative_quantiles(f, ["day"], "lag", {"p50_s": 0.5, "p95_s": 0.95, "p99_s": 0.99}, alpha)
+
+
+def quarantine_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected messages per local arrival day and first failing check, with one example flow id."""
+    a = _audit(spark, base_dir)
+    return a.quarantine.groupBy(local_date("kafka_ts", a.s.zone).alias("day"), "reason").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("flow_id").alias("example_flow_id")
+    )
