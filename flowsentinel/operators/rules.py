@@ -82,41 +82,129 @@ def _to_int(c: Column, kind: str = "int") -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast(kind))
 
 
-def _decode_allow_list(latest: DataFrame) -> DataFrame:
-    e = rule_elements(latest, ALLOW_LIST_MODEL)
-    rng = F.col("ipRange")
-    has_dash = F.instr(rng, "-") > 0
-    start = F.when(has_dash, F.substring_index(rng, "-", 1))
-    end = F.when(has_dash, F.expr("substr(ipRange, instr(ipRange, '-') + 1)"))
-    valid = ~_absent(rng) & ipv4_to_long(start).isNotNull() & ipv4_to_long(end).isNotNull()
-    valid = F.coalesce(valid, F.lit(False))
-    return e.select(
-        "model_id",
-        "version_id",
-        "entry_pos",
-        F.col("ipRange").alias("raw_range"),
-        F.when(~_absent(F.col("ip")), F.col("ip")).alias("ip"),
-        F.when(valid, start).alias("range_start"),
-        F.when(valid, end).alias("range_end"),
-        valid.alias("range_valid"),
+# ---- decoders: one rule text in, an array of typed entries out ------------
+ALLOW_ENTRY = (
+    "struct<entry_pos:int,ip:string,range_start:string,range_end:string,range_valid:boolean,"
+    "raw_range:string,lo:bigint,hi:bigint>"
+)
+LOGIN_ENTRY = "struct<entry_pos:int,ip:string,port:int,url:string,error:int,level:int>"
+WINDOW_ENTRY = "struct<window_pos:int,start_time:string,end_time:string,level:int>"
+SENSITIVE_ENTRY = "struct<rule_pos:int,name:string,url:string,window_s:bigint,threshold:int,level:int>"
+
+
+def rule_array(text: Column, model_id: int) -> Column:
+    """The rule text as an array of structs of text fields; null unless it is a JSON array."""
+    schema = T.ArrayType(T.StructType([T.StructField(f, _S) for f in RULE_FIELDS[model_id]]))
+    return F.when(F.ltrim(text).startswith("["), F.from_json(text, schema))
+
+
+def _or_empty(arr: Column, entry: str) -> Column:
+    return F.coalesce(arr, F.array().cast(f"array<{entry}>"))
+
+
+def allow_array(text: Column) -> Column:
+    """Allow-list entries: exact ``ip`` and an inclusive IPv4 range split at the first ``-``."""
+
+    def entry(e, i):
+        rng = e["ipRange"]
+        has_dash = F.instr(rng, "-") > 0
+        start = F.when(has_dash, F.substring_index(rng, "-", 1))
+        end = F.when(has_dash, F.substr(rng, F.instr(rng, "-") + 1))
+        valid = F.coalesce(
+            ~_absent(rng) & ipv4_to_long(start).isNotNull() & ipv4_to_long(end).isNotNull(), F.lit(False)
+        )
+        return F.struct(
+            i.cast("int").alias("entry_pos"),
+            F.when(~_absent(e["ip"]), e["ip"]).alias("ip"),
+            F.when(valid, start).alias("range_start"),
+            F.when(valid, end).alias("range_end"),
+            valid.alias("range_valid"),
+            rng.alias("raw_range"),
+            F.when(valid, ipv4_to_long(start)).alias("lo"),
+            F.when(valid, ipv4_to_long(end)).alias("hi"),
+        )
+
+    return _or_empty(F.transform(rule_array(text, ALLOW_LIST_MODEL), entry), ALLOW_ENTRY)
+
+
+def login_array(text: Column, level: Column) -> Column:
+    """Login endpoints: server address, port, login URL and failure status code."""
+
+    def entry(e, i):
+        return F.struct(
+            i.cast("int").alias("entry_pos"),
+            e["ip"].alias("ip"),
+            _to_int(e["port"]).alias("port"),
+            e["url"].alias("url"),
+            _to_int(e["error"]).alias("error"),
+            level.cast("int").alias("level"),
+        )
+
+    return _or_empty(F.transform(rule_array(text, LOGIN_ENDPOINT_MODEL), entry), LOGIN_ENTRY)
+
+
+def window_array(text: Column, level: Column) -> Column:
+    """Forbidden local time windows; elements without two ``HH:mm:ss`` times are left out."""
+
+    def entry(e, i):
+        return F.struct(
+            i.cast("int").alias("window_pos"),
+            e["starttime"].alias("start_time"),
+            e["endtime"].alias("end_time"),
+            level.cast("int").alias("level"),
+        )
+
+    def usable(w):
+        return F.coalesce(w["start_time"].rlike(TIME_OF_DAY) & w["end_time"].rlike(TIME_OF_DAY), F.lit(False))
+
+    windows = F.filter(F.transform(rule_array(text, FORBIDDEN_HOURS_MODEL), entry), usable)
+    return _or_empty(windows, WINDOW_ENTRY)
+
+
+def sensitive_array(text: Column, level: Column) -> Column:
+    """Sensitive operations: URL, window seconds and threshold per element; every element applies."""
+
+    def entry(e, i):
+        return F.struct(
+            i.cast("int").alias("rule_pos"),
+            e["name"].alias("name"),
+            e["url"].alias("url"),
+            _to_int(e["time"], "bigint").alias("window_s"),
+            _to_int(e["amount"]).alias("threshold"),
+            level.cast("int").alias("level"),
+        )
+
+    return _or_empty(F.transform(rule_array(text, SENSITIVE_OPERATION_MODEL), entry), SENSITIVE_ENTRY)
+
+
+def threshold_of(text: Column) -> Column:
+    """Window seconds and failure count from the last element of the repeated-failure rule, or null."""
+    last = F.try_element_at(rule_array(text, FAILURE_THRESHOLD_MODEL), F.lit(-1))
+    return F.when(
+        last.isNotNull(),
+        F.struct(_to_int(last["time"], "bigint").alias("window_s"), _to_int(last["error"]).alias("threshold")),
     )
 
 
+def _newest(latest: DataFrame, model_id: int) -> DataFrame:
+    return latest.filter(F.col("model_id") == model_id)
+
+
+def _decode_allow_list(latest: DataFrame) -> DataFrame:
+    return _newest(latest, ALLOW_LIST_MODEL).select(
+        "model_id", "version_id", F.explode(allow_array(F.col("rule_json"))).alias("e")
+    ).select("model_id", "version_id", "e.*")
+
+
 def allow_list_entries(latest: DataFrame) -> DataFrame:
     """Allow-list elements: exact ``ip`` and an inclusive IPv4 range split at the first ``-``."""
     return _decode_allow_list(latest).select("entry_pos", "ip", "range_start", "range_end", "range_valid")
 
 
 def login_endpoint_rules(latest: DataFrame) -> DataFrame:
-    e = rule_elements(latest, LOGIN_ENDPOINT_MODEL)
-    return e.select(
-        "entry_pos",
-        "ip",
-        _to_int(F.col("port")).alias("port"),
-        "url",
-        _to_int(F.col("error")).alias("error"),
-        "level",
-    )
+    return _newest(latest, LOGIN_ENDPOINT_MODEL).select(
+        F.explode(login_array(F.col("rule_json"), F.col("level"))).alias("e")
+    ).select("e.*")
 
 
 def _sorted_set(c: str) -> Column:
@@ -134,45 +222,28 @@ def login_rule_sets(endpoints: DataFrame) -> DataFrame:
 
 
 def forbidden_hour_rules(latest: DataFrame) -> DataFrame:
-    e = rule_elements(latest, FORBIDDEN_HOURS_MODEL)
-    return e.filter(F.col("starttime").rlike(TIME_OF_DAY) & F.col("endtime").rlike(TIME_OF_DAY)).select(
-        F.col("entry_pos").alias("window_pos"),
-        F.col("starttime").alias("start_time"),
-        F.col("endtime").alias("end_time"),
-        "level",
-    )
+    return _newest(latest, FORBIDDEN_HOURS_MODEL).select(
+        F.explode(window_array(F.col("rule_json"), F.col("level"))).alias("e")
+    ).select("e.*")
 
 
 def failure_threshold_rule(latest: DataFrame) -> DataFrame:
-    """The last element of the repeated-failure rule: window length and failure count."""
-    e = rule_elements(latest, FAILURE_THRESHOLD_MODEL)
-    last = Window.partitionBy("model_id").orderBy(F.col("entry_pos").desc())
-    fail_level = latest.filter(F.col("model_id") == LOGIN_ENDPOINT_MODEL).select(
-        F.col("level").alias("fail_level"), F.lit(1).alias("_k")
+    """The last element of the repeated-failure rule: window length and failure count, with both severities."""
+    fail_level = F.max(F.when(F.col("model_id") == LOGIN_ENDPOINT_MODEL, F.col("level")))
+    row = latest.agg(
+        F.max(F.when(F.col("model_id") == FAILURE_THRESHOLD_MODEL, threshold_of(F.col("rule_json")))).alias("t"),
+        F.max(F.when(F.col("model_id") == FAILURE_THRESHOLD_MODEL, F.col("level"))).alias("burst_level"),
+        fail_level.alias("fail_level"),
     )
-    rule = (
-        e.withColumn("_rn", F.row_number().over(last))
-        .filter(F.col("_rn") == 1)
-        .select(
-            _to_int(F.col("time"), "bigint").alias("window_s"),
-            _to_int(F.col("error")).alias("threshold"),
-            F.col("level").alias("burst_level"),
-            F.lit(1).alias("_k"),
-        )
+    return row.filter(F.col("t").isNotNull()).select(
+        F.col("t.window_s").alias("window_s"), F.col("t.threshold").alias("threshold"), "burst_level", "fail_level"
     )
-    return rule.join(fail_level, "_k", "left").select("window_s", "threshold", "burst_level", "fail_level")
 
 
 def sensitive_operation_rules(latest: DataFrame) -> DataFrame:
-    e = rule_elements(latest, SENSITIVE_OPERATION_MODEL)
-    return e.select(
-        F.col("entry_pos").alias("rule_pos"),
-        "name",
-        "url",
-        _to_int(F.col("time"), "bigint").alias("window_s"),
-        _to_int(F.col("amount")).alias("threshold"),
-        "level",
-    )
+    return _newest(latest, SENSITIVE_OPERATION_MODEL).select(
+        F.explode(sensitive_array(F.col("rule_json"), F.col("level"))).alias("e")
+    ).select("e.*")
 
 
 def remote_login_severity(models: DataFrame, code: str = REMOTE_LOGIN_CODE) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentinel.functions.ipv4 import ipv4_to_long
 from flowsentinel.functions.timecols import DEFAULT_ZONE, time_of_day
 from flowsentinel.operators import ranges, routing, rules
 from flowsentinel.operators.asof import DEFAULT_BUCKET_SECONDS, asof_latest
@@ -46,7 +47,7 @@ from flowsentinel.operators.records import (
     to_records,
 )
 from flowsentinel.sources import messages
-from flowsentinel.sources.messages import spread
+from flowsentinel.sources.messages import FLOW_COLUMNS, spread
 from flowsentinel.sources.tables import AuditTables
 
 
@@ -65,9 +66,41 @@ class AuditSettings:
     reuse_steps: bool = True
 
 
-def _one(df: DataFrame) -> DataFrame:
-    """Tag a one-row table so it can be attached to every row by an equi-join."""
-    return F.broadcast(df.withColumn("_one", F.lit(1)))
+_FINDING = "struct<record_type:string,rule_pos:int,level:int,abnormal:int,area:string,user_name:string>"
+
+
+def _finding(record_type, rule_pos, level, abnormal, area, user_name):
+    """One finding of a row: the fields that differ between its audit records."""
+
+    def c(v, kind):
+        return (v if hasattr(v, "cast") else F.lit(v)).cast(kind)
+
+    return F.struct(
+        c(record_type, "string").alias("record_type"),
+        c(rule_pos, "int").alias("rule_pos"),
+        c(level, "int").alias("level"),
+        c(abnormal, "int").alias("abnormal"),
+        c(area, "string").alias("area"),
+        c(user_name, "string").alias("user_name"),
+    )
+
+
+def _when_one(cond, finding):
+    return F.when(cond, F.array(finding)).otherwise(F.array().cast(f"array<{_FINDING}>"))
+
+
+def _findings_to_records(rows: DataFrame, findings) -> DataFrame:
+    base = ["flow_id", "subsystem_id", "device_id", "event_time", "client_ip", "request"]
+    exploded = rows.select(*base, F.explode(findings).alias("_f"))
+    return to_records(
+        exploded,
+        F.col("_f.record_type"),
+        F.col("_f.level"),
+        F.col("_f.abnormal"),
+        rule_pos=F.col("_f.rule_pos"),
+        user_name=F.col("_f.user_name"),
+        area=F.col("_f.area"),
+    )
 
 
 _OPEN_AUDITS: dict[tuple, "Audit"] = {}
@@ -174,22 +207,107 @@ class Audit:
     def remote_severity(self) -> DataFrame:
         return self._keep(rules.remote_login_severity(self.t.models, self.s.remote_login_code))
 
+    # ---- all rules as one row -------------------------------------------
     @cached_property
-    def login_levels(self) -> DataFrame:
-        """Exactly one row: severity of plain failures (model 4) and of bursts (model 6)."""
-        m = self.t.models
-        return self._keep(
-            m.agg(
-                F.max(F.when(F.col("model_id") == rules.LOGIN_ENDPOINT_MODEL, F.col("level"))).alias("fail_level"),
-                F.max(F.when(F.col("model_id") == rules.FAILURE_THRESHOLD_MODEL, F.col("level"))).alias("burst_level"),
-            )
+    def rule_row(self) -> DataFrame:
+        """Every rule input of the routing and detectors as one row of arrays and scalars.
+
+        Each part is bounded by one rule document or the fixed service table,
+        so the row is small at any data volume. Attaching it to flows with one
+        broadcast join turns every rule test into an expression on the row.
+        """
+
+        # The service, model and version tables are stacked and folded by one
+        # aggregation (one exchange): the newest rule text and the severity of
+        # each model, and the monitored endpoints. The rule texts are then
+        # decoded by the same expressions that build the per-model rule tables.
+        sys_t = self.t.systems.select(F.lit("sys").alias("_t"), "server_ip", "server_port")
+        model_t = self.t.models.select(F.lit("model").alias("_t"), "model_id", "model_code", "level")
+        version_t = self.t.model_versions.select(F.lit("version").alias("_t"), "model_id", "version_id", "rule_json")
+        stacked = sys_t.unionByName(model_t, allowMissingColumns=True).unionByName(version_t, allowMissingColumns=True)
+        is_model = F.col("_t") == "model"
+        is_version = F.col("_t") == "version"
+
+        def newest(m: int):
+            return F.max_by(
+                F.when(is_version & (F.col("model_id") == m), F.col("rule_json")),
+                F.when(is_version & (F.col("model_id") == m), F.col("version_id")),
+            ).alias(f"_json{m}")
+
+        def known(m: int):
+            return F.max(F.when(is_model & (F.col("model_id") == m), F.lit(True))).alias(f"_known{m}")
+
+        def level(m: int):
+            return F.max(F.when(is_model & (F.col("model_id") == m), F.col("level"))).alias(f"_level{m}")
+
+        models = [
+            rules.ALLOW_LIST_MODEL,
+            rules.FORBIDDEN_HOURS_MODEL,
+            rules.LOGIN_ENDPOINT_MODEL,
+            rules.SENSITIVE_OPERATION_MODEL,
+            rules.FAILURE_THRESHOLD_MODEL,
+        ]
+        folded = stacked.agg(
+            F.collect_set(F.when(F.col("_t") == "sys", F.col("server_ip"))).alias("sys_ips"),
+            F.collect_set(F.when(F.col("_t") == "sys", F.col("server_port"))).alias("sys_ports"),
+            *[newest(m) for m in models],
+            *[known(m) for m in models],
+            *[level(m) for m in models],
+            F.max(F.when(is_model & (F.col("model_code") == self.s.remote_login_code), F.col("level"))).alias(
+                "remote_level"
+            ),
         )
 
-    @cached_property
-    def allow_level(self) -> DataFrame:
-        m = self.t.models
-        return self._keep(
-            m.agg(F.max(F.when(F.col("model_id") == rules.ALLOW_LIST_MODEL, F.col("level"))).alias("level"))
+        def text(m: int):
+            # A version counts only when its model is a known model.
+            return F.when(F.col(f"_known{m}"), F.col(f"_json{m}"))
+
+        login = rules.login_array(text(rules.LOGIN_ENDPOINT_MODEL), F.col(f"_level{rules.LOGIN_ENDPOINT_MODEL}"))
+
+        def login_set(field: str):
+            return F.array_distinct(F.filter(F.transform(login, lambda e: e[field]), lambda v: v.isNotNull()))
+
+        threshold = rules.threshold_of(text(rules.FAILURE_THRESHOLD_MODEL))
+        row = folded.select(
+            "sys_ips",
+            "sys_ports",
+            login_set("url").alias("login_urls"),
+            login_set("error").alias("error_codes"),
+            login_set("ip").alias("login_ips"),
+            login_set("port").alias("login_ports"),
+            rules.allow_array(text(rules.ALLOW_LIST_MODEL)).alias("allow"),
+            rules.window_array(text(rules.FORBIDDEN_HOURS_MODEL), F.col(f"_level{rules.FORBIDDEN_HOURS_MODEL}")).alias(
+                "windows"
+            ),
+            rules.sensitive_array(
+                text(rules.SENSITIVE_OPERATION_MODEL), F.col(f"_level{rules.SENSITIVE_OPERATION_MODEL}")
+            ).alias("sensitive"),
+            threshold["window_s"].alias("fail_window_s"),
+            threshold["threshold"].alias("fail_threshold"),
+            F.col(f"_level{rules.LOGIN_ENDPOINT_MODEL}").alias("fail_level"),
+            F.col(f"_level{rules.FAILURE_THRESHOLD_MODEL}").alias("burst_level"),
+            F.col(f"_level{rules.ALLOW_LIST_MODEL}").alias("allow_level"),
+            "remote_level",
+        )
+        return self._keep(row)
+
+    def _with_rules(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("_one", F.lit(1)).join(F.broadcast(self.rule_row.withColumn("_one", F.lit(1))), "_one")
+
+    def _allowed(self, ip_order: str):
+        ip = F.col("client_ip")
+        if ip_order == "lexical":
+            def inside(e):
+                return (ip >= e["range_start"]) & (ip <= e["range_end"])
+        elif ip_order == "numeric":
+            num = ipv4_to_long(ip)
+
+            def inside(e):
+                return num.between(e["lo"], e["hi"])
+        else:
+            raise ValueError(f"ip_order must be 'numeric' or 'lexical', not {ip_order!r}")
+        return F.exists(
+            "allow", lambda e: F.coalesce((e["ip"] == ip) | (e["range_valid"] & inside(e)), F.lit(False))
         )
 
     # ---- routing ------------------------------------------------------
@@ -199,61 +317,94 @@ class Audit:
 
     @cached_property
     def monitored(self) -> DataFrame:
-        return self._keep(routing.monitored_flows(self.flows, self.t.systems))
+        f = self._with_rules(self.flows)
+        keep = F.array_contains("sys_ports", F.col("server_port")) & F.array_contains("sys_ips", F.col("server_ip"))
+        return self._keep(f.filter(F.coalesce(keep, F.lit(False))).select(*FLOW_COLUMNS))
 
     @cached_property
     def enriched(self) -> DataFrame:
         return self._keep(routing.enrich_flows(self.monitored, self.t.systems, self.t.devices))
 
     @cached_property
-    def login_traffic(self) -> DataFrame:
-        return self._keep(
-            routing.login_server_traffic(self.monitored, self.t.devices, self.login_endpoints, self.s.login_subsystem)
+    def login_rows(self) -> DataFrame:
+        """Login-server traffic per device row, with its rule decisions as flag columns."""
+        m = self._with_rules(self.monitored)
+        to_login = (
+            F.col("status_code").isNotNull()
+            & F.array_contains("login_ports", F.col("server_port"))
+            & F.array_contains("login_ips", F.col("server_ip"))
         )
+        flagged = m.filter(F.coalesce(to_login, F.lit(False))).select(
+            *FLOW_COLUMNS,
+            F.lit(self.s.login_subsystem).cast("int").alias("subsystem_id"),
+            self._allowed(self.s.ip_order).alias("_allowed"),
+            self._allowed("lexical").alias("_allowed_lexical"),
+            F.coalesce(F.array_contains("login_urls", F.col("request")), F.lit(False)).alias("_login_url"),
+            F.coalesce(F.array_contains("error_codes", F.col("status_code")), F.lit(False)).alias("_fail_code"),
+        )
+        rows = routing.attach_devices(flagged, self.t.devices).withColumn("user_name", routing.user_from_url())
+        return self._keep(rows)
+
+    @cached_property
+    def login_traffic(self) -> DataFrame:
+        return self.login_rows.select(*routing.ENRICHED_COLUMNS)
 
     @cached_property
     def allowed_traffic(self) -> DataFrame:
-        return ranges.allowed(self.login_traffic, self.allow_entries, self.s.ip_order)
+        return self.login_rows.filter(F.col("_allowed")).select(*routing.ENRICHED_COLUMNS)
 
     @cached_property
     def unlisted_traffic(self) -> DataFrame:
-        return ranges.not_allowed(self.login_traffic, self.allow_entries, self.s.ip_order)
+        return self.login_rows.filter(~F.col("_allowed")).select(*routing.ENRICHED_COLUMNS)
 
     @cached_property
     def failed(self) -> DataFrame:
-        return self._keep(routing.failed_logins(self.allowed_traffic, self.login_endpoints))
+        picked = F.col("_allowed") & F.col("_login_url") & F.col("_fail_code")
+        return self.login_rows.filter(picked).select(*routing.LOGIN_COLUMNS)
 
     @cached_property
     def successful(self) -> DataFrame:
-        return self._keep(routing.successful_logins(self.allowed_traffic, self.login_endpoints))
+        picked = F.col("_allowed") & F.col("_login_url") & ~F.col("_fail_code")
+        return self.login_rows.filter(picked).select(*routing.LOGIN_COLUMNS)
 
     @cached_property
     def business(self) -> DataFrame:
         return routing.business_traffic(self.enriched, self.s.login_subsystem)
 
+    def _sensitive_hits(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``_hits``, the sensitive rules whose URL equals the row's request."""
+        r = self._with_rules(df)
+        hits = F.filter("sensitive", lambda e: F.coalesce(e["url"] == F.col("request"), F.lit(False)))
+        return r.select(*df.columns, hits.alias("_hits"))
+
     @cached_property
     def ordinary(self) -> DataFrame:
-        return routing.ordinary_business_flows(self.business, self.sensitive_rules)
+        b = self._sensitive_hits(self.business)
+        return b.filter(F.col("request").isNotNull() & (F.size("_hits") == 0)).select(*self.business.columns)
 
     @cached_property
     def sensitive_matches(self) -> DataFrame:
-        return routing.sensitive_rule_matches(self.business, self.sensitive_rules)
+        b = self._sensitive_hits(self.business)
+        return b.select(*self.business.columns, F.explode("_hits").alias("_h")).select(
+            *self.business.columns,
+            F.col("_h.rule_pos").alias("rule_pos"),
+            F.col("_h.window_s").alias("window_s"),
+            F.col("_h.threshold").alias("threshold"),
+        )
 
     # ---- login detectors ----------------------------------------------
     @cached_property
     def failure_counts(self) -> DataFrame:
         """The repeated-failure counter, one row per failed flow."""
         once = self.failed.select("flow_id", "event_time", "client_ip", "user_name").dropDuplicates(["flow_id"])
-        keyed = once.select(
-            "flow_id", "event_time", F.coalesce("user_name", "client_ip").alias("counter_key"), F.lit(1).alias("_one")
-        ).join(_one(self.failure_threshold.select("window_s", "threshold")), "_one", "left")
-        counted = expiring_counter(
-            keyed.select("flow_id", "counter_key", "event_time", "window_s", "threshold"),
-            ["counter_key"],
-            "window_s",
-            "threshold",
-            reset=True,
+        keyed = self._with_rules(once).select(
+            "flow_id",
+            F.coalesce("user_name", "client_ip").alias("counter_key"),
+            "event_time",
+            F.col("fail_window_s").alias("window_s"),
+            F.col("fail_threshold").alias("threshold"),
         )
+        counted = expiring_counter(keyed, ["counter_key"], "window_s", "threshold", reset=True)
         return self._keep(
             counted.select(
                 "flow_id",
@@ -285,94 +436,113 @@ class Audit:
             F.col("burst").alias("sustained"),
         )
 
-    @cached_property
-    def unlisted_records(self) -> DataFrame:
-        rows = self.unlisted_traffic.withColumn("_one", F.lit(1)).join(
-            _one(self.allow_level.select(F.col("level").alias("_level"))), "_one", "left"
-        )
-        return to_records(rows, UNLISTED_IP, F.col("_level"), 1, user_name=F.lit(None))
-
-    def unlisted_lexical_records(self) -> DataFrame:
-        rows = ranges.not_allowed(self.login_traffic, self.allow_entries, "lexical")
-        rows = rows.withColumn("_one", F.lit(1)).join(
-            _one(self.allow_level.select(F.col("level").alias("_level"))), "_one", "left"
-        )
-        return to_records(rows, UNLISTED_IP, F.col("_level"), 1, user_name=F.lit(None))
-
-    @cached_property
-    def failed_records(self) -> DataFrame:
-        flags = self.failure_counts.select("flow_id", "burst")
-        rows = (
-            self.failed.join(flags, "flow_id", "left")
-            .withColumn("_one", F.lit(1))
-            .join(_one(self.login_levels), "_one", "left")
-        )
-        burst = F.coalesce(F.col("burst"), F.lit(False))
-        return to_records(
-            rows,
-            F.when(burst, F.lit(LOGIN_BURST)).otherwise(F.lit(LOGIN_FAILED)),
-            F.when(burst, F.col("burst_level")).otherwise(F.col("fail_level")),
-            1,
-        )
-
     @cached_property
     def successful_located(self) -> DataFrame:
         """Successful login rows with the geolocated city of their address."""
         located = ranges.geolocate(self.successful, self.t.geo).select("client_ip", "geo_city")
         return self._keep(self.successful.join(located, "client_ip", "left"))
 
-    def _window_condition(self, rows: DataFrame, windows: DataFrame):
-        tod = rows["_tod"]
-        inside = (windows["start_time"] < tod) & (tod < windows["end_time"])
+    def _in_window(self, w, tod):
+        inside = (w["start_time"] < tod) & (tod < w["end_time"])
         if self.s.wrap_midnight:
-            wraps = windows["start_time"] > windows["end_time"]
-            inside = inside | (wraps & ((tod > windows["start_time"]) | (tod < windows["end_time"])))
-        return inside
+            wraps = w["start_time"] > w["end_time"]
+            inside = inside | (wraps & ((tod > w["start_time"]) | (tod < w["end_time"])))
+        return F.coalesce(inside, F.lit(False))
 
     def forbidden_window_matches(self) -> DataFrame:
         rows = self.successful.select("flow_id", "event_time").dropDuplicates(["flow_id"])
-        rows = rows.withColumn("_tod", time_of_day("event_time", self.s.zone))
-        w = F.broadcast(self.forbidden_windows)
-        return rows.join(w, self._window_condition(rows, w), "inner").select(
-            "flow_id", F.col("_tod").alias("tod"), "window_pos"
+        rows = self._with_rules(rows.withColumn("tod", time_of_day("event_time", self.s.zone)))
+        hits = F.filter("windows", lambda w: self._in_window(w, F.col("tod")))
+        return rows.select("flow_id", "tod", F.explode(hits).alias("_w")).select(
+            "flow_id", "tod", F.col("_w.window_pos").alias("window_pos")
+        )
+
+    def _login_pass(self, part: str) -> DataFrame:
+        """Login-branch records of ``part`` ('all', 'unlisted', 'failed' or 'successful') in one pass.
+
+        Each row gets the array of its findings (unlisted address; failure or
+        burst; one per matching forbidden window; remote; otherwise normal) and
+        one ``explode`` turns findings into records. Only the lookups a part
+        needs are joined: counters for failures, geolocation for successes.
+        """
+        success = F.col("_allowed") & F.col("_login_url") & ~F.col("_fail_code")
+        failure = F.col("_allowed") & F.col("_login_url") & F.col("_fail_code")
+        rows = self.login_rows
+        if part == "unlisted":
+            rows = rows.filter(~F.col("_allowed"))
+        elif part == "failed":
+            rows = rows.filter(failure)
+        elif part == "successful":
+            rows = rows.filter(success)
+        if part in ("all", "failed"):
+            rows = rows.join(self.failure_counts.select("flow_id", F.col("burst").alias("_burst")), "flow_id", "left")
+        else:
+            rows = rows.withColumn("_burst", F.lit(None).cast("boolean"))
+        if part in ("all", "successful"):
+            located = ranges.geolocate(self.successful, self.t.geo).select("client_ip", "geo_city")
+            rows = rows.join(located, "client_ip", "left")
+        else:
+            rows = rows.withColumn("geo_city", F.lit(None).cast("string"))
+        rows = self._with_rules(rows)
+        tod = time_of_day("event_time", self.s.zone)
+        burst = F.coalesce(F.col("_burst"), F.lit(False))
+        matched = F.when(success, F.filter("windows", lambda w: self._in_window(w, tod))).otherwise(
+            F.array().cast("array<struct<window_pos:int,start_time:string,end_time:string,level:int>>")
+        )
+        remote = success & F.col("geo_city").isNotNull() & ~F.col("geo_city").eqNullSafe(F.col("area"))
+        user, area = F.col("user_name"), F.col("area")
+        findings = F.concat(
+            _when_one(~F.col("_allowed"), _finding(UNLISTED_IP, None, F.col("allow_level"), 1, area, None)),
+            _when_one(
+                failure,
+                _finding(
+                    F.when(burst, F.lit(LOGIN_BURST)).otherwise(F.lit(LOGIN_FAILED)),
+                    None,
+                    F.when(burst, F.col("burst_level")).otherwise(F.col("fail_level")),
+                    1,
+                    area,
+                    user,
+                ),
+            ),
+            F.transform(matched, lambda w: _finding(OFF_HOURS, w["window_pos"], w["level"], 1, F.col("geo_city"), user)),
+            _when_one(remote, _finding(REMOTE_LOGIN, None, F.col("remote_level"), 1, area, user)),
+            _when_one(success & (F.size(matched) == 0) & ~remote, _finding(NORMAL, None, 0, 0, area, user)),
         )
+        return _findings_to_records(rows, findings)
 
     @cached_property
-    def off_hours_records(self) -> DataFrame:
-        rows = self.successful_located.withColumn("_tod", time_of_day("event_time", self.s.zone))
-        w = F.broadcast(self.forbidden_windows.withColumnRenamed("level", "_level"))
-        hit = rows.join(w, self._window_condition(rows, w), "inner")
-        return to_records(hit, OFF_HOURS, F.col("_level"), 1, rule_pos=F.col("window_pos"), area=F.col("geo_city"))
+    def login_audit(self) -> DataFrame:
+        """Every login-branch record."""
+        return self._login_pass("all")
 
-    def _remote(self):
-        return F.col("geo_city").isNotNull() & ~F.col("geo_city").eqNullSafe(F.col("area"))
+    @cached_property
+    def unlisted_records(self) -> DataFrame:
+        return self._login_pass("unlisted")
+
+    def unlisted_lexical_records(self) -> DataFrame:
+        rows = self._with_rules(self.login_rows.filter(~F.col("_allowed_lexical")))
+        f = F.array(_finding(UNLISTED_IP, None, F.col("allow_level"), 1, F.col("area"), None))
+        return _findings_to_records(rows, f)
 
     @cached_property
-    def remote_records(self) -> DataFrame:
-        rows = (
-            self.successful_located.filter(self._remote())
-            .withColumn("_one", F.lit(1))
-            .join(_one(self.remote_severity.select(F.col("level").alias("_level"))), "_one", "left")
-        )
-        return to_records(rows, REMOTE_LOGIN, F.col("_level"), 1)
+    def failed_records(self) -> DataFrame:
+        return self._login_pass("failed")
 
     @cached_property
-    def normal_login_records(self) -> DataFrame:
-        rows = self.successful_located.filter(~self._remote()).withColumn(
-            "_tod", time_of_day("event_time", self.s.zone)
-        )
-        w = F.broadcast(self.forbidden_windows)
-        quiet = rows.join(w, self._window_condition(rows, w), "left_anti")
-        return to_records(quiet, NORMAL, 0, 0)
+    def _successful_records(self) -> DataFrame:
+        return self._login_pass("successful")
 
     @cached_property
-    def login_audit(self) -> DataFrame:
-        return (
-            self.unlisted_records.unionByName(self.failed_records)
-            .unionByName(self.off_hours_records)
-            .unionByName(self.remote_records)
-            .unionByName(self.normal_login_records)
-        )
+    def off_hours_records(self) -> DataFrame:
+        return self._successful_records.filter(F.col("record_type") == OFF_HOURS)
+
+    @cached_property
+    def remote_records(self) -> DataFrame:
+        return self._successful_records.filter(F.col("record_type") == REMOTE_LOGIN)
+
+    @cached_property
+    def normal_login_records(self) -> DataFrame:
+        return self._successful_records.filter(F.col("record_type") == NORMAL)
 
     # ---- user attribution ---------------------------------------------
     @cached_property
@@ -437,52 +607,50 @@ class Audit:
         )
 
     # ---- business detectors -------------------------------------------
+    @cached_property
+    def _attributed_hits(self) -> DataFrame:
+        return self._sensitive_hits(self.attributed)
+
     @cached_property
     def sensitive_counts(self) -> DataFrame:
         """Counter per rule and user (or address when the user is unknown), one row per flow and rule."""
-        r = F.broadcast(
-            self.sensitive_rules.select(F.col("url").alias("request"), "rule_pos", "window_s", "threshold").filter(
-                F.col("request").isNotNull()
-            )
-        )
         once = (
-            self.attributed.join(r, "request", "inner")
-            .select("flow_id", "rule_pos", "event_time", "client_ip", "user_name", "window_s", "threshold")
+            self._attributed_hits.select(
+                "flow_id", "event_time", "client_ip", "user_name", F.explode("_hits").alias("_h")
+            )
+            .select(
+                "flow_id",
+                F.col("_h.rule_pos").alias("rule_pos"),
+                "event_time",
+                F.col("user_name").isNull().alias("_by_ip"),
+                F.coalesce("user_name", "client_ip").alias("counter_key"),
+                F.col("_h.window_s").alias("window_s"),
+                F.col("_h.threshold").alias("threshold"),
+            )
             .dropDuplicates(["flow_id", "rule_pos"])
-            .withColumn("counter_key", F.coalesce("user_name", "client_ip"))
-            .withColumn("_by_ip", F.col("user_name").isNull())
-        )
-        counted = expiring_counter(
-            once.select("flow_id", "rule_pos", "_by_ip", "counter_key", "event_time", "window_s", "threshold"),
-            ["rule_pos", "_by_ip", "counter_key"],
-            "window_s",
-            "threshold",
-            reset=True,
         )
+        counted = expiring_counter(once, ["rule_pos", "_by_ip", "counter_key"], "window_s", "threshold", reset=True)
         return self._keep(counted.select("flow_id", "rule_pos", "counter_key", "window_start", "count", "burst"))
 
     @cached_property
     def sensitive_records(self) -> DataFrame:
-        r = F.broadcast(
-            self.sensitive_rules.select(F.col("url").alias("request"), "rule_pos", F.col("level").alias("_level"))
-            .filter(F.col("request").isNotNull())
-        )
-        rows = self.attributed.join(r, "request", "inner").join(
-            self.sensitive_counts.select("flow_id", "rule_pos", "burst"), ["flow_id", "rule_pos"], "left"
+        rows = self._attributed_hits.select(*self.attributed.columns, F.explode("_hits").alias("_h")).withColumn(
+            "rule_pos", F.col("_h.rule_pos")
         )
+        rows = rows.join(self.sensitive_counts.select("flow_id", "rule_pos", "burst"), ["flow_id", "rule_pos"], "left")
         burst = F.coalesce(F.col("burst"), F.lit(False))
         return to_records(
             rows,
             F.when(burst, F.lit(SENSITIVE_BURST)).otherwise(F.lit(NORMAL)),
-            F.when(burst, F.col("_level")).otherwise(F.lit(0)),
+            F.when(burst, F.col("_h.level")).otherwise(F.lit(0)),
             F.when(burst, F.lit(1)).otherwise(F.lit(0)),
             rule_pos=F.col("rule_pos"),
         )
 
     @cached_property
     def business_trail(self) -> DataFrame:
-        ordinary = routing.ordinary_business_flows(self.attributed, self.sensitive_rules)
-        return to_records(ordinary, NORMAL, 0, 0)
+        rows = self._attributed_hits.filter(F.col("request").isNotNull() & (F.size("_hits") == 0))
+        return to_records(rows, NORMAL, 0, 0)
 
     # ---- outputs ------------------------------------------------------
     @cached_property
