@@ -121,17 +121,21 @@ class Audit:
         settings: AuditSettings | None = None,
         flows: DataFrame | None = None,
         login_bindings: DataFrame | None = None,
+        rule_row: DataFrame | None = None,
     ):
         """``flows`` replaces decoding of ``tables.flow_messages`` (already decoded flows);
         ``login_bindings`` replaces the bindings drawn from this audit's own
         successful logins (``client_ip, user_name, event_time, flow_id``), as a
-        stream supplies every login seen so far.
+        stream supplies every login seen so far. ``rule_row`` is a rule row
+        already built from the same tables (see :attr:`rule_row`).
         """
         self.t = tables
         self.s = settings or AuditSettings()
         self._kept: list[DataFrame] = []
         if flows is not None:
             self.__dict__["flows"] = flows
+        if rule_row is not None:
+            self.__dict__["rule_row"] = rule_row
         self._login_bindings = login_bindings
 
     @classmethod
@@ -291,7 +295,8 @@ class Audit:
         )
         return self._keep(row)
 
-    def _with_rules(self, df: DataFrame) -> DataFrame:
+    def with_rules(self, df: DataFrame) -> DataFrame:
+        """``df`` with the rule row's columns attached (one broadcast join)."""
         return df.withColumn("_one", F.lit(1)).join(F.broadcast(self.rule_row.withColumn("_one", F.lit(1))), "_one")
 
     def _allowed(self, ip_order: str):
@@ -317,7 +322,7 @@ class Audit:
 
     @cached_property
     def monitored(self) -> DataFrame:
-        f = self._with_rules(self.flows)
+        f = self.with_rules(self.flows)
         keep = F.array_contains("sys_ports", F.col("server_port")) & F.array_contains("sys_ips", F.col("server_ip"))
         return self._keep(f.filter(F.coalesce(keep, F.lit(False))).select(*FLOW_COLUMNS))
 
@@ -328,7 +333,7 @@ class Audit:
     @cached_property
     def login_rows(self) -> DataFrame:
         """Login-server traffic per device row, with its rule decisions as flag columns."""
-        m = self._with_rules(self.monitored)
+        m = self.with_rules(self.monitored)
         to_login = (
             F.col("status_code").isNotNull()
             & F.array_contains("login_ports", F.col("server_port"))
@@ -373,7 +378,7 @@ class Audit:
 
     def _sensitive_hits(self, df: DataFrame) -> DataFrame:
         """``df`` with ``_hits``, the sensitive rules whose URL equals the row's request."""
-        r = self._with_rules(df)
+        r = self.with_rules(df)
         hits = F.filter("sensitive", lambda e: F.coalesce(e["url"] == F.col("request"), F.lit(False)))
         return r.select(*df.columns, hits.alias("_hits"))
 
@@ -397,7 +402,7 @@ class Audit:
     def failure_counts(self) -> DataFrame:
         """The repeated-failure counter, one row per failed flow."""
         once = self.failed.select("flow_id", "event_time", "client_ip", "user_name").dropDuplicates(["flow_id"])
-        keyed = self._with_rules(once).select(
+        keyed = self.with_rules(once).select(
             "flow_id",
             F.coalesce("user_name", "client_ip").alias("counter_key"),
             "event_time",
@@ -451,7 +456,7 @@ class Audit:
 
     def forbidden_window_matches(self) -> DataFrame:
         rows = self.successful.select("flow_id", "event_time").dropDuplicates(["flow_id"])
-        rows = self._with_rules(rows.withColumn("tod", time_of_day("event_time", self.s.zone)))
+        rows = self.with_rules(rows.withColumn("tod", time_of_day("event_time", self.s.zone)))
         hits = F.filter("windows", lambda w: self._in_window(w, F.col("tod")))
         return rows.select("flow_id", "tod", F.explode(hits).alias("_w")).select(
             "flow_id", "tod", F.col("_w.window_pos").alias("window_pos")
@@ -483,7 +488,7 @@ class Audit:
             rows = rows.join(located, "client_ip", "left")
         else:
             rows = rows.withColumn("geo_city", F.lit(None).cast("string"))
-        rows = self._with_rules(rows)
+        rows = self.with_rules(rows)
         tod = time_of_day("event_time", self.s.zone)
         burst = F.coalesce(F.col("_burst"), F.lit(False))
         matched = F.when(success, F.filter("windows", lambda w: self._in_window(w, tod))).otherwise(
@@ -520,7 +525,7 @@ class Audit:
         return self._login_pass("unlisted")
 
     def unlisted_lexical_records(self) -> DataFrame:
-        rows = self._with_rules(self.login_rows.filter(~F.col("_allowed_lexical")))
+        rows = self.with_rules(self.login_rows.filter(~F.col("_allowed_lexical")))
         f = F.array(_finding(UNLISTED_IP, None, F.col("allow_level"), 1, F.col("area"), None))
         return _findings_to_records(rows, f)
 

@@ -103,6 +103,7 @@ class StreamingAudit:
         self.settings = settings or AuditSettings()
         self.refresh_s = refresh_s
         self._dims: AuditTables | None = None
+        self._rule_row: DataFrame | None = None
         self._loaded_at = 0.0
         self.reloads = 0
         if not spark.sparkContext.getCheckpointDir():
@@ -130,8 +131,11 @@ class StreamingAudit:
             self.path(store)
         )
 
-    def _upsert(self, store: str, new_rows: DataFrame, flows: DataFrame) -> DataFrame | None:
-        """Replace the rows of ``flows`` in the day-partitioned ``store`` by ``new_rows``; return the old rows."""
+    def _upsert(self, store: str, new_rows: DataFrame, flows: DataFrame, keep_old: bool = False) -> DataFrame | None:
+        """Replace the rows of ``flows`` in the day-partitioned ``store`` by ``new_rows``.
+
+        With ``keep_old`` the replaced rows are returned (materialised first).
+        """
         new_rows = new_rows.withColumn("event_day", _day())
         old = self.read(store)
         if old is None:
@@ -144,7 +148,7 @@ class StreamingAudit:
         replaced = touched.join(flows.select("flow_id"), "flow_id", "left_semi")
         kept = touched.join(flows.select("flow_id"), "flow_id", "left_anti")
         merged = cut_lineage(self.spark, kept.unionByName(new_rows.select(*old.columns)))
-        previous = cut_lineage(self.spark, replaced)
+        previous = cut_lineage(self.spark, replaced) if keep_old else None
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(
             self.path(store)
         )
@@ -154,7 +158,10 @@ class StreamingAudit:
         now = time.time()
         due = self.refresh_s is not None and nonempty and now - self._loaded_at >= self.refresh_s
         if self._dims is None or due:
+            if self._rule_row is not None:
+                self._rule_row.unpersist()
             self._dims = AuditTables.from_dir(self.spark, self.tables_dir)
+            self._rule_row = cut_lineage(self.spark, Audit(self._dims, self.settings).rule_row)
             self._loaded_at = now
             self.reloads += 1
         return self._dims
@@ -208,7 +215,7 @@ class StreamingAudit:
             return
         t_min = F.timestamp_micros(F.lit(first_us))
         self._write_batch(fresh, "flows", batch_id)
-        newly = Audit(dims, self.settings, flows=fresh)
+        newly = Audit(dims, self.settings, flows=fresh, rule_row=self._rule_row)
         self._write_batch(newly.login_bindings_seen(), "bindings", batch_id)
         newly.release()
 
@@ -226,21 +233,19 @@ class StreamingAudit:
         work = cut_lineage(spark, work.dropDuplicates(["flow_id"]))
         bindings = self.read("bindings").select("client_ip", "user_name", "event_time", "flow_id")
 
-        audit = Audit(dims, self.settings, flows=work, login_bindings=bindings)
+        audit = Audit(dims, self.settings, flows=work, login_bindings=bindings, rule_row=self._rule_row)
         try:
             records = audit.records.select(*RECORD_COLUMNS)
-            previous = self._upsert("records", records, work)
-            self._upsert("failure_counts", audit.failure_counts.withColumn("window_s", self._failure_window(audit)), work)
+            previous = self._upsert("records", records, work, keep_old=True)
+            counts = audit.failure_counts
+            counts = audit.with_rules(counts).select(*counts.columns, F.col("fail_window_s").alias("window_s"))
+            self._upsert("failure_counts", counts, work)
             self._upsert("sensitive_counts", self._sensitive_counts(audit), work)
             self._upsert("attributed", audit.attributed, work)
             self._publish(records, previous, batch_id)
         finally:
             audit.release()
 
-    def _failure_window(self, audit: Audit):
-        w = audit.failure_threshold.agg(F.max("window_s")).first()[0]
-        return F.lit(w).cast("bigint")
-
     def _sensitive_counts(self, audit: Audit) -> DataFrame:
         r = audit.sensitive_rules.select("rule_pos", "window_s")
         once = audit.attributed.select("flow_id", "event_time", "user_name").dropDuplicates(["flow_id"])
