@@ -29,6 +29,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flowsentinel.functions.ipv4 import ipv4_to_long
 from flowsentinel.functions.timecols import DEFAULT_ZONE, time_of_day
@@ -64,6 +65,10 @@ class AuditSettings:
     # Keep steps that several branches read (decoded flows, routed traffic,
     # rules) in executor memory, spilling to disk, so each is computed once.
     reuse_steps: bool = True
+    # Judge each message by the rule versions in force at its arrival
+    # (kafka_ts) instead of the newest versions; sensitive-operation counters
+    # are then kept per rule name, since positions change between versions.
+    rules_at_arrival: bool = False
 
 
 _FINDING = "struct<record_type:string,rule_pos:int,level:int,abnormal:int,area:string,user_name:string>"
@@ -227,8 +232,24 @@ class Audit:
         # decoded by the same expressions that build the per-model rule tables.
         sys_t = self.t.systems.select(F.lit("sys").alias("_t"), "server_ip", "server_port")
         model_t = self.t.models.select(F.lit("model").alias("_t"), "model_id", "model_code", "level")
-        version_t = self.t.model_versions.select(F.lit("version").alias("_t"), "model_id", "version_id", "rule_json")
+        version_t = self.t.model_versions.select(
+            F.lit("version").alias("_t"), "model_id", "version_id", "rule_json", "created_at"
+        )
         stacked = sys_t.unionByName(model_t, allowMissingColumns=True).unionByName(version_t, allowMissingColumns=True)
+        group = []
+        if self.s.rules_at_arrival:
+            # One row per interval between version save times: every point where
+            # the versions in force can change, plus the time before the first.
+            saved = self.t.model_versions.select(F.col("created_at").alias("valid_from")).filter(
+                F.col("valid_from").isNotNull()
+            )
+            points = saved.unionByName(saved.limit(1).select(F.lit(None).cast("timestamp").alias("valid_from"))).distinct()
+            in_force = (F.col("_t") != "version") | (
+                F.col("valid_from").isNotNull() & (F.col("created_at") <= F.col("valid_from"))
+            )
+            # Versions and save times are both fixed rule configuration, not data.
+            stacked = stacked.join(F.broadcast(points), in_force, "inner")
+            group = ["valid_from"]
         is_model = F.col("_t") == "model"
         is_version = F.col("_t") == "version"
 
@@ -251,7 +272,7 @@ class Audit:
             rules.SENSITIVE_OPERATION_MODEL,
             rules.FAILURE_THRESHOLD_MODEL,
         ]
-        folded = stacked.agg(
+        folded = stacked.groupBy(*group).agg(
             F.collect_set(F.when(F.col("_t") == "sys", F.col("server_ip"))).alias("sys_ips"),
             F.collect_set(F.when(F.col("_t") == "sys", F.col("server_port"))).alias("sys_ports"),
             *[newest(m) for m in models],
@@ -273,6 +294,7 @@ class Audit:
 
         threshold = rules.threshold_of(text(rules.FAILURE_THRESHOLD_MODEL))
         row = folded.select(
+            *group,
             "sys_ips",
             "sys_ports",
             login_set("url").alias("login_urls"),
@@ -293,10 +315,22 @@ class Audit:
             F.col(f"_level{rules.ALLOW_LIST_MODEL}").alias("allow_level"),
             "remote_level",
         )
+        if self.s.rules_at_arrival:
+            following = Window.orderBy(F.col("valid_from").asc_nulls_first()).rowsBetween(1, 1)
+            # A handful of rows, one per rule save time: the ordering window is tiny.
+            row = row.withColumn("valid_to", F.first("valid_from").over(following))
         return self._keep(row)
 
     def with_rules(self, df: DataFrame) -> DataFrame:
-        """``df`` with the rule row's columns attached (one broadcast join)."""
+        """``df`` with the rule row's columns attached (one broadcast join).
+
+        With rules at arrival, each row gets the row of the interval holding its ``kafka_ts``.
+        """
+        if self.s.rules_at_arrival:
+            r = F.broadcast(self.rule_row)
+            ts = df["kafka_ts"]
+            hit = (r["valid_from"].isNull() | (ts >= r["valid_from"])) & (r["valid_to"].isNull() | (ts < r["valid_to"]))
+            return df.join(r, hit, "inner").drop("valid_from", "valid_to")
         return df.withColumn("_one", F.lit(1)).join(F.broadcast(self.rule_row.withColumn("_one", F.lit(1))), "_one")
 
     def _allowed(self, ip_order: str):
@@ -401,15 +435,25 @@ class Audit:
     @cached_property
     def failure_counts(self) -> DataFrame:
         """The repeated-failure counter, one row per failed flow."""
-        once = self.failed.select("flow_id", "event_time", "client_ip", "user_name").dropDuplicates(["flow_id"])
+        return self.failure_counted.select(
+            "flow_id", "counter_key", "event_time", "window_start", "fail_count", "burst"
+        )
+
+    @cached_property
+    def failure_counted(self) -> DataFrame:
+        """The repeated-failure counter with the window length each failure was counted with."""
+        once = self.failed.select("flow_id", "event_time", "client_ip", "user_name", "kafka_ts").dropDuplicates(
+            ["flow_id"]
+        )
         keyed = self.with_rules(once).select(
             "flow_id",
             F.coalesce("user_name", "client_ip").alias("counter_key"),
             "event_time",
             F.col("fail_window_s").alias("window_s"),
+            F.col("fail_window_s").alias("_w"),
             F.col("fail_threshold").alias("threshold"),
         )
-        counted = expiring_counter(keyed, ["counter_key"], "window_s", "threshold", reset=True)
+        counted = expiring_counter(keyed, ["counter_key"], "_w", "threshold", reset=True)
         return self._keep(
             counted.select(
                 "flow_id",
@@ -418,6 +462,7 @@ class Audit:
                 "window_start",
                 F.col("count").alias("fail_count"),
                 "burst",
+                "window_s",
             )
         )
 
@@ -455,7 +500,7 @@ class Audit:
         return F.coalesce(inside, F.lit(False))
 
     def forbidden_window_matches(self) -> DataFrame:
-        rows = self.successful.select("flow_id", "event_time").dropDuplicates(["flow_id"])
+        rows = self.successful.select("flow_id", "event_time", "kafka_ts").dropDuplicates(["flow_id"])
         rows = self.with_rules(rows.withColumn("tod", time_of_day("event_time", self.s.zone)))
         hits = F.filter("windows", lambda w: self._in_window(w, F.col("tod")))
         return rows.select("flow_id", "tod", F.explode(hits).alias("_w")).select(
@@ -619,6 +664,7 @@ class Audit:
     @cached_property
     def sensitive_counts(self) -> DataFrame:
         """Counter per rule and user (or address when the user is unknown), one row per flow and rule."""
+        rule_key = F.col("_h.name") if self.s.rules_at_arrival else F.col("_h.rule_pos").cast("string")
         once = (
             self._attributed_hits.select(
                 "flow_id", "event_time", "client_ip", "user_name", F.explode("_hits").alias("_h")
@@ -626,16 +672,23 @@ class Audit:
             .select(
                 "flow_id",
                 F.col("_h.rule_pos").alias("rule_pos"),
+                rule_key.alias("_rule_key"),
                 "event_time",
                 F.col("user_name").isNull().alias("_by_ip"),
                 F.coalesce("user_name", "client_ip").alias("counter_key"),
                 F.col("_h.window_s").alias("window_s"),
+                F.col("_h.window_s").alias("_w"),
                 F.col("_h.threshold").alias("threshold"),
             )
             .dropDuplicates(["flow_id", "rule_pos"])
         )
-        counted = expiring_counter(once, ["rule_pos", "_by_ip", "counter_key"], "window_s", "threshold", reset=True)
-        return self._keep(counted.select("flow_id", "rule_pos", "counter_key", "window_start", "count", "burst"))
+        counted = expiring_counter(once, ["_rule_key", "_by_ip", "counter_key"], "_w", "threshold", reset=True)
+        return self._keep(
+            counted.select(
+                "flow_id", "rule_pos", "_rule_key", "_by_ip", "counter_key", "event_time", "window_start", "count",
+                "burst", "window_s",
+            )
+        )
 
     @cached_property
     def sensitive_records(self) -> DataFrame:

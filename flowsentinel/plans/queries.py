@@ -239,3 +239,8 @@ def state_store_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     others = a.t.state_keys.filter(~F.col("key_name").startswith("ip_")).select("key_name", "key_value", "ttl_s")
     return bindings.unionByName(others)
+
+
+def audit_rules_at_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every audit record, each message judged by the rule versions in force when it arrived."""
+    return _audit(spark, base_dir, rules_at_arrival=True).records.select(*RECORD_COLUMNS)

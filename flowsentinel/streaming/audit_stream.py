@@ -223,7 +223,10 @@ class StreamingAudit:
         first_day = F.date_format(t_min.cast("timestamp_ntz"), "yyyy-MM-dd")
         suffix = flows.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= t_min))
         replay = None
-        for store, keys in (("failure_counts", ["counter_key"]), ("sensitive_counts", ["rule_pos", "_by_ip", "counter_key"])):
+        for store, keys in (
+            ("failure_counts", ["counter_key"]),
+            ("sensitive_counts", ["_rule_key", "_by_ip", "counter_key"]),
+        ):
             ids = self._replay_ids(store, keys, t_min)
             if ids is not None:
                 replay = ids if replay is None else replay.unionByName(ids)
@@ -237,26 +240,13 @@ class StreamingAudit:
         try:
             records = audit.records.select(*RECORD_COLUMNS)
             previous = self._upsert("records", records, work, keep_old=True)
-            counts = audit.failure_counts
-            counts = audit.with_rules(counts).select(*counts.columns, F.col("fail_window_s").alias("window_s"))
-            self._upsert("failure_counts", counts, work)
-            self._upsert("sensitive_counts", self._sensitive_counts(audit), work)
+            self._upsert("failure_counts", audit.failure_counted, work)
+            self._upsert("sensitive_counts", audit.sensitive_counts, work)
             self._upsert("attributed", audit.attributed, work)
             self._publish(records, previous, batch_id)
         finally:
             audit.release()
 
-    def _sensitive_counts(self, audit: Audit) -> DataFrame:
-        r = audit.sensitive_rules.select("rule_pos", "window_s")
-        once = audit.attributed.select("flow_id", "event_time", "user_name").dropDuplicates(["flow_id"])
-        return (
-            audit.sensitive_counts.join(once, "flow_id")
-            .join(F.broadcast(r), "rule_pos", "left")
-            .withColumn("_by_ip", F.col("user_name").isNull())
-            .select("flow_id", "rule_pos", "_by_ip", "counter_key", "event_time", "window_start",
-                    F.col("count").alias("count"), "burst", "window_s")
-        )
-
     def _publish(self, records: DataFrame, previous: DataFrame | None, batch_id: int) -> None:
         now = alarm_messages(records)
         if previous is not None:
