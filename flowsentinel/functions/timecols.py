@@ -84,3 +84,20 @@ def chinese_weekday(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     # weekday() is 0 for Monday.
     return F.element_at(names, F.weekday(to_wallclock(ts, zone)) + 1)
+
+
+def from_epoch_millis(ms: Column | str) -> Column:
+    """Instant of a count of milliseconds since 1970-01-01T00:00Z."""
+    return F.timestamp_millis(_as_col(ms).cast("bigint"))
+
+
+def from_day_number(day: Column | str) -> Column:
+    """Date of an integer such as 20110101 (yyyyMMdd); null when it names no real day."""
+    text = F.lpad(_as_col(day).cast("bigint").cast("string"), 8, "0")
+    return F.to_date(F.try_to_timestamp(text, F.lit("yyyyMMdd")))
+
+
+def parse_with_pattern(text: Column | str, pattern: str, zone: str = DEFAULT_ZONE) -> Column:
+    """Instant of text in any datetime ``pattern`` read as wall-clock time in ``zone``; null when it does not fit."""
+    wall = F.try_to_timestamp(_as_col(text), F.lit(pattern)).cast("timestamp_ntz")
+    return from_wallclock(wall, zone)
