@@ -11,7 +11,12 @@ A window starts at a key's first event and is never extended, so it is neither
 a clock-aligned, a sliding nor a session window; no built-in expresses it.
 Spark shuffles the events by key and sorts each partition; the fold then
 streams through the sorted Arrow batches carrying one key's state from batch
-to batch, so memory stays bounded however many events one key has.
+to batch, so memory stays bounded however many events one key has. Within a
+batch, the windows of a key with a fixed window and threshold form a chain
+(the next window opens at the ``N``-th event or the first event at or after
+``start + W``, whichever comes first); where windows can be long (no reset,
+or a high threshold) the fold steps from window to window with a binary
+search and fills each window's counts as one vector.
 """
 
 from __future__ import annotations
@@ -25,14 +30,59 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NO_LIMIT = np.iinfo(np.int64).max
+# Thresholds from which a closing window may hold enough events to step window by window.
+CHAIN_MIN_THRESHOLD = 16
 
 
 def _fold(reset: bool, key_names: list[str]):
+    # Runs on the executors; it refers only to numpy and pandas.
+    def one_window(t, w_us, lim, i, z, start, count, out_start, out_count, out_burst):
+        """Fill the window that holds events ``i..`` (at most to ``z``); return (next index, open, count)."""
+        by_time = z if w_us == _NO_LIMIT else i + int(np.searchsorted(t[i:z], start + w_us, side="left"))
+        end = by_time
+        if lim == lim and reset:
+            end = min(by_time, i + max(int(np.ceil(lim)) - count, 1))
+        k = end - i
+        out_start[i:end] = start
+        counts = np.arange(count + 1, count + k + 1, dtype=np.int32)
+        out_count[i:end] = counts
+        if lim == lim:
+            out_burst[i:end] = counts >= lim
+        closed_by_burst = reset and k > 0 and bool(out_burst[end - 1])
+        still_open = end == z and not closed_by_burst
+        return end, still_open, count + k
+
+    def segment(t, w_us, lim, a, z, state, out_start, out_count, out_burst):
+        """Fold one key's events ``a..z`` with fixed window and threshold; return the state after them."""
+        is_open, start, count = state
+        i = a
+        if is_open and z > a and t[a] - start < w_us:
+            i, is_open, count = one_window(t, w_us, lim, a, z, start, count, out_start, out_count, out_burst)
+            if i == z:
+                return is_open, start, count
+        while i < z:
+            start = t[i]
+            i, is_open, count = one_window(t, w_us, lim, i, z, start, 0, out_start, out_count, out_burst)
+        return is_open, start, count
+
+    def rows(t, w_us, lim, a, z, state, out_start, out_count, out_burst):
+        """Fold event by event, for segments whose window or threshold changes from row to row."""
+        is_open, start, count = state
+        for i in range(a, z):
+            if not is_open or t[i] - start >= w_us[i]:
+                is_open, start, count = True, t[i], 0
+            count += 1
+            out_start[i] = start
+            out_count[i] = count
+            if lim[i] == lim[i] and count >= lim[i]:
+                out_burst[i] = True
+                if reset:
+                    is_open = False
+        return is_open, start, count
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        prev_key = None
-        is_open = False
-        start = 0
-        count = 0
+        carry_key = None
+        state = (False, 0, 0)
         for b in batches:
             n = len(b)
             if n == 0:
@@ -47,24 +97,25 @@ def _fold(reset: bool, key_names: list[str]):
             out_start = np.empty(n, dtype=np.int64)
             out_count = np.empty(n, dtype=np.int32)
             out_burst = np.zeros(n, dtype=bool)
-            for i in range(n):
-                k = keys[i]
-                if k != prev_key:
-                    prev_key = k
-                    is_open = False
-                ti = t[i]
-                if not is_open or ti - start >= w_us[i]:
-                    is_open = True
-                    start = ti
-                    count = 0
-                count += 1
-                out_start[i] = start
-                out_count[i] = count
-                li = lim[i]
-                if li == li and count >= li:
-                    out_burst[i] = True
-                    if reset:
-                        is_open = False
+            a = 0
+            while a < n:
+                z = a + 1
+                while z < n and keys[z] == keys[a]:
+                    z += 1
+                if keys[a] != carry_key:
+                    state = (False, 0, 0)
+                fixed = bool(np.all(w_us[a:z] == w_us[a])) and (
+                    bool(np.all(lim[a:z] == lim[a])) or bool(np.all(np.isnan(lim[a:z])))
+                )
+                # A chain step costs about as much as a few single events, so it
+                # pays only where windows can hold many events.
+                long_windows = not reset or not lim[a] == lim[a] or lim[a] >= CHAIN_MIN_THRESHOLD
+                if fixed and long_windows:
+                    state = segment(t, int(w_us[a]), float(lim[a]), a, z, state, out_start, out_count, out_burst)
+                else:
+                    state = rows(t, w_us, lim, a, z, state, out_start, out_count, out_burst)
+                carry_key = keys[a]
+                a = z
             res = b.drop(columns=["_t", "_w", "_n"])
             res["_start"] = out_start
             res["_count"] = out_count

@@ -70,3 +70,55 @@ def test_null_threshold_never_bursts(spark):
     rows = expiring_counter(df, ["counter_key"], "window_s", "threshold").collect()
     assert sorted(r["count"] for r in rows) == [1, 2, 3, 4, 5]
     assert not any(r.burst for r in rows)
+
+
+def test_counter_state_carries_across_arrow_batches(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = []
+    for i in range(600):
+        key = rnd.choice(["hot", "hot", "hot", "warm", "x"])
+        rows.append((f"f{i:04d}", key, rnd.randrange(0, 3000)))
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
+    try:
+        for reset in (True, False):
+            for window_s, threshold in ((90, 4), (400, 7)):
+                df = spark.createDataFrame(
+                    [(f, k, BASE + dt.timedelta(seconds=t), window_s, threshold) for f, k, t in rows],
+                    "flow_id string, counter_key string, event_time timestamp, window_s bigint, threshold int",
+                ).repartition(3)
+                got = {
+                    r.flow_id: (
+                        int((r.window_start.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()),
+                        r["count"],
+                        r.burst,
+                    )
+                    for r in expiring_counter(df, ["counter_key"], "window_s", "threshold", reset=reset).collect()
+                }
+                assert got == brute(rows, window_s, threshold, reset)
+        # Window and threshold that change from row to row take the event-by-event path.
+        varying = [(f, k, t, 60 + (t % 3) * 60, 3 + t % 2) for f, k, t in rows]
+        df = spark.createDataFrame(
+            [(f, k, BASE + dt.timedelta(seconds=t), w, n) for f, k, t, w, n in varying],
+            "flow_id string, counter_key string, event_time timestamp, window_s bigint, threshold int",
+        )
+        got = {r.flow_id: (r["count"], r.burst) for r in expiring_counter(df, ["counter_key"], "window_s", "threshold").collect()}
+        want = {}
+        by_key = {}
+        for f, k, t, w, n in varying:
+            by_key.setdefault(k, []).append((t, f, w, n))
+        for evs in by_key.values():
+            evs.sort()
+            start, count, is_open = None, 0, False
+            for t, f, w, n in evs:
+                if not is_open or t >= start + w:
+                    start, count, is_open = t, 0, True
+                count += 1
+                if count >= n:
+                    is_open = False
+                want[f] = (count, count >= n)
+        assert got == want
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
