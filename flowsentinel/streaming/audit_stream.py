@@ -174,11 +174,21 @@ class StreamingAudit:
         finally:
             parsed.unpersist()
 
-    def _replay_ids(self, store: str, keys: list[str], t_min) -> DataFrame | None:
+    def _replay_ids(self, store: str, keys: list[str], t_min, longest_s: int | None) -> DataFrame | None:
+        """Flows before ``t_min`` in counter windows still open at ``t_min``.
+
+        An open window began at most ``longest_s`` (the longest rule window)
+        before ``t_min``, so only those recent day partitions are read; with a
+        window that never expires the whole store is read.
+        """
         counts = self.read(store)
         if counts is None:
             return None
         before = counts.filter(F.col("event_time") < t_min)
+        if longest_s is not None:
+            earliest = F.timestamp_micros(F.unix_micros(t_min) - F.lit(longest_s * 1_000_000))
+            first_day = F.date_format(earliest.cast("timestamp_ntz"), "yyyy-MM-dd")
+            before = before.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= earliest))
         last = before.groupBy(*keys).agg(
             F.max(F.struct("event_time", "flow_id", "window_start", "burst", "window_s")).alias("_l")
         )
@@ -223,11 +233,12 @@ class StreamingAudit:
         first_day = F.date_format(t_min.cast("timestamp_ntz"), "yyyy-MM-dd")
         suffix = flows.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= t_min))
         replay = None
+        longest_s = self._longest_window()
         for store, keys in (
             ("failure_counts", ["counter_key"]),
             ("sensitive_counts", ["_rule_key", "_by_ip", "counter_key"]),
         ):
-            ids = self._replay_ids(store, keys, t_min)
+            ids = self._replay_ids(store, keys, t_min, longest_s)
             if ids is not None:
                 replay = ids if replay is None else replay.unionByName(ids)
         work = suffix.drop("event_day")
@@ -247,6 +258,19 @@ class StreamingAudit:
         finally:
             audit.release()
 
+    def _longest_window(self) -> int | None:
+        """Longest counter window of the loaded rules in seconds; None when some window never expires."""
+        r = self._rule_row.select(
+            F.greatest(
+                F.coalesce(F.col("fail_window_s"), F.lit(-1)),
+                F.coalesce(F.array_max(F.transform("sensitive", lambda e: F.coalesce(e["window_s"], F.lit(-1)))), F.lit(-1)),
+            ).alias("longest"),
+            (F.col("fail_window_s").isNull() | F.exists("sensitive", lambda e: e["window_s"].isNull())).alias("endless"),
+        ).agg(F.max("longest").alias("longest"), F.max(F.col("endless").cast("int")).alias("endless")).first()
+        if r.endless:
+            return None
+        return max(int(r.longest), 0)
+
     def _publish(self, records: DataFrame, previous: DataFrame | None, batch_id: int) -> None:
         now = alarm_messages(records)
         if previous is not None:
