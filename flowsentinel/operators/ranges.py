@@ -93,11 +93,13 @@ def geolocate(addresses: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def subnet_membership(addresses: DataFrame, blocks: DataFrame, inclusive: bool = False) -> DataFrame:
-    """Every distinct dotted-IPv4 ``client_ip`` against every CIDR ``block``.
+    """Every distinct dotted-IPv4 ``client_ip`` tested against each CIDR ``block`` of a rule.
 
-    The block list is rule-sized and broadcast; the result is one row per
-    address and block by definition. By default the network and broadcast
-    addresses are outside the block.
+    The block list comes from one rule document; it is folded into a single
+    row of ``(block, first, last)`` entries and attached to the addresses by a
+    one-row broadcast join, so each address tests the whole list in one
+    expression. By default the network and broadcast addresses are outside
+    the block.
     """
     ips = (
         addresses.select("client_ip")
@@ -106,10 +108,19 @@ def subnet_membership(addresses: DataFrame, blocks: DataFrame, inclusive: bool =
         .filter(F.col("ip_num").isNotNull())
     )
     first, last = cidr_bounds("block")
-    b = F.broadcast(blocks.select("block", first.alias("b_lo"), last.alias("b_hi")).filter(F.col("b_lo").isNotNull()))
-    if inclusive:
-        inside = ips["ip_num"].between(b["b_lo"], b["b_hi"])
-    else:
-        inside = (ips["ip_num"] > b["b_lo"]) & (ips["ip_num"] < b["b_hi"])
-    # One output row per pair is the contract of this report, so the pairing is intended.
-    return ips.join(b, how="inner", on=F.lit(True)).select("client_ip", "block", inside.alias("in_subnet"))
+    listed = (
+        blocks.select(F.struct("block", first.alias("lo"), last.alias("hi")).alias("b"))
+        .filter(F.col("b.lo").isNotNull())
+        .agg(F.collect_set("b").alias("_blocks"))
+        .withColumn("_one", F.lit(1))
+    )
+    ip = F.col("ip_num")
+
+    def tested(b):
+        inside = ip.between(b["lo"], b["hi"]) if inclusive else (ip > b["lo"]) & (ip < b["hi"])
+        return F.struct(b["block"].alias("block"), inside.alias("in_subnet"))
+
+    with_list = ips.withColumn("_one", F.lit(1)).join(F.broadcast(listed), "_one")
+    return with_list.select("client_ip", F.explode(F.transform("_blocks", tested)).alias("t")).select(
+        "client_ip", "t.block", "t.in_subnet"
+    )

@@ -31,3 +31,28 @@ def test_cidr_bounds(spark, addr, bits):
     lo, hi = cidr_bounds("b")
     r = spark.createDataFrame([(block,)], "b string").select(lo.alias("lo"), hi.alias("hi")).first()
     assert (r.lo, r.hi) == (int(net.network_address), int(net.broadcast_address))
+
+
+def test_subnet_membership_against_ipaddress(spark):
+    from flowsentinel.operators.ranges import subnet_membership
+
+    addrs = ["10.79.0.0", "10.79.0.1", "10.79.255.254", "10.79.255.255", "10.80.0.1", "192.168.1.7", "fd00::1", " 10.79.0.9"]
+    blocks = ["10.79.0.0/16", "192.168.1.7/32", "192.168.1.6/31", "10.79.3.4/24", "10.0.0.0/33", "junk"]
+    a = spark.createDataFrame([(x,) for x in addrs], "client_ip string")
+    b = spark.createDataFrame([(x,) for x in blocks], "block string")
+    for inclusive in (False, True):
+        got = {(r.client_ip, r.block): r.in_subnet for r in subnet_membership(a, b, inclusive).collect()}
+        want = {}
+        for x in addrs:
+            try:
+                ip = ipaddress.IPv4Address(x)
+            except ValueError:
+                continue
+            for blk in blocks:
+                try:
+                    net = ipaddress.IPv4Network(blk, strict=False)
+                except ValueError:
+                    continue
+                lo, hi = int(net.network_address), int(net.broadcast_address)
+                want[(x, blk)] = lo <= int(ip) <= hi if inclusive else lo < int(ip) < hi
+        assert got == want
