@@ -90,8 +90,8 @@ allow AS (
                coalesce(rng IS NOT NULL AND rng NOT IN ('', 'null')
                         AND regexp_full_match(rs, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
                         AND regexp_full_match(re, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
-                        AND list_max(list_transform(string_split(rs, '.'), lambda x: CAST(x AS INTEGER))) <= 255
-                        AND list_max(list_transform(string_split(re, '.'), lambda x: CAST(x AS INTEGER))) <= 255,
+                        AND list_max(list_transform(string_split(rs, '.'), lambda x: TRY_CAST(x AS INTEGER))) <= 255
+                        AND list_max(list_transform(string_split(re, '.'), lambda x: TRY_CAST(x AS INTEGER))) <= 255,
                         false) AS ok
         FROM (
             SELECT entry_pos, json_extract_string(elem, '$.ip') AS ip, json_extract_string(elem, '$.ipRange') AS rng,
@@ -154,7 +154,7 @@ _ROUTED = r""",
 ipnum AS (
     SELECT DISTINCT client_ip,
            CASE WHEN regexp_full_match(client_ip, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
-                 AND list_max(list_transform(string_split(client_ip, '.'), lambda x: CAST(x AS BIGINT))) <= 255
+                 AND list_max(list_transform(string_split(client_ip, '.'), lambda x: TRY_CAST(x AS BIGINT))) <= 255
                 THEN CAST(split_part(client_ip, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(client_ip, '.', 2) AS BIGINT) * 65536
                    + CAST(split_part(client_ip, '.', 3) AS BIGINT) * 256 + CAST(split_part(client_ip, '.', 4) AS BIGINT)
            END AS n
@@ -333,7 +333,9 @@ WITH d AS (
            list_sort(list_filter([
                CASE WHEN count(*) OVER (PARTITION BY client_ip) > 1 AND client_ip IS NOT NULL THEN 'repeated_ip' END,
                CASE WHEN client_ip <> trim(client_ip) THEN 'padded_ip' END,
-               CASE WHEN client_ip IS NOT NULL AND NOT regexp_full_match(client_ip, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
+               CASE WHEN client_ip IS NOT NULL AND NOT (
+                        regexp_full_match(client_ip, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
+                        AND list_max(list_transform(string_split(client_ip, '.'), lambda x: TRY_CAST(x AS INTEGER))) <= 255)
                     THEN 'not_ipv4' END,
                CASE WHEN client_ip IS NULL THEN 'null_ip' END,
                CASE WHEN area IS NULL OR area = '' THEN 'no_area' END,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flowsentinel.functions.ipv4 import DOTTED_IPV4
+from flowsentinel.functions.ipv4 import is_ipv4
 from flowsentinel.functions.timecols import local_date, local_hour
 from flowsentinel.operators.asof import previous_value
 from flowsentinel.operators.components import user_address_components
@@ -232,7 +232,7 @@ def device_registry_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     checks = [
         F.when(F.col("_n") > 1, F.lit("repeated_ip")),
         F.when(ip != F.trim(ip), F.lit("padded_ip")),
-        F.when(ip.isNotNull() & ~ip.rlike(DOTTED_IPV4), F.lit("not_ipv4")),
+        F.when(ip.isNotNull() & ~is_ipv4(ip), F.lit("not_ipv4")),
         F.when(ip.isNull(), F.lit("null_ip")),
         F.when(area.isNull() | (area == ""), F.lit("no_area")),
         F.when(area != F.trim(area), F.lit("padded_area")),
