@@ -1,10 +1,10 @@
-"""Address-range joins: allow-list membership, geolocation and CIDR blocks.
+"""Address-range lookups: geolocation and CIDR blocks.
 
-A bare ``between`` join is a nested loop in Spark. Rule-sized range lists
-(one JSON document) are broadcast and probed directly. The geolocation table
-is turned into an equi-join: each range is exploded into the /16 buckets it
-covers, and flows join on ``(bucket)`` before the exact ``between`` test, so
-the plan is a hash join whatever the table's size.
+A bare ``between`` join is a nested loop in Spark. The geolocation table is
+turned into an equi-join: each range is exploded into the /16 buckets it
+covers, and addresses join on the bucket before the exact ``between`` test,
+so the plan is a hash join whatever the table's size. Rule-sized range lists
+(the allow-list, CIDR blocks) are tested as arrays on one broadcast row.
 """
 
 from __future__ import annotations
@@ -17,43 +17,6 @@ from flowsentinel.functions.ipv4 import cidr_bounds, ipv4_to_long
 BUCKET_BITS = 16
 
 
-def _allow_condition(flows: DataFrame, entries: DataFrame, ip_order: str) -> Column:
-    exact = flows["client_ip"] == entries["ip"]
-    if ip_order == "lexical":
-        inside = (flows["client_ip"] >= entries["range_start"]) & (flows["client_ip"] <= entries["range_end"])
-    elif ip_order == "numeric":
-        num = ipv4_to_long(flows["client_ip"])
-        inside = num.between(entries["lo"], entries["hi"])
-    else:
-        raise ValueError(f"ip_order must be 'numeric' or 'lexical', not {ip_order!r}")
-    return exact | (entries["range_valid"] & inside)
-
-
-def _entries(entries: DataFrame) -> DataFrame:
-    return F.broadcast(
-        entries.select(
-            "ip",
-            "range_start",
-            "range_end",
-            "range_valid",
-            ipv4_to_long("range_start").alias("lo"),
-            ipv4_to_long("range_end").alias("hi"),
-        )
-    )
-
-
-def allowed(flows: DataFrame, entries: DataFrame, ip_order: str = "numeric") -> DataFrame:
-    """Rows whose ``client_ip`` is listed exactly or falls in a valid range; each row once."""
-    e = _entries(entries)
-    return flows.join(e, _allow_condition(flows, e, ip_order), "left_semi")
-
-
-def not_allowed(flows: DataFrame, entries: DataFrame, ip_order: str = "numeric") -> DataFrame:
-    """Rows that match no allow-list entry; the exact complement of :func:`allowed`."""
-    e = _entries(entries)
-    return flows.join(e, _allow_condition(flows, e, ip_order), "left_anti")
-
-
 def geo_buckets(geo: DataFrame) -> DataFrame:
     """Geolocation ranges keyed by every /16 bucket they cover."""
     lo = ipv4_to_long("ip_start")

@@ -1,10 +1,10 @@
-"""Routing flows into the login and business branches of the audit.
+"""Enrichment and branch selection shared by the audit steps.
 
-All rule and service tables used here are fixed or bounded by one rule
-document, so they are broadcast and the big flow table is never shuffled for
-these steps. The device table grows with the data, so its join carries no
-hint: Spark broadcasts it when its measured size allows and otherwise uses a
-shuffled join, which adaptive execution splits when an address is hot.
+The service table is fixed and broadcast. The device table grows with the
+data, so its join carries no hint: Spark broadcasts it when its measured size
+allows and otherwise uses a shuffled join, which adaptive execution splits
+when an address is hot. Rule tests themselves are expressions on the rule row
+(see :mod:`flowsentinel.plans.audit`).
 """
 
 from __future__ import annotations
@@ -26,18 +26,6 @@ def monitored_endpoints(systems: DataFrame) -> DataFrame:
     )
 
 
-def _values(df: DataFrame, src: str, dst: str) -> DataFrame:
-    # Only ever the build side of a semi or anti join, where repeats change nothing.
-    return F.broadcast(df.select(F.col(src).alias(dst)).filter(F.col(dst).isNotNull()))
-
-
-def monitored_flows(flows: DataFrame, systems: DataFrame) -> DataFrame:
-    """Flows whose port is a monitored port and whose address is a monitored address, tested apart."""
-    return flows.join(_values(systems, "server_port", "server_port"), "server_port", "left_semi").join(
-        _values(systems, "server_ip", "server_ip"), "server_ip", "left_semi"
-    ).select(*FLOW_COLUMNS)
-
-
 def attach_devices(flows: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per matching device (exact address text), or one row with null device fields."""
     d = devices.select(F.col("client_ip").alias("_dip"), "device_id", "area").filter(F.col("_dip").isNotNull())
@@ -51,61 +39,11 @@ def enrich_flows(monitored: DataFrame, systems: DataFrame, devices: DataFrame) -
     return attach_devices(with_system, devices).select(*ENRICHED_COLUMNS)
 
 
-def login_server_traffic(
-    monitored: DataFrame, devices: DataFrame, endpoints: DataFrame, login_subsystem: int = 1
-) -> DataFrame:
-    """Flows to a login-rule address and port that carry a status code, once per device row."""
-    picked = (
-        monitored.filter(F.col("status_code").isNotNull())
-        .join(_values(endpoints, "port", "server_port"), "server_port", "left_semi")
-        .join(_values(endpoints, "ip", "server_ip"), "server_ip", "left_semi")
-        .withColumn("subsystem_id", F.lit(login_subsystem))
-    )
-    return attach_devices(picked, devices).select(*ENRICHED_COLUMNS)
-
-
 def user_from_url(full_url: str = "full_url"):
     """Text after the last ``=`` of the URL; the whole URL without one; null for null."""
     return F.substring_index(F.col(full_url), "=", -1)
 
 
-def failed_logins(allowed_traffic: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Allowed login-server rows with a login URL and a status listed as a failure."""
-    return (
-        allowed_traffic.join(_values(endpoints, "url", "request"), "request", "left_semi")
-        .join(_values(endpoints, "error", "status_code"), "status_code", "left_semi")
-        .withColumn("user_name", user_from_url())
-        .select(*LOGIN_COLUMNS)
-    )
-
-
-def successful_logins(allowed_traffic: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Allowed login-server rows with a login URL and any status not listed as a failure."""
-    return (
-        allowed_traffic.join(_values(endpoints, "url", "request"), "request", "left_semi")
-        .join(_values(endpoints, "error", "status_code"), "status_code", "left_anti")
-        .withColumn("user_name", user_from_url())
-        .select(*LOGIN_COLUMNS)
-    )
-
-
 def business_traffic(enriched: DataFrame, login_subsystem: int = 1) -> DataFrame:
     """Enriched rows of any subsystem other than the login server; a null subsystem is dropped."""
     return enriched.filter(F.col("subsystem_id").isNotNull() & (F.col("subsystem_id") != login_subsystem))
-
-
-def ordinary_business_flows(business: DataFrame, sensitive_rules: DataFrame) -> DataFrame:
-    """Business rows whose request is not null and matches no sensitive-operation URL."""
-    return business.filter(F.col("request").isNotNull()).join(
-        _values(sensitive_rules, "url", "request"), "request", "left_anti"
-    ).select(*business.columns)
-
-
-def sensitive_rule_matches(business: DataFrame, sensitive_rules: DataFrame) -> DataFrame:
-    """One row per business row and sensitive rule whose URL equals its request."""
-    r = F.broadcast(
-        sensitive_rules.select(F.col("url").alias("request"), "rule_pos", "window_s", "threshold").filter(
-            F.col("request").isNotNull()
-        )
-    )
-    return business.join(r, "request", "inner").select(*business.columns, "rule_pos", "window_s", "threshold")
