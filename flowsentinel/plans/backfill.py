@@ -26,6 +26,7 @@ from pyspark.sql import SparkSession
 from flowsentinel.operators.records import RECORD_COLUMNS, audit_documents
 from flowsentinel.plans.audit import Audit, AuditSettings
 from flowsentinel.plans.queries import state_store_refresh
+from flowsentinel.session import build_session
 from flowsentinel.sinks import writers
 
 
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True, help="folder with the input tables")
     p.add_argument("--out", required=True, help="folder for the outputs")
     args = p.parse_args(argv)
-    spark = SparkSession.builder.appName("flowsentinel-backfill").getOrCreate()
+    spark = build_session("flowsentinel-backfill")
     run_backfill(spark, args.tables, args.out)
 
 

@@ -17,17 +17,40 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for cluster runs over large inputs. Shuffles start from many
+# partitions and adaptive execution coalesces them to about 256 MB each, so
+# partitions fit in executor memory whatever the input volume; a join side is
+# broadcast only when its measured size is under 64 MB, and a partition more
+# than five times the median (and over 512 MB) is split by the skew-join rule.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "20000",
+}
+
+
 def build_session(
     app_name: str = "flowsentinel",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with :data:`RECOMMENDED_CONF` plus ``conf``; ``master`` only for local runs."""
+    """A session with :data:`RECOMMENDED_CONF` plus ``conf``.
+
+    ``master`` is given only for local runs; without it the session is meant
+    for a cluster and also takes :data:`CLUSTER_CONF`.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
     settings = dict(RECOMMENDED_CONF)
+    if master is None:
+        settings.update(CLUSTER_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
