@@ -332,14 +332,14 @@ WITH d AS (
     SELECT device_id, client_ip, area,
            list_sort(list_filter([
                CASE WHEN count(*) OVER (PARTITION BY client_ip) > 1 AND client_ip IS NOT NULL THEN 'repeated_ip' END,
-               CASE WHEN client_ip <> trim(client_ip) THEN 'padded_ip' END,
+               CASE WHEN regexp_matches(client_ip, '^\s|\s$') THEN 'padded_ip' END,
                CASE WHEN client_ip IS NOT NULL AND NOT (
                         regexp_full_match(client_ip, '(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})')
                         AND list_max(list_transform(string_split(client_ip, '.'), lambda x: TRY_CAST(x AS INTEGER))) <= 255)
                     THEN 'not_ipv4' END,
                CASE WHEN client_ip IS NULL THEN 'null_ip' END,
                CASE WHEN area IS NULL OR area = '' THEN 'no_area' END,
-               CASE WHEN area <> trim(area) THEN 'padded_area' END
+               CASE WHEN regexp_matches(area, '^\s|\s$') THEN 'padded_area' END
            ], lambda x: x IS NOT NULL)) AS issues
     FROM devices
 )

@@ -231,11 +231,11 @@ def device_registry_issues(spark: SparkSession, base_dir: str) -> DataFrame:
     ip, area = F.col("client_ip"), F.col("area")
     checks = [
         F.when(F.col("_n") > 1, F.lit("repeated_ip")),
-        F.when(ip != F.trim(ip), F.lit("padded_ip")),
+        F.when(ip.rlike(r"^\s|\s$"), F.lit("padded_ip")),
         F.when(ip.isNotNull() & ~is_ipv4(ip), F.lit("not_ipv4")),
         F.when(ip.isNull(), F.lit("null_ip")),
         F.when(area.isNull() | (area == ""), F.lit("no_area")),
-        F.when(area != F.trim(area), F.lit("padded_area")),
+        F.when(area.rlike(r"^\s|\s$"), F.lit("padded_area")),
     ]
     issues = F.array_sort(F.array_compact(F.array(*checks)))
     return (
