@@ -49,7 +49,11 @@ def parse_time_columns(spark: SparkSession, base_dir: str, zone: str = tc.DEFAUL
 
 def format_time_columns(spark: SparkSession, base_dir: str, zone: str = tc.DEFAULT_ZONE) -> DataFrame:
     """Audit record times as local day, date-time and time text."""
-    r = _audit(spark, base_dir).records
+    return render_record_times(_audit(spark, base_dir).records, zone)
+
+
+def render_record_times(r: DataFrame, zone: str = tc.DEFAULT_ZONE) -> DataFrame:
+    """``record_id`` with its event time as local day, date-time and time text."""
 
     def text(pattern: str):
         return F.when(F.unix_micros("event_time") == 0, F.lit(EPOCH_ZERO_TEXT)).otherwise(
