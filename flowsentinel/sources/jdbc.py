@@ -68,12 +68,13 @@ def tables_from_jdbc(
     def read(name: str, **kw) -> DataFrame:
         return read_jdbc_table(spark, url, names[name], properties, **kw)
 
-    return AuditTables(
-        flow_messages=read_table(spark, flows_dir, "flow_messages") if flows_dir else None,
-        devices=read("devices", partition_column="device_id", num_partitions=device_partitions),
-        systems=read("systems"),
-        models=read("models"),
-        model_versions=read("model_versions").withColumn("created_at", F.col("created_at").cast("timestamp")),
-        geo=read("geo"),
-        state_keys=read("state_keys").withColumn("dumped_at", F.col("dumped_at").cast("timestamp")),
-    )
+    def load(name: str) -> DataFrame:
+        if name == "flow_messages":
+            if flows_dir is None:
+                raise ValueError("flow messages need flows_dir")
+            return read_table(spark, flows_dir, name)
+        if name == "devices":
+            return read(name, partition_column="device_id", num_partitions=device_partitions)
+        return read(name)
+
+    return AuditTables(loader=load)

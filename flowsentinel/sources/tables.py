@@ -9,7 +9,7 @@ columns below.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +22,37 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
-@dataclass
-class AuditTables:
-    """The seven inputs of the audit, as DataFrames."""
+# Columns read as instants whatever the writer's annotation, per table.
+_INSTANT_COLUMNS = {"flow_messages": "kafka_ts", "model_versions": "created_at", "state_keys": "dumped_at"}
+
 
-    flow_messages: DataFrame
-    devices: DataFrame
-    systems: DataFrame
-    models: DataFrame
-    model_versions: DataFrame
-    geo: DataFrame
-    state_keys: DataFrame
+class AuditTables:
+    """The seven inputs of the audit, as DataFrames.
+
+    Tables given to the constructor are used as they are; the others are read
+    through ``loader`` the first time they are used, so a query touching two
+    tables reads the metadata of two.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame | None):
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = {k: v for k, v in frames.items() if v is not None}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLE_NAMES:
+            raise AttributeError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise AttributeError(f"table {name} was not given")
+            df = self._loader(name)
+            if name in _INSTANT_COLUMNS:
+                df = df.withColumn(_INSTANT_COLUMNS[name], F.col(_INSTANT_COLUMNS[name]).cast("timestamp"))
+            self._frames[name] = df
+        return self._frames[name]
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str) -> "AuditTables":
-        t = {name: read_table(spark, base_dir, name) for name in TABLE_NAMES}
-        # Timestamps are read as instants whatever the writer's annotation.
-        t["flow_messages"] = t["flow_messages"].withColumn("kafka_ts", F.col("kafka_ts").cast("timestamp"))
-        t["model_versions"] = t["model_versions"].withColumn("created_at", F.col("created_at").cast("timestamp"))
-        t["state_keys"] = t["state_keys"].withColumn("dumped_at", F.col("dumped_at").cast("timestamp"))
-        return cls(**t)
+        return cls(loader=lambda name: read_table(spark, base_dir, name))
