@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every audit job wants: adaptive execution (coalescing small
 # partitions, splitting skewed join partitions) and Arrow for the few
@@ -59,22 +61,28 @@ def build_session(
     return b.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when it names none."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, from ``spark.checkpoint.dir``.
+
+    A local session that names none gets a temporary folder of its own; on a
+    cluster a missing setting is an error, since executors share no local disk.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        named = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            if not sc.master.startswith("local[") and sc.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+            named = tempfile.mkdtemp(prefix="checkpoints-")
+        sc.setCheckpointDir(named)
+    return sc.getCheckpointDir()
 
 
-def cut_lineage(spark: SparkSession, df):
-    """Materialise ``df`` in the shared checkpoint folder when one is set.
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there.
 
-    Iterative jobs call this every few rounds so that plans stay small and a
-    lost executor recomputes from the last checkpoint, not from the input.
+    Plans of iterative jobs stay small, a result used twice is computed once,
+    and a lost executor costs only a read.
     """
-    if checkpoint_dir(spark):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
