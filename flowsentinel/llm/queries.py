@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentinel.llm import simhash
+from flowsentinel.llm import decontamination, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,3 +16,18 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint of three-word shingles and its near-duplicate group."""
     found = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), words_each=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in a ten-word passage of a benchmark item, and of which items."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, _table(spark, tables_dir, "benchmark"), window=10)
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end_word"] - s["first_word"])
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
