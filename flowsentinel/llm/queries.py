@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentinel.llm import decontamination, packing, simhash
+from flowsentinel.llm import decontamination, packing, secret_scan, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,24 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens in training sequences of at most 4096."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), capacity=4096, end_id=2)
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each known format, and where they and random-looking strings stand."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kinds = F.array(*map(F.lit, secret_scan.KINDS))
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def number(kind: int) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "row.doc_id",
+        number(0).alias("n_assign"),
+        number(1).alias("n_access"),
+        number(2).alias("n_hex"),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
