@@ -163,7 +163,7 @@ def find_passages(
 
 
 def without_spans(text: F.Column, spans: F.Column) -> F.Column:
-    """``text`` with these spans of characters cut out."""
+    """``text`` with a space for each of these spans of characters."""
     n = F.size(spans)
 
     def kept(i: F.Column) -> F.Column:
@@ -171,4 +171,4 @@ def without_spans(text: F.Column, spans: F.Column) -> F.Column:
         end = F.when(i == n, F.length(text)).otherwise(F.element_at(spans, F.least(i + 1, n))["start"])
         return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
 
-    return F.when(n > 0, F.array_join(F.transform(F.sequence(F.lit(0), n), kept), "")).otherwise(text)
+    return F.when(n > 0, F.array_join(F.transform(F.sequence(F.lit(0), n), kept), " ")).otherwise(text)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentinel.llm import decontamination, packing, secret_scan, simhash
+from flowsentinel.llm import decontamination, packing, quality_outliers, secret_scan, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,9 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document, and whether it is kept."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return quality_outliers.judge(docs).select("row.doc_id", *quality_outliers.STATISTICS, "base_failed", "kept", "distance")

@@ -207,3 +207,16 @@ def near_duplicate_groups(
         "fp", F.when(F.col("joined"), F.col("group_id")).otherwise(F.col("least")).alias("component_id")
     )
     return rows.join(ids, "fp").select("doc_id", "fp", "component_id")
+
+
+def one_per_group(docs: DataFrame, words_each: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
+
+    A row without an id stays only if its whole group has none.
+    """
+    missing = F.col(id_col).isNull()
+    key = F.struct(missing.alias("missing"), F.col(id_col).alias("id"), F.when(missing, F.xxhash64(text_col)).alias("text"))
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_col).alias("text"))
+    groups = near_duplicate_groups(keyed, words_each, max_bits, id_col="key")
+    kept = groups.select(F.col("component_id").alias("key")).distinct()
+    return keyed.select("row", "key").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
