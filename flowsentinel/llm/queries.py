@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentinel.llm import decontamination, packing, quality_outliers, secret_scan, simhash
+from flowsentinel.llm import brown_lm, decontamination, license_scan, packing, quality_outliers, secret_scan, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,26 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document, and whether it is kept."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     return quality_outliers.judge(docs).select("row.doc_id", *quality_outliers.STATISTICS, "base_failed", "kept", "distance")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices of every document, exact and with errors."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = license_scan.find_licenses(docs)
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        "n_base",
+        "first_word",
+        "last_word",
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "matches",
+    )
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability under a class model learned from six sevenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return brown_lm.score_texts(_table(spark, tables_dir, "documents"), held_out)
