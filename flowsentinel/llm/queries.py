@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentinel.llm import brown_lm, decontamination, license_scan, packing, quality_outliers, secret_scan, simhash
+from flowsentinel.llm import (
+    brown_lm,
+    chat_repair,
+    decontamination,
+    license_scan,
+    packing,
+    quality_outliers,
+    secret_scan,
+    simhash,
+    token_counter,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +97,18 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability under a class model learned from six sevenths of them."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return brown_lm.score_texts(_table(spark, tables_dir, "documents"), held_out)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens a unigram tokenizer makes of every document."""
+    return token_counter.count_tokens(_table(spark, tables_dir, "documents"))
+
+
+def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of the conversations in a legal order of turns, with its rendered text."""
+    return chat_repair.repair(_table(spark, tables_dir, "conversations"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed, by rule or by its characters."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"))
