@@ -1,7 +1,7 @@
 """Benchmark passages in documents, found by an FM-index of each shard of texts.
 
 A phrase is ``window`` consecutive words of a benchmark item, or all words of a
-shorter item. Each shard (some megabytes of whole documents) is indexed, every
+shorter item. Each shard (a few megabytes of whole documents) is indexed, every
 phrase is looked up in it by backward search, and the words under occurrences
 merge into spans to remove.
 
@@ -23,7 +23,7 @@ from flowsentinel.llm.fm_index import FMIndex
 from flowsentinel.llm.words import ALNUM, text_bytes, text_chunks, word_bounds, word_hashes, words_per_text
 
 #: Text indexed at once.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 #: Benchmark text looked up in one pass over the documents; more takes more passes.
 PASS_BYTES = 64 << 20
 
@@ -107,7 +107,7 @@ def _scan(phrases: Phrases, texts: pa.Array, spans: list, items: list) -> list[p
     a, b = np.flatnonzero(hit & ~before), np.flatnonzero(hit & ~after)
     text = np.searchsorted(first, a, "right") - 1
     if len(a):
-        points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)])
         sides = [a - first[text], b + 1 - first[text], points[starts[a]] - points[begins[text]], points[ends[b]] - points[begins[text]]]
     else:
         sides = [a] * 4

@@ -12,81 +12,116 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from flowsentinel.llm.words import text_chunks
 
 #: Sequences that share one differencing run.
 GROUP = 256
 #: Words whose ids a worker remembers, and the longest of them.
-KNOWN_WORDS, KNOWN_CHARS = 700_000, 64
+KNOWN_WORDS, KNOWN_BYTES = 600_000, 64
 CHUNK_BYTES = 4 << 20
-_SPLIT = re.compile("[\t-\r ]+")
-_MARK = "\x01"
+_MARK = b"\x01"
 
 
 class WordIds:
     """Token ids of texts as little-endian 32-bit bytes, remembered by word.
 
-    For tokenizers that drop white space and never join text across it, so a
+    For tokenizers that normalise to lower-case NFC, drop white space, split letters
+    from other characters and mark the end of each such part in the vocabulary: a
     text's ids are those of its words in turn.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.mark = self._ids(_MARK)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: list[str]) -> None:
-        """Many words in one call, each followed by a mark that is a token of its own.
-
-        Letters and the punctuation after them are separate tokens in any text and
-        case is dropped, so such words share the ids of their letters.
-        """
-        ends = {w: w.rstrip(".,;:!?") for w in words}
-        parts = {w: (c if "\u03a3" in c else c.lower(), w[len(c) :]) if c.isalpha() else (w, "") for w, c in ends.items()}
-        fresh = list(set().union(*parts.values()) - self.known.keys())
-        plain = [w for w in fresh if _MARK not in w]
+        self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.mark = self.whole.encode(_MARK.decode(), add_special_tokens=False).ids[0]
+        self.letters = Tokenizer.from_file(path)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.ends = np.zeros(self.whole.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {b"": b""}
+        self.older: dict[bytes, bytes] = {}
+
+    def _learn_letters(self, words: list[bytes]) -> None:
+        """Words of lower-case letters only: each is one part, whose last id ends it."""
+        for i in range(0, len(words), 1000):
+            some = words[i : i + 1000]
+            found = self.letters.encode_batch_fast([[w.decode() for w in some]], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found[0].ids, "<u4")
+            self._cut(some, ids, np.flatnonzero(self.ends[ids]) + 1, 0)
+
+    def _learn_others(self, words: list[bytes]) -> None:
+        """Any words, each followed by a mark that is a token of its own."""
+        plain = [w for w in words if _MARK not in w]
         for i in range(0, len(plain), 200):
             some = plain[i : i + 200]
-            ids = np.array(self._ids(f" {_MARK} ".join([*some, ""])), "<u4")
-            begin = 0
-            for word, end in zip(some, np.flatnonzero(ids == self.mark[0]).tolist(), strict=True):
-                self.known[word] = ids[begin:end].tobytes()
-                begin = end + 1
-        for word in fresh:
+            ids = np.array(self._whole(b" %b " % _MARK, [*some, b""]), "<u4")
+            self._cut(some, ids, np.flatnonzero(ids == self.mark), 1)
+        for word in words:
             if _MARK in word:
-                self.known[word] = np.array(self._ids(word), "<u4").tobytes()
-        for word, (letters, rest) in parts.items():
-            self.known[word] = self.known[letters] + self.known[rest]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        split = [_SPLIT.split(t or "") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {"": b""}
-        self._learn(list(set().union(*split) - self.known.keys()))
+                self.known[word] = np.array(self._whole(b"", [word]), "<u4").tobytes()
+
+    def _whole(self, between: bytes, words: list[bytes]) -> list[int]:
+        return self.whole.encode(between.join(words).decode(), add_special_tokens=False).ids
+
+    def _cut(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray, skipped: int) -> None:
+        data, begin = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self.known[word] = data[begin:end]
+            begin = end + 4 * skipped
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Punctuation after a word's letters is a part of its own, so such words share the ids of their letters."""
+        parts, letters, others = [], set(), set()
+        for word in words:
+            core = word.rstrip(b".,;:!?")
+            if core.isalpha() and core.islower() or _plain_letters(core):
+                letters.add(core)
+                if core != word:
+                    parts.append((word, core, word[len(core) :]))
+            else:
+                others.add(word)
+        others.update(rest for _, _, rest in parts)
+        self._learn_letters(list(letters - self.known.keys()))
+        self._learn_others(list(others - self.known.keys()))
+        for word, core, rest in parts:
+            self.known[word] = self.known[core] + self.known[rest]
+
+    def encode(self, texts: list[bytes | None]) -> Iterator[bytes]:
+        # Case is dropped after letters and accents have joined, so texts with loose accents keep theirs until then.
+        split = [(t if b"\xcc" in t or b"\xcd" in t else t.lower()).split() for t in (t or b"" for t in texts)]
+        if len(self.known) > KNOWN_WORDS // 2:  # words not met since the last time are forgotten
+            self.known, self.older = {b"": b""}, self.known
+        new = set().union(*split) - self.known.keys()
+        met = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in met)
+        self._learn(list(new - met))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
-        for word in [w for words in split for w in words if len(w) > KNOWN_CHARS]:
+        for word in [w for w in new if len(w) > KNOWN_BYTES]:
             self.known.pop(word, None)
 
 
+def _plain_letters(word: bytes) -> bool:
+    """Only lower-case letters that Python and tokenizers treat alike."""
+    text = word.decode()
+    return text.isalpha() and text.islower() and max(text) < "\u0530" and is_normalized("NFC", text) and text.lower() == text
+
+
 @lru_cache(1)
 def word_ids(path: str) -> WordIds:
     return WordIds(path)
@@ -225,7 +260,7 @@ def pack_documents(
             id_type = b.column(0).type
             for a, z in text_chunks(b.column(1), CHUNK_BYTES):
                 ids = b.column(0).slice(a, z - a).to_pylist()
-                for doc, tokens in zip(ids, word_ids(path).encode(b.column(1).slice(a, z - a).to_pylist()), strict=True):
+                for doc, tokens in zip(ids, word_ids(path).encode(b.column(1).slice(a, z - a).cast(pa.binary()).to_pylist()), strict=True):
                     packer.add(doc, tokens + end)
             if packer.out:
                 yield placed()
