@@ -26,6 +26,7 @@ from flowsentinel.session import cut_lineage
 SHARD_BYTES = 8 << 20
 #: Words clustered one by one, groups of endings for the rest, and classes.
 FREQUENT, ENDINGS, CLASSES = 1024, 256, 64
+LEAST_GAIN = 1e-4
 #: Stands for the end of a text among word hashes; no word's hash is likely to equal it.
 END = np.uint64(0)
 
@@ -49,7 +50,7 @@ def encode_shards(docs: DataFrame, held_out: Column, id_col: str, text_col: str)
                 values = [
                     words.tobytes(),
                     (np.insert(last, at, 0)[one] % ENDINGS).astype(np.uint16).tobytes(),
-                    tokens.astype(np.int32).tobytes(),
+                    pa.compress(tokens.astype(np.int32).tobytes(), "zstd", asbytes=True),
                     (np.diff(first) + 1).astype(np.int64).tobytes(),
                 ]
                 out = [pa.array([shard]), *(pa.array([rows.column(i).to_pylist()], pa.list_(rows.column(i).type)) for i in (0, 1))]
@@ -66,7 +67,8 @@ def encode_shards(docs: DataFrame, held_out: Column, id_col: str, text_col: str)
 class _Shard:
     def __init__(self, row: dict):
         self.words, self.endings = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["endings"], np.uint16).astype(np.int64)
-        self.tokens, self.sizes = np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["sizes"], np.int64)
+        self.sizes = np.frombuffer(row["sizes"], np.int64)
+        self.tokens = np.frombuffer(pa.decompress(row["tokens"], 4 * int(self.sizes.sum()), "zstd"), np.int32)
         self.ids, self.held_out = row["ids"], np.array(row["held_out"], bool)
 
     def items(self, frequent: np.ndarray) -> np.ndarray:
@@ -115,16 +117,19 @@ def _h(x: np.ndarray) -> np.ndarray:
 
 
 def exchange_classes(table: np.ndarray, classes: int) -> np.ndarray:
-    """The class of each item of a neighbour table; the end (item 0) keeps class 0 for itself."""
+    """The class of each item of a neighbour table; the end (item 0) keeps class 0 for itself.
+
+    Ends once a round over all items gains less than :data:`LEAST_GAIN` of information a token.
+    """
     weight = table.sum(0) + table.sum(1)
     order = np.argsort(-weight[1:], kind="stable") + 1
     of = np.zeros(len(table), np.int64)
     of[order] = 1 + np.arange(len(order)) % (classes - 1)
     member = np.eye(classes)[of]
     pairs = member.T @ table @ member
-    moved = True
-    while moved:
-        moved = False
+    gained = np.inf
+    while gained > LEAST_GAIN * table.sum():
+        gained = 0.0
         for item in order[weight[order] > 0]:
             own = table[item, item]
             after, before = table[item] @ member, table[:, item] @ member
@@ -141,9 +146,7 @@ def exchange_classes(table: np.ndarray, classes: int) -> np.ndarray:
             gain -= _h(rows + after.sum() + own) - _h(rows) + _h(columns + before.sum() + own) - _h(columns)
             gain[0] = -np.inf
             best = int(np.argmax(gain))
-            if gain[best] <= gain[now] + 1e-6:
-                best = now
-            moved |= best != now
+            gained += gain[best] - gain[now]
             of[item] = best
             member[item] = 0
             member[item, best] = 1

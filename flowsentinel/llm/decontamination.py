@@ -116,8 +116,8 @@ def _scan(phrases: Phrases, texts: pa.Array, spans: list, items: list) -> list[p
     items = [list(x or ()) for x in items]
     where = np.searchsorted(first, word, "right") - 1
     for t, p in np.unique(np.stack([where, phrase]), axis=1).T:
-        items[t] += phrases.items[phrases.item_from[p] : phrases.item_from[p + 1]].tolist()
-    named = [[i if isinstance(i, str) else phrases.item_ids[i] for i in dict.fromkeys(x)] for x in items]
+        items[t] += phrases.item_ids[phrases.items[phrases.item_from[p] : phrases.item_from[p + 1]]].tolist()
+    named = [list(dict.fromkeys(x)) for x in items]
     return [
         pa.array(np.diff(first), pa.int64()),
         pa.ListArray.from_arrays(pa.array(np.searchsorted(a, first), pa.int32()), merged),

@@ -143,7 +143,7 @@ def robust_fits(vectors: DataFrame, dims: int) -> DataFrame:
         compact = near.join(limits, ["lang", "source"]).filter("distance <= limit").groupBy("lang", "source").agg(*moments)
         after = fitted(compact, [F.col(f"a_{i}") for i in range(dims)], {(i, j): F.col(f"v_{i}_{j}") for i, j in pairs})
         size = after.agg(F.sum("log_det")).first()[0]
-        if before is not None and not size < before - 1e-3:
+        if size is None or before is not None and not size < before - 1e-3:
             return fits
         fits, before = after, size
 
