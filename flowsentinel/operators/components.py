@@ -4,7 +4,7 @@ Labels start as each user's own name; every round an address takes the
 smallest label among its users and every user the smallest label among its
 addresses. A round is two joins and two aggregations over the edge table, so
 it scales with the number of edges; the loop ends when a round changes no
-label. Lineage is cut in the cluster's checkpoint folder every few rounds.
+label. Every round is written to the cluster's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from flowsentinel.session import cut_lineage
 
-CHECKPOINT_EVERY = 4
 
-
-def user_address_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def user_address_components(edges: DataFrame) -> DataFrame:
     """One row per user of ``edges`` with ``cluster_id``, the least user name of its component.
 
     ``edges`` holds ``(user_name, client_ip)`` pairs; repeats are ignored.
@@ -26,8 +24,7 @@ def user_address_components(edges: DataFrame, max_rounds: int = 1000) -> DataFra
     e = edges.select("user_name", "client_ip").distinct()
     e = cut_lineage(spark, e)
     labels = e.select("user_name").distinct().withColumn("label", F.col("user_name"))
-    held = None
-    for i in range(max_rounds):
+    while True:
         addr = e.join(labels, "user_name").groupBy("client_ip").agg(F.min("label").alias("a_label"))
         new = (
             e.join(addr, "client_ip")
@@ -37,15 +34,8 @@ def user_address_components(edges: DataFrame, max_rounds: int = 1000) -> DataFra
         new = new.join(labels.withColumnRenamed("label", "old"), "user_name").select(
             "user_name", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("_changed")
         )
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            new = cut_lineage(spark, new)
-        else:
-            new = new.persist()
-        changed = new.filter(F.col("_changed")).limit(1).count() > 0
-        if held is not None:
-            held.unpersist()
-        held = new
+        new = cut_lineage(spark, new)
         labels = new.select("user_name", "label")
-        if not changed:
+        if new.filter("_changed").isEmpty():
             break
     return labels.select("user_name", F.col("label").alias("cluster_id"))

@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NO_LIMIT = np.iinfo(np.int64).max
-# Thresholds from which a closing window may hold enough events to step window by window.
-CHAIN_MIN_THRESHOLD = 16
 
 
 def _fold(reset: bool, key_names: list[str]):
@@ -39,6 +37,7 @@ def _fold(reset: bool, key_names: list[str]):
     def one_window(t, w_us, lim, i, z, start, count, out_start, out_count, out_burst):
         """Fill the window that holds events ``i..`` (at most to ``z``); return (next index, open, count)."""
         by_time = z if w_us == _NO_LIMIT else i + int(np.searchsorted(t[i:z], start + w_us, side="left"))
+        by_time = max(by_time, i + 1)  # a window holds the event that opens it, however short it is
         end = by_time
         if lim == lim and reset:
             end = min(by_time, i + max(int(np.ceil(lim)) - count, 1))
@@ -107,10 +106,7 @@ def _fold(reset: bool, key_names: list[str]):
                 fixed = bool(np.all(w_us[a:z] == w_us[a])) and (
                     bool(np.all(lim[a:z] == lim[a])) or bool(np.all(np.isnan(lim[a:z])))
                 )
-                # A chain step costs about as much as a few single events, so it
-                # pays only where windows can hold many events.
-                long_windows = not reset or not lim[a] == lim[a] or lim[a] >= CHAIN_MIN_THRESHOLD
-                if fixed and long_windows:
+                if fixed:
                     state = segment(t, int(w_us[a]), float(lim[a]), a, z, state, out_start, out_count, out_burst)
                 else:
                     state = rows(t, w_us, lim, a, z, state, out_start, out_count, out_burst)

@@ -243,7 +243,9 @@ class Audit:
             saved = self.t.model_versions.select(F.col("created_at").alias("valid_from")).filter(
                 F.col("valid_from").isNotNull()
             )
-            points = saved.unionByName(saved.limit(1).select(F.lit(None).cast("timestamp").alias("valid_from"))).distinct()
+            points = saved.unionByName(
+                saved.sparkSession.range(1).select(F.lit(None).cast("timestamp").alias("valid_from"))
+            ).distinct()
             in_force = (F.col("_t") != "version") | (
                 F.col("valid_from").isNotNull() & (F.col("created_at") <= F.col("valid_from"))
             )

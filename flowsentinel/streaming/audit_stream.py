@@ -131,28 +131,30 @@ class StreamingAudit:
             self.path(store)
         )
 
-    def _upsert(self, store: str, new_rows: DataFrame, flows: DataFrame, keep_old: bool = False) -> DataFrame | None:
-        """Replace the rows of ``flows`` in the day-partitioned ``store`` by ``new_rows``.
+    def _touched(self, store: DataFrame, flows: DataFrame) -> DataFrame:
+        """The days of a day-partitioned store that hold these flows."""
+        days = flows.select(_day().alias("event_day")).distinct()
+        return store.join(F.broadcast(days), "event_day", "left_semi")
 
-        With ``keep_old`` the replaced rows are returned (materialised first).
-        """
+    def _stored(self, store: str, flows: DataFrame) -> DataFrame | None:
+        """The rows that ``store`` has for ``flows``, kept as they are now."""
+        old = self.read(store)
+        if old is None:
+            return None
+        return cut_lineage(self.spark, self._touched(old, flows).join(flows.select("flow_id"), "flow_id", "left_semi"))
+
+    def _upsert(self, store: str, new_rows: DataFrame, flows: DataFrame) -> None:
+        """Replace the rows of ``flows`` in the day-partitioned ``store`` by ``new_rows``."""
         new_rows = new_rows.withColumn("event_day", _day())
         old = self.read(store)
         if old is None:
             new_rows.write.mode("overwrite").partitionBy("event_day").parquet(self.path(store))
-            return None
-        days = new_rows.select("event_day").union(
-            flows.select(_day().alias("event_day"))
-        ).distinct()
-        touched = old.join(F.broadcast(days), "event_day", "left_semi")
-        replaced = touched.join(flows.select("flow_id"), "flow_id", "left_semi")
-        kept = touched.join(flows.select("flow_id"), "flow_id", "left_anti")
+            return
+        kept = self._touched(old, flows).join(flows.select("flow_id"), "flow_id", "left_anti")
         merged = cut_lineage(self.spark, kept.unionByName(new_rows.select(*old.columns)))
-        previous = cut_lineage(self.spark, replaced) if keep_old else None
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(
             self.path(store)
         )
-        return previous
 
     def dims(self, nonempty: bool) -> AuditTables:
         now = time.time()
@@ -216,7 +218,9 @@ class StreamingAudit:
         if stored is not None:
             # A copy has its original's event time, so only the days of new flows are read.
             days = F.broadcast(fresh.select(_day().alias("event_day")).distinct())
-            seen = stored.join(days, "event_day", "left_semi").select("flow_id")
+            # What this batch stored before it was cut short must be processed again.
+            earlier = stored.filter(F.col("batch_id") != batch_id)
+            seen = earlier.join(days, "event_day", "left_semi").select("flow_id")
             fresh = fresh.join(seen, "flow_id", "left_anti")
         fresh = cut_lineage(spark, fresh)
         first_us = fresh.agg(F.min(F.unix_micros("event_time"))).first()[0]
@@ -227,6 +231,7 @@ class StreamingAudit:
         self._write_batch(fresh, "flows", batch_id)
         newly = Audit(dims, self.settings, flows=fresh, rule_row=self._rule_row)
         self._write_batch(newly.login_bindings_seen(), "bindings", batch_id)
+        no_bindings = spark.createDataFrame([], newly.login_bindings_seen().schema)
         newly.release()
 
         flows = self.read("flows").drop("batch_id")
@@ -245,16 +250,18 @@ class StreamingAudit:
         if replay is not None:
             work = work.unionByName(flows.join(replay.distinct(), "flow_id", "left_semi").drop("event_day"))
         work = cut_lineage(spark, work.dropDuplicates(["flow_id"]))
-        bindings = self.read("bindings").select("client_ip", "user_name", "event_time", "flow_id")
+        known = self.read("bindings")
+        bindings = (no_bindings if known is None else known).select("client_ip", "user_name", "event_time", "flow_id")
 
         audit = Audit(dims, self.settings, flows=work, login_bindings=bindings, rule_row=self._rule_row)
         try:
             records = audit.records.select(*RECORD_COLUMNS)
-            previous = self._upsert("records", records, work, keep_old=True)
             self._upsert("failure_counts", audit.failure_counted, work)
             self._upsert("sensitive_counts", audit.sensitive_counts, work)
             self._upsert("attributed", audit.attributed, work)
-            self._publish(records, previous, batch_id)
+            # Alarms come from what records change, so the records are replaced last.
+            self._publish(records, self._stored("records", work), batch_id)
+            self._upsert("records", records, work)
         finally:
             audit.release()
 
@@ -272,6 +279,9 @@ class StreamingAudit:
         return max(int(r.longest), 0)
 
     def _publish(self, records: DataFrame, previous: DataFrame | None, batch_id: int) -> None:
+        sent = self.read("alarms")
+        if sent is not None and not sent.filter(F.col("batch_id") == batch_id).isEmpty():
+            return  # a retried batch had already sent them
         now = alarm_messages(records)
         if previous is not None:
             before = previous.filter(F.col("record_type").isin(ALARM_TYPES)).select(F.col("record_id").alias("pid"))

@@ -27,3 +27,9 @@ def test_components_match_union_find(spark):
         groups.setdefault(find(("u", u)), set()).add(u)
     want = {u: min(g) for g in groups.values() for u in g}
     assert got == want
+
+
+def test_long_chain_is_one_cluster(spark):
+    edges = [(f"u{i:02}", f"ip{j}") for i in range(40) for j in (i, i + 1)]
+    found = user_address_components(spark.createDataFrame(edges, "user_name string, client_ip string")).collect()
+    assert len(found) == 40 and {r.cluster_id for r in found} == {"u00"}

@@ -122,3 +122,10 @@ def test_counter_state_carries_across_arrow_batches(spark):
         assert got == want
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_window_of_no_length_with_a_high_threshold(spark):
+    rows = [(f"f{i:02}", "a", BASE + dt.timedelta(seconds=i // 3), 0, 20) for i in range(30)]
+    events = spark.createDataFrame(rows, "flow_id string, k string, event_time timestamp, w int, n int")
+    found = expiring_counter(events, ["k"], "w", "n").select("count", "burst").distinct().collect()
+    assert [tuple(r) for r in found] == [(1, False)]
