@@ -17,6 +17,9 @@ batch, the windows of a key with a fixed window and threshold form a chain
 ``start + W``, whichever comes first); where windows can be long (no reset,
 or a high threshold) the fold steps from window to window with a binary
 search and fills each window's counts as one vector.
+
+A later run can go on from where an earlier one stopped: ``open_windows`` holds,
+for each key, the start and count of the window that its earlier events left open.
 """
 
 from __future__ import annotations
@@ -89,6 +92,8 @@ def _fold(reset: bool, key_names: list[str]):
             t = b["_t"].to_numpy(dtype=np.int64)
             w = b["_w"].to_numpy(dtype=np.float64, na_value=np.nan)
             lim = b["_n"].to_numpy(dtype=np.float64, na_value=np.nan)
+            left_open = b["_open"].to_numpy(dtype=np.float64, na_value=np.nan)
+            is_event = np.isnan(left_open)
             w_us = np.full(n, _NO_LIMIT, dtype=np.int64)
             known = ~np.isnan(w)
             w_us[known] = np.round(w[known] * 1_000_000).astype(np.int64)
@@ -103,6 +108,12 @@ def _fold(reset: bool, key_names: list[str]):
                     z += 1
                 if keys[a] != carry_key:
                     state = (False, 0, 0)
+                carry_key = keys[a]
+                if not is_event[a]:  # sorted before the key's events
+                    state = (True, int(t[a]), int(left_open[a]))
+                    a += 1
+                    if a == z:
+                        continue
                 fixed = bool(np.all(w_us[a:z] == w_us[a])) and (
                     bool(np.all(lim[a:z] == lim[a])) or bool(np.all(np.isnan(lim[a:z])))
                 )
@@ -110,13 +121,12 @@ def _fold(reset: bool, key_names: list[str]):
                     state = segment(t, int(w_us[a]), float(lim[a]), a, z, state, out_start, out_count, out_burst)
                 else:
                     state = rows(t, w_us, lim, a, z, state, out_start, out_count, out_burst)
-                carry_key = keys[a]
                 a = z
-            res = b.drop(columns=["_t", "_w", "_n"])
+            res = b.drop(columns=["_w", "_n", "_open"])
             res["_start"] = out_start
             res["_count"] = out_count
             res["_burst"] = out_burst
-            yield res
+            yield res[is_event]
 
     return run
 
@@ -129,21 +139,31 @@ def expiring_counter(
     reset: bool = True,
     time_col: str = "event_time",
     tie_col: str = "flow_id",
+    open_windows: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``window_start``, ``count`` and ``burst`` to each event.
 
     ``events`` holds one row per counted event; ``window_col`` (seconds) and
     ``threshold_col`` may differ per row, so rule edits apply to the events
     they cover. A null window never expires and a null threshold never bursts.
+    ``open_windows`` has the key columns, ``window_start`` and ``count``, at most one
+    row per key, from events earlier than all of ``events``.
     """
     keep = [c for c in events.columns if c not in (window_col, threshold_col)]
+    carried = [c for c in keep if c != time_col]  # times travel as whole microseconds
     prepared = events.select(
-        *keep,
+        *carried,
         F.unix_micros(F.col(time_col)).alias("_t"),
         F.col(window_col).cast("double").alias("_w"),
         F.col(threshold_col).cast("double").alias("_n"),
+        F.lit(None).cast("double").alias("_open"),
     )
-    out_fields = [f for f in prepared.schema.fields if f.name not in ("_t", "_w", "_n")]
+    out_fields = [f for f in prepared.schema.fields if f.name not in ("_w", "_n", "_open")]
+    if open_windows is not None:
+        before = open_windows.select(
+            *key_cols, F.unix_micros("window_start").alias("_t"), F.col("count").cast("double").alias("_open")
+        )
+        prepared = prepared.unionByName(before, allowMissingColumns=True)
     schema = T.StructType(
         out_fields
         + [
@@ -152,10 +172,12 @@ def expiring_counter(
             T.StructField("_burst", T.BooleanType()),
         ]
     )
-    ordered = prepared.repartition(*key_cols).sortWithinPartitions(*key_cols, "_t", tie_col)
+    ordered = prepared.repartition(*key_cols).sortWithinPartitions(
+        *key_cols, F.col("_open").isNull(), "_t", tie_col
+    )
     folded = ordered.mapInPandas(_fold(reset, key_cols), schema)
     return folded.select(
-        *keep,
+        *(F.timestamp_micros("_t").alias(c) if c == time_col else c for c in keep),
         F.timestamp_micros("_start").alias("window_start"),
         F.col("_count").alias("count"),
         F.col("_burst").alias("burst"),

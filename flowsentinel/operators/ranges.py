@@ -38,15 +38,14 @@ def city_of_region(region: Column) -> Column:
 def geolocate(addresses: DataFrame, geo: DataFrame) -> DataFrame:
     """``region`` and ``geo_city`` for each distinct ``client_ip`` of ``addresses``.
 
-    When ranges overlap the one with the greatest start wins. The geolocation
-    table is fixed reference data; it is broadcast, and at any size the join
-    stays an equi-join on the bucket.
+    When ranges overlap the one with the greatest start wins. Spark broadcasts the
+    geolocation table if its measured size allows, and else shuffles by bucket.
     """
     ips = addresses.select("client_ip").distinct()
     ips = ips.withColumn("ip_num", ipv4_to_long("client_ip")).withColumn(
         "bucket", F.shiftright("ip_num", BUCKET_BITS)
     )
-    g = F.broadcast(geo_buckets(geo))
+    g = geo_buckets(geo)
     hit = (
         ips.join(g, (ips["bucket"] == g["bucket"]) & ips["ip_num"].between(g["g_lo"], g["g_hi"]), "left")
         .groupBy("client_ip")

@@ -48,7 +48,7 @@ from flowsentinel.operators.records import (
     to_records,
 )
 from flowsentinel.sources import messages
-from flowsentinel.sources.messages import FLOW_COLUMNS, spread
+from flowsentinel.sources.messages import FLOW_COLUMNS
 from flowsentinel.sources.tables import AuditTables
 
 
@@ -108,15 +108,6 @@ def _findings_to_records(rows: DataFrame, findings) -> DataFrame:
     )
 
 
-_OPEN_AUDITS: dict[tuple, "Audit"] = {}
-
-
-def release_all() -> None:
-    """Release every open audit's kept steps."""
-    for audit in list(_OPEN_AUDITS.values()):
-        audit.release()
-
-
 class Audit:
     """Lazily built DataFrames of every audit step over one set of input tables."""
 
@@ -127,12 +118,15 @@ class Audit:
         flows: DataFrame | None = None,
         login_bindings: DataFrame | None = None,
         rule_row: DataFrame | None = None,
+        open_windows: dict[str, DataFrame | None] | None = None,
     ):
         """``flows`` replaces decoding of ``tables.flow_messages`` (already decoded flows);
         ``login_bindings`` replaces the bindings drawn from this audit's own
         successful logins (``client_ip, user_name, event_time, flow_id``), as a
         stream supplies every login seen so far. ``rule_row`` is a rule row
-        already built from the same tables (see :attr:`rule_row`).
+        already built from the same tables (see :attr:`rule_row`). ``open_windows``
+        has the counter windows that earlier flows left open, for ``failures`` and
+        for ``sensitive`` operations.
         """
         self.t = tables
         self.s = settings or AuditSettings()
@@ -142,21 +136,12 @@ class Audit:
         if rule_row is not None:
             self.__dict__["rule_row"] = rule_row
         self._login_bindings = login_bindings
+        self._open_windows = open_windows or {}
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str, settings: AuditSettings | None = None) -> "Audit":
-        """The audit of the tables in ``base_dir``; one per session, folder and settings.
-
-        Queries over the same folder share the steps this audit keeps, so a
-        report run after the backfill does not decode the messages again.
-        """
-        settings = settings or AuditSettings()
-        key = (id(spark), spark.sparkContext.applicationId, base_dir, settings)
-        audit = _OPEN_AUDITS.get(key)
-        if audit is None:
-            audit = cls(AuditTables.from_dir(spark, base_dir), settings)
-            _OPEN_AUDITS[key] = audit
-        return audit
+        """The audit of the tables in ``base_dir`` as they are now."""
+        return cls(AuditTables.from_dir(spark, base_dir), settings)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.s.reuse_steps:
@@ -166,22 +151,19 @@ class Audit:
         return kept
 
     def release(self) -> None:
-        """Drop every kept step from executor storage and forget this audit."""
+        """Drop every kept step from executor storage."""
         for df in self._kept:
             df.unpersist()
         self._kept.clear()
-        for k, v in list(_OPEN_AUDITS.items()):
-            if v is self:
-                del _OPEN_AUDITS[k]
 
     # ---- decode -------------------------------------------------------
     @cached_property
     def flows(self) -> DataFrame:
-        return self._keep(messages.valid_flows(spread(self.t.flow_messages)))
+        return self._keep(messages.valid_flows(self.t.flow_messages))
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return messages.quarantined_messages(spread(self.t.flow_messages))
+        return messages.quarantined_messages(self.t.flow_messages)
 
     # ---- rules --------------------------------------------------------
     @cached_property
@@ -335,21 +317,21 @@ class Audit:
             return df.join(r, hit, "inner").drop("valid_from", "valid_to")
         return df.withColumn("_one", F.lit(1)).join(F.broadcast(self.rule_row.withColumn("_one", F.lit(1))), "_one")
 
-    def _allowed(self, ip_order: str):
-        ip = F.col("client_ip")
-        if ip_order == "lexical":
-            def inside(e):
-                return (ip >= e["range_start"]) & (ip <= e["range_end"])
-        elif ip_order == "numeric":
-            num = ipv4_to_long(ip)
+    def _allowed(self):
+        """Whether an allow-list entry names the address or a range that holds it."""
+        ip, order = F.col("client_ip"), self.s.ip_order
+        if order not in ("numeric", "lexical"):
+            raise ValueError(f"ip_order must be 'numeric' or 'lexical', not {order!r}")
+        value, first, last = (ipv4_to_long(ip), "lo", "hi") if order == "numeric" else (ip, "range_start", "range_end")
+
+        def listed(v):
+            return F.exists(
+                "allow",
+                lambda e: F.coalesce((e["ip"] == ip) | (e["range_valid"] & v.between(e[first], e[last])), F.lit(False)),
+            )
 
-            def inside(e):
-                return num.between(e["lo"], e["hi"])
-        else:
-            raise ValueError(f"ip_order must be 'numeric' or 'lexical', not {ip_order!r}")
-        return F.exists(
-            "allow", lambda e: F.coalesce((e["ip"] == ip) | (e["range_valid"] & inside(e)), F.lit(False))
-        )
+        # As a lambda variable the address is parsed once, not once per entry.
+        return F.exists(F.array(value), listed)
 
     # ---- routing ------------------------------------------------------
     @cached_property
@@ -378,8 +360,7 @@ class Audit:
         flagged = m.filter(F.coalesce(to_login, F.lit(False))).select(
             *FLOW_COLUMNS,
             F.lit(self.s.login_subsystem).cast("int").alias("subsystem_id"),
-            self._allowed(self.s.ip_order).alias("_allowed"),
-            self._allowed("lexical").alias("_allowed_lexical"),
+            self._allowed().alias("_allowed"),
             F.coalesce(F.array_contains("login_urls", F.col("request")), F.lit(False)).alias("_login_url"),
             F.coalesce(F.array_contains("error_codes", F.col("status_code")), F.lit(False)).alias("_fail_code"),
         )
@@ -455,7 +436,9 @@ class Audit:
             F.col("fail_window_s").alias("_w"),
             F.col("fail_threshold").alias("threshold"),
         )
-        counted = expiring_counter(keyed, ["counter_key"], "_w", "threshold", reset=True)
+        counted = expiring_counter(
+            keyed, ["counter_key"], "_w", "threshold", reset=True, open_windows=self._open_windows.get("failures")
+        )
         return self._keep(
             counted.select(
                 "flow_id",
@@ -571,11 +554,6 @@ class Audit:
     def unlisted_records(self) -> DataFrame:
         return self._login_pass("unlisted")
 
-    def unlisted_lexical_records(self) -> DataFrame:
-        rows = self.with_rules(self.login_rows.filter(~F.col("_allowed_lexical")))
-        f = F.array(_finding(UNLISTED_IP, None, F.col("allow_level"), 1, F.col("area"), None))
-        return _findings_to_records(rows, f)
-
     @cached_property
     def failed_records(self) -> DataFrame:
         return self._login_pass("failed")
@@ -684,7 +662,14 @@ class Audit:
             )
             .dropDuplicates(["flow_id", "rule_pos"])
         )
-        counted = expiring_counter(once, ["_rule_key", "_by_ip", "counter_key"], "_w", "threshold", reset=True)
+        counted = expiring_counter(
+            once,
+            ["_rule_key", "_by_ip", "counter_key"],
+            "_w",
+            "threshold",
+            reset=True,
+            open_windows=self._open_windows.get("sensitive"),
+        )
         return self._keep(
             counted.select(
                 "flow_id", "rule_pos", "_rule_key", "_by_ip", "counter_key", "event_time", "window_start", "count",

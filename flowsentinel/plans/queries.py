@@ -143,7 +143,7 @@ def unlisted_ip_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unlisted_ip_lexical(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _audit(spark, base_dir).unlisted_lexical_records()
+    return _audit(spark, base_dir, ip_order="lexical").unlisted_records
 
 
 def failed_login_counter(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -187,10 +187,10 @@ def subsystem_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
         ["flow_id", "subsystem_id"]
     )
     return rows.groupBy("subsystem_id", local_date("event_time", a.s.zone).alias("day")).agg(
-        F.countDistinct("flow_id").alias("flows"),
+        F.count(F.lit(1)).alias("flows"),
         F.countDistinct("user_name").alias("users"),
         F.countDistinct("client_ip").alias("addresses"),
-        F.countDistinct(F.when(F.col("user_name").isNull(), F.col("flow_id"))).alias("unattributed"),
+        F.count_if(F.col("user_name").isNull()).alias("unattributed"),
     )
 
 

@@ -19,10 +19,13 @@ DOC_BUCKETS = 64
 
 
 def write_records(records: DataFrame, path: str, zone: str = DEFAULT_ZONE) -> None:
-    """Audit records as Parquet partitioned by local event date; rerun days are replaced whole."""
+    """Audit records as Parquet partitioned by local event date; rerun days are replaced whole.
+
+    A day with many records is written by several tasks, small days share one.
+    """
     (
         records.withColumn("event_date", local_date("event_time", zone))
-        .repartition("event_date")
+        .hint("rebalance", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

@@ -19,17 +19,19 @@ from flowsentinel.functions.timecols import parse_iso_millis_utc
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 _STR = T.StringType()
+# A string field would also take the text of numbers and objects.
+_ANY = T.VariantType()
 
 # Only the fields the audit reads; everything else in a message is ignored.
 FLOW_JSON_SCHEMA = T.StructType(
     [
         T.StructField("@timestamp", _STR),
-        T.StructField("source", T.StructType([T.StructField("ip", _STR)])),
+        T.StructField("source", T.StructType([T.StructField("ip", _ANY)])),
         T.StructField(
             "destination",
-            T.StructType([T.StructField("ip", _STR), T.StructField("port", T.IntegerType())]),
+            T.StructType([T.StructField("ip", _ANY), T.StructField("port", T.IntegerType())]),
         ),
-        T.StructField("query", _STR),
+        T.StructField("query", _ANY),
         T.StructField("url", T.StructType([T.StructField("full", _STR)])),
         T.StructField(
             "http",
@@ -65,24 +67,20 @@ REJECT_REASONS = [
 ]
 
 
-def _is_json_object(value: Column, parsed: Column) -> Column:
-    # from_json flags a record it could not type as corrupt, even when the text
-    # is a valid object with one ill-typed field; only then ask the text itself.
-    flagged = parsed.isNull() | parsed["_corrupt_record"].isNotNull()
-    return F.when(~flagged, F.lit(True)).otherwise(F.coalesce(F.json_object_keys(value).isNotNull(), F.lit(False)))
+def _is_json_object(value: Column) -> Column:
+    """Whether the whole text is one JSON object.
 
+    JSON functions stop reading at the end of the first value. Inside an array and
+    inside an object, text after that value would make one of the two invalid.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))) == F.array(F.lit("v"))
+    return F.coalesce(F.json_object_keys(value).isNotNull() & in_array & in_object, F.lit(False))
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Spread the messages over the cluster when the input has fewer splits than cores.
 
-    Large inputs arrive as many files and splits, and are parsed where they
-    are read. A few big files would leave JSON parsing to a few tasks; then a
-    round-robin repartition, which moves each row once, spreads the work.
-    """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
+def _text(field: Column) -> Column:
+    """A JSON string's text; null for any other kind of value."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -94,22 +92,23 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(F.col("value"), FLOW_JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     j = F.col("_j")
     event_time = parse_iso_millis_utc(j["@timestamp"])
+    client_ip, server_ip, request = _text(j["source"]["ip"]), _text(j["destination"]["ip"]), _text(j["query"])
     reason = (
-        F.when(F.col("value").isNull() | ~_is_json_object(F.col("value"), j), F.lit("corrupt_json"))
+        F.when(F.col("value").isNull() | ~_is_json_object(F.col("value")), F.lit("corrupt_json"))
         .when(event_time.isNull(), F.lit("bad_time"))
-        .when(j["query"].isNull(), F.lit("missing_query"))
+        .when(request.isNull(), F.lit("missing_query"))
         .when(j["http"].isNull(), F.lit("missing_http"))
-        .when(j["source"]["ip"].isNull(), F.lit("missing_source"))
-        .when(j["destination"]["ip"].isNull() | j["destination"]["port"].isNull(), F.lit("missing_destination"))
+        .when(client_ip.isNull(), F.lit("missing_source"))
+        .when(server_ip.isNull() | j["destination"]["port"].isNull(), F.lit("missing_destination"))
     )
     return messages.withColumn("_j", parsed).select(
         *MESSAGE_KEY,
         flow_id().alias("flow_id"),
         event_time.alias("event_time"),
-        j["source"]["ip"].alias("client_ip"),
-        j["destination"]["ip"].alias("server_ip"),
+        client_ip.alias("client_ip"),
+        server_ip.alias("server_ip"),
         j["destination"]["port"].alias("server_port"),
-        j["query"].alias("request"),
+        request.alias("request"),
         j["url"]["full"].alias("full_url"),
         j["http"]["response"]["status_code"].alias("status_code"),
         F.col("kafka_ts").cast("timestamp").alias("kafka_ts"),
@@ -129,7 +128,7 @@ def valid_flows(messages: DataFrame) -> DataFrame:
         parse_messages(messages)
         .filter(F.col("reason").isNull())
         .select(*FLOW_COLUMNS)
-        .dropDuplicates(["flow_id"])
+        .distinct()
     )
 
 
@@ -149,7 +148,7 @@ def raw_event_times(messages: DataFrame) -> DataFrame:
     j = F.col("_j")
     return (
         messages.withColumn("_j", parsed)
-        .filter(F.col("value").isNotNull() & _is_json_object(F.col("value"), j))
+        .filter(_is_json_object(F.col("value")))
         .select(flow_id().alias("flow_id"), j["@timestamp"].alias("raw_time"))
         .dropDuplicates(["flow_id"])
     )

@@ -9,14 +9,13 @@ flows already processed. Each micro-batch therefore:
    flow and binding stores (one partition per batch, replaced on retry);
 3. takes ``t_min``, the earliest event time among the new flows. Every record
    depends only on events at or before its own (in ``(event_time, flow_id)``
-   order), so only flows from ``t_min`` on can change. For each counter whose
-   window is still open at ``t_min`` the events since that window opened are
-   replayed as well; a window start is a point where the counter was reset, so
-   the replay reproduces the counter exactly;
+   order), so only flows from ``t_min`` on can change. Each counter goes on from
+   its stored state: the window that its last event before ``t_min`` left open;
 4. runs the batch audit over those flows, with every binding seen so far, and
    upserts records, counters and user attribution by flow into day partitions;
 5. publishes alarms for records that became abnormal and withdrawals for
-   alarms whose record disappeared.
+   alarms whose record disappeared;
+6. writes the current user of every address that got a login to the key/value store.
 
 In-order input makes ``t_min`` recent and the replay small; a message three
 days late replays three days. All state lives in tables under ``state_dir``
@@ -50,11 +49,14 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-STORES = ("flows", "bindings", "records", "failure_counts", "sensitive_counts", "attributed", "quarantine", "alarms")
+STORES = ("flows", "bindings", "records", "failure_counts", "sensitive_counts", "attributed", "quarantine", "alarms", "current_users")
 
 
 def read_message_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Queue messages landed as Parquet files, read as a stream with a declared schema."""
+    """Queue messages landed as Parquet files, read as a stream with a declared schema.
+
+    ``path`` is a folder that files arrive in, or a pattern of files.
+    """
     return spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
@@ -176,12 +178,12 @@ class StreamingAudit:
         finally:
             parsed.unpersist()
 
-    def _replay_ids(self, store: str, keys: list[str], t_min, longest_s: int | None) -> DataFrame | None:
-        """Flows before ``t_min`` in counter windows still open at ``t_min``.
+    def _open_windows(self, store: str, keys: list[str], count: str, t_min, longest_s: int | None) -> DataFrame | None:
+        """Per counter key, start and count of the window left open before ``t_min``.
 
-        An open window began at most ``longest_s`` (the longest rule window)
-        before ``t_min``, so only those recent day partitions are read; with a
-        window that never expires the whole store is read.
+        A window still open at ``t_min`` began at most ``longest_s`` (the longest rule
+        window) earlier, so only those days are read; with a window that never
+        expires the whole store is read.
         """
         counts = self.read(store)
         if counts is None:
@@ -192,20 +194,10 @@ class StreamingAudit:
             first_day = F.date_format(earliest.cast("timestamp_ntz"), "yyyy-MM-dd")
             before = before.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= earliest))
         last = before.groupBy(*keys).agg(
-            F.max(F.struct("event_time", "flow_id", "window_start", "burst", "window_s")).alias("_l")
-        )
-        open_at = last.filter(
-            ~F.col("_l.burst")
-            & (
-                F.col("_l.window_s").isNull()
-                | (F.unix_micros(t_min) < F.unix_micros("_l.window_start") + F.col("_l.window_s") * 1_000_000)
-            )
-        ).select(*keys, F.col("_l.window_start").alias("_from"))
-        return (
-            before.join(open_at, keys)
-            .filter(F.col("event_time") >= F.col("_from"))
-            .select("flow_id")
+            F.max(F.struct("event_time", "flow_id", "window_start", F.col(count).alias("count"), "burst")).alias("_l")
         )
+        still = last.filter(~F.col("_l.burst")).select(*keys, "_l.window_start", "_l.count")
+        return cut_lineage(self.spark, still)  # the store is replaced later in the batch
 
     def _process(self, parsed: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -236,24 +228,21 @@ class StreamingAudit:
 
         flows = self.read("flows").drop("batch_id")
         first_day = F.date_format(t_min.cast("timestamp_ntz"), "yyyy-MM-dd")
-        suffix = flows.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= t_min))
-        replay = None
+        changing = flows.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= t_min))
+        work = cut_lineage(spark, changing.drop("event_day").dropDuplicates(["flow_id"]))
         longest_s = self._longest_window()
-        for store, keys in (
-            ("failure_counts", ["counter_key"]),
-            ("sensitive_counts", ["_rule_key", "_by_ip", "counter_key"]),
-        ):
-            ids = self._replay_ids(store, keys, t_min, longest_s)
-            if ids is not None:
-                replay = ids if replay is None else replay.unionByName(ids)
-        work = suffix.drop("event_day")
-        if replay is not None:
-            work = work.unionByName(flows.join(replay.distinct(), "flow_id", "left_semi").drop("event_day"))
-        work = cut_lineage(spark, work.dropDuplicates(["flow_id"]))
+        open_windows = {
+            "failures": self._open_windows("failure_counts", ["counter_key"], "fail_count", t_min, longest_s),
+            "sensitive": self._open_windows(
+                "sensitive_counts", ["_rule_key", "_by_ip", "counter_key"], "count", t_min, longest_s
+            ),
+        }
         known = self.read("bindings")
         bindings = (no_bindings if known is None else known).select("client_ip", "user_name", "event_time", "flow_id")
 
-        audit = Audit(dims, self.settings, flows=work, login_bindings=bindings, rule_row=self._rule_row)
+        audit = Audit(
+            dims, self.settings, flows=work, login_bindings=bindings, rule_row=self._rule_row, open_windows=open_windows
+        )
         try:
             records = audit.records.select(*RECORD_COLUMNS)
             self._upsert("failure_counts", audit.failure_counted, work)
@@ -262,6 +251,10 @@ class StreamingAudit:
             # Alarms come from what records change, so the records are replaced last.
             self._publish(records, self._stored("records", work), batch_id)
             self._upsert("records", records, work)
+            if known is not None:
+                bound = known.filter(F.col("batch_id") == batch_id).select("client_ip").distinct()
+                users = audit.latest_user_per_ip.join(bound, "client_ip", "left_semi")
+                self._write_batch(users, "current_users", batch_id, by_day=False)
         finally:
             audit.release()
 
@@ -310,5 +303,10 @@ class StreamingAudit:
     def record_table(self) -> DataFrame:
         return self.read("records").select(*RECORD_COLUMNS)
 
+    def state_keys(self) -> DataFrame:
+        """The key/value store's ``ip_`` entries that the stream has set: the newest user of each address."""
+        users = self.read("current_users").groupBy("client_ip").agg(F.max_by("user_name", "batch_id").alias("key_value"))
+        return users.select(F.concat(F.lit("ip_"), "client_ip").alias("key_name"), "key_value")
+
     def table(self, store: str) -> DataFrame:
         return self.read(store).drop("event_day", "batch_id")

@@ -36,6 +36,12 @@ def test_reasons_follow_the_order_of_checks(spark):
         11: (GOOD.replace('"source":{"ip":"10.0.0.1"},', ""), "missing_source"),
         12: (GOOD.replace('"port":8443', '"port":"8443"'), "missing_destination"),
         13: (GOOD.replace('"http":{"response":{"status_code":401}}', '"http":{}'), None),
+        14: (GOOD + " {}", "corrupt_json"),
+        15: (GOOD + "] x", "corrupt_json"),
+        16: (GOOD + "} x", "corrupt_json"),
+        17: (GOOD.replace('"10.0.0.1"', "10"), "missing_source"),
+        18: (GOOD.replace('"POST /sso/login"', '{"a":1}'), "missing_query"),
+        19: (" " + GOOD + "\n", None),
     }
     df = frame(spark, [message(o, v) for o, (v, _) in cases.items()])
     flows = {r.flow_id: r for r in valid_flows(df).collect()}
