@@ -70,12 +70,12 @@ REJECT_REASONS = [
 def _is_json_object(value: Column) -> Column:
     """Whether the whole text is one JSON object.
 
-    JSON functions stop reading at the end of the first value. Inside an array and
-    inside an object, text after that value would make one of the two invalid.
+    JSON functions stop reading at the end of the first value, so the text is framed:
+    if anything followed its value, the frame's last key would not be reached.
     """
-    in_array = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
-    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}"))) == F.array(F.lit("v"))
-    return F.coalesce(F.json_object_keys(value).isNotNull() & in_array & in_object, F.lit(False))
+    framed = F.json_object_keys(F.concat(F.lit('{"message":'), value, F.lit(',"end of message":0}')))
+    whole = framed == F.array(F.lit("message"), F.lit("end of message"))
+    return F.coalesce(value.rlike(r"^\s*\{") & whole, F.lit(False))
 
 
 def _text(field: Column) -> Column:
@@ -83,6 +83,17 @@ def _text(field: Column) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
+def _picked(parsed: DataFrame, valid: bool, columns: list[str]) -> DataFrame:
+    """``columns`` of the valid or of the rejected messages.
+
+    A filter would move below the parsing and repeat it for every field it tests;
+    unpacking arrays of one row or none parses each message once.
+    """
+    row = F.array(F.struct(*columns))
+    wanted = F.col("reason").isNull() if valid else F.col("reason").isNotNull()
+    return parsed.select(F.inline(F.when(wanted, row)))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Every message with its parsed fields, its ``flow_id`` and a ``reason`` (null when valid).
 
@@ -124,22 +135,12 @@ def valid_flows(messages: DataFrame) -> DataFrame:
     removes redeliveries carries only the narrow flow columns; copies are
     identical rows, so any one of them stands for the message.
     """
-    return (
-        parse_messages(messages)
-        .filter(F.col("reason").isNull())
-        .select(*FLOW_COLUMNS)
-        .distinct()
-    )
+    return _picked(parse_messages(messages), True, FLOW_COLUMNS).distinct()
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct message that cannot become a flow, with the first failing check."""
-    return (
-        parse_messages(messages)
-        .filter(F.col("reason").isNotNull())
-        .select(*QUARANTINE_COLUMNS)
-        .dropDuplicates(["flow_id"])
-    )
+    return _picked(parse_messages(messages), False, QUARANTINE_COLUMNS).dropDuplicates(["flow_id"])
 
 
 def raw_event_times(messages: DataFrame) -> DataFrame:
