@@ -6,15 +6,24 @@ import datetime as dt
 import decimal
 import os
 from collections import Counter
+from functools import cache
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flowsentinel.plans.audit import Audit
+
 TABLES = ("flow_messages", "devices", "systems", "models", "model_versions", "geo", "state_keys")
 
 
+@cache
+def shared_audit(spark: SparkSession, base_dir: str) -> Audit:
+    """One audit per folder, so that tests share the steps it keeps."""
+    return Audit.from_dir(spark, base_dir)
+
+
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from compare import shared_audit
+
 from flowsentinel.plans import queries, reports, timecols
-from flowsentinel.plans.audit import Audit
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -23,7 +24,7 @@ def keys(df, *cols):
 
 
 def test_decode_and_quarantine_split_messages(spark, base):
-    a = Audit.from_dir(spark, base)
+    a = shared_audit(spark, base)
     good = {r.flow_id for r in a.flows.select("flow_id").collect()}
     bad = {r.flow_id for r in a.quarantine.select("flow_id").collect()}
     msgs = a.t.flow_messages.select(F.concat_ws(":", "topic", "kafka_partition", "kafka_offset").alias("f")).distinct()
@@ -32,13 +33,13 @@ def test_decode_and_quarantine_split_messages(spark, base):
 
 
 def test_allowed_and_unlisted_split_login_traffic(spark, base):
-    a = Audit.from_dir(spark, base)
+    a = shared_audit(spark, base)
     k = ("flow_id", "device_id")
     assert keys(a.allowed_traffic, *k) + keys(a.unlisted_traffic, *k) == keys(a.login_traffic, *k)
 
 
 def test_every_successful_login_has_a_record(spark, base):
-    a = Audit.from_dir(spark, base)
+    a = shared_audit(spark, base)
     ok = set(keys(a.successful, "flow_id", "device_id"))
     rec = set(keys(a.off_hours_records, "flow_id", "device_id")) | set(keys(a.remote_records, "flow_id", "device_id"))
     rec |= set(keys(a.normal_login_records, "flow_id", "device_id"))
@@ -72,7 +73,7 @@ def test_alarm_messages_have_exactly_three_keys(spark, base):
 
 
 def test_approximate_daily_users_within_five_percent(spark, base):
-    a = Audit.from_dir(spark, base)
+    a = shared_audit(spark, base)
     exact = {
         (r.subsystem_id, r.day): r.n
         for r in a.attributed.groupBy("subsystem_id", F.to_date(F.from_utc_timestamp("event_time", "Asia/Shanghai")).alias("day"))
@@ -117,7 +118,7 @@ def test_approximate_lag_quantiles(spark, base):
 
 
 def test_user_sessions_against_brute_force(spark, base):
-    a = Audit.from_dir(spark, base)
+    a = shared_audit(spark, base)
     rows = a.attributed.filter(F.col("user_name").isNotNull()).select(
         "user_name", "flow_id", "subsystem_id", F.unix_micros("event_time").alias("t")
     ).collect()
@@ -145,7 +146,7 @@ def test_user_sessions_against_brute_force(spark, base):
 
 
 def test_impossible_travel_against_brute_force(spark, base):
-    a = Audit.from_dir(spark, base)
+    a = shared_audit(spark, base)
     rows = (
         a.successful_located.filter(F.col("user_name").isNotNull() & F.col("geo_city").isNotNull())
         .select("user_name", "flow_id", F.unix_micros("event_time").alias("t"), "geo_city")
@@ -170,7 +171,7 @@ def test_impossible_travel_against_brute_force(spark, base):
 
 
 def test_binding_change_log_against_brute_force(spark, base):
-    a = Audit.from_dir(spark, base)
+    a = shared_audit(spark, base)
     b = a.bindings.select("client_ip", "user_name", F.unix_micros("v_time").alias("t"), "v_rank", "flow_id").collect()
     by_ip = defaultdict(list)
     for r in b:
