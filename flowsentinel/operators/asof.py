@@ -120,3 +120,27 @@ def previous_value(
     joined = local.join(carried, [key, "_b"], "left")
     prev = F.when(F.col("_pos") == 1, F.col("_carried")).otherwise(F.col("_prev"))
     return joined.select(*rows.columns, prev.alias(out))
+
+
+def running_sum(
+    rows: DataFrame,
+    key: str,
+    order: list[str],
+    sums: dict[str, str],
+    time_col: str = "event_time",
+    bucket_s: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add, for each ``out: column`` of ``sums``, the column's sum over the key's rows up to and including this one.
+
+    ``order`` must start with ``time_col`` and leave no ties that matter. As above, a key's
+    time line is cut into buckets, and only one total per bucket is summed across buckets.
+    """
+    part = rows.withColumn("_b", _bucket(F.col(time_col), bucket_s))
+    within = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = part.select("*", *(F.sum(c).over(within).alias(f"_in_{out}") for out, c in sums.items()))
+    totals = part.groupBy(key, "_b").agg(*(F.sum(c).alias(f"_all_{out}") for out, c in sums.items()))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(key, "_b", *(F.sum(f"_all_{out}").over(earlier).alias(f"_before_{out}") for out in sums))
+    return local.join(carried, [key, "_b"]).select(
+        *rows.columns, *((F.col(f"_in_{out}") + F.coalesce(f"_before_{out}", F.lit(0))).alias(out) for out in sums)
+    )

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 _NO_LIMIT = np.iinfo(np.int64).max
 
 
-def _fold(reset: bool, key_names: list[str]):
+def _fold(reset: bool, key_names: list[str], opener_sets_window: bool):
     # Runs on the executors; it refers only to numpy and pandas.
     def one_window(t, w_us, lim, i, z, start, count, out_start, out_count, out_burst):
         """Fill the window that holds events ``i..`` (at most to ``z``); return (next index, open, count)."""
@@ -56,23 +56,23 @@ def _fold(reset: bool, key_names: list[str]):
 
     def segment(t, w_us, lim, a, z, state, out_start, out_count, out_burst):
         """Fold one key's events ``a..z`` with fixed window and threshold; return the state after them."""
-        is_open, start, count = state
+        is_open, start, count, _ = state
         i = a
         if is_open and z > a and t[a] - start < w_us:
             i, is_open, count = one_window(t, w_us, lim, a, z, start, count, out_start, out_count, out_burst)
             if i == z:
-                return is_open, start, count
+                return is_open, start, count, w_us
         while i < z:
             start = t[i]
             i, is_open, count = one_window(t, w_us, lim, i, z, start, 0, out_start, out_count, out_burst)
-        return is_open, start, count
+        return is_open, start, count, w_us
 
     def rows(t, w_us, lim, a, z, state, out_start, out_count, out_burst):
         """Fold event by event, for segments whose window or threshold changes from row to row."""
-        is_open, start, count = state
+        is_open, start, count, length = state
         for i in range(a, z):
-            if not is_open or t[i] - start >= w_us[i]:
-                is_open, start, count = True, t[i], 0
+            if not is_open or t[i] - start >= (length if opener_sets_window else w_us[i]):
+                is_open, start, count, length = True, t[i], 0, w_us[i]
             count += 1
             out_start[i] = start
             out_count[i] = count
@@ -80,11 +80,11 @@ def _fold(reset: bool, key_names: list[str]):
                 out_burst[i] = True
                 if reset:
                     is_open = False
-        return is_open, start, count
+        return is_open, start, count, length
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry_key = None
-        state = (False, 0, 0)
+        state = (False, 0, 0, 0)
         for b in batches:
             n = len(b)
             if n == 0:
@@ -107,17 +107,17 @@ def _fold(reset: bool, key_names: list[str]):
                 while z < n and keys[z] == keys[a]:
                     z += 1
                 if keys[a] != carry_key:
-                    state = (False, 0, 0)
+                    state = (False, 0, 0, 0)
                 carry_key = keys[a]
                 if not is_event[a]:  # sorted before the key's events
-                    state = (True, int(t[a]), int(left_open[a]))
+                    state = (True, int(t[a]), int(left_open[a]), int(w_us[a]))
                     a += 1
                     if a == z:
                         continue
                 fixed = bool(np.all(w_us[a:z] == w_us[a])) and (
                     bool(np.all(lim[a:z] == lim[a])) or bool(np.all(np.isnan(lim[a:z])))
                 )
-                if fixed:
+                if fixed and not (opener_sets_window and state[0] and state[3] != w_us[a]):
                     state = segment(t, int(w_us[a]), float(lim[a]), a, z, state, out_start, out_count, out_burst)
                 else:
                     state = rows(t, w_us, lim, a, z, state, out_start, out_count, out_burst)
@@ -138,14 +138,16 @@ def expiring_counter(
     threshold_col: str,
     reset: bool = True,
     time_col: str = "event_time",
-    tie_col: str = "flow_id",
+    tie_cols: tuple[str, ...] = ("flow_id",),
     open_windows: DataFrame | None = None,
+    opener_sets_window: bool = False,
 ) -> DataFrame:
     """Add ``window_start``, ``count`` and ``burst`` to each event.
 
     ``events`` holds one row per counted event; ``window_col`` (seconds) and
     ``threshold_col`` may differ per row, so rule edits apply to the events
     they cover. A null window never expires and a null threshold never bursts.
+    With ``opener_sets_window`` a window keeps the length given by the event that opened it.
     ``open_windows`` has the key columns, ``window_start`` and ``count``, at most one
     row per key, from events earlier than all of ``events``.
     """
@@ -173,9 +175,9 @@ def expiring_counter(
         ]
     )
     ordered = prepared.repartition(*key_cols).sortWithinPartitions(
-        *key_cols, F.col("_open").isNull(), "_t", tie_col
+        *key_cols, F.col("_open").isNull(), "_t", *tie_cols
     )
-    folded = ordered.mapInPandas(_fold(reset, key_cols), schema)
+    folded = ordered.mapInPandas(_fold(reset, key_cols, opener_sets_window), schema)
     return folded.select(
         *(F.timestamp_micros("_t").alias(c) if c == time_col else c for c in keep),
         F.timestamp_micros("_start").alias("window_start"),

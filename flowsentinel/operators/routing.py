@@ -32,10 +32,12 @@ def attach_devices(flows: DataFrame, devices: DataFrame) -> DataFrame:
     return flows.join(d, flows["client_ip"] == d["_dip"], "left").drop("_dip")
 
 
-def enrich_flows(monitored: DataFrame, systems: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add the subsystem by destination port (port only) and the device area by client address."""
-    s = F.broadcast(systems.select("server_port", "subsystem_id").filter(F.col("server_port").isNotNull()))
-    with_system = monitored.join(s, "server_port", "inner")
+def enrich_flows(
+    monitored: DataFrame, systems: DataFrame, devices: DataFrame, system_key: tuple[str, ...] = ("server_port",)
+) -> DataFrame:
+    """Add the subsystem by destination (its port alone, unless told otherwise) and the device area by client address."""
+    s = F.broadcast(systems.select(*system_key, "subsystem_id").dropna(subset=list(system_key)))
+    with_system = monitored.join(s, list(system_key), "inner")
     return attach_devices(with_system, devices).select(*ENRICHED_COLUMNS)
 
 
@@ -44,6 +46,14 @@ def user_from_url(full_url: str = "full_url"):
     return F.substring_index(F.col(full_url), "=", -1)
 
 
+def url_parameter(full_url: str, name: str):
+    """Undecoded value of the first query parameter ``name`` of a URL; null without one."""
+    url = F.col(full_url)
+    query = F.when(F.contains(url, F.lit("?")), F.substring_index(F.regexp_replace(url, r"^[^?]*\?", ""), "#", 1))
+    found = F.get(F.filter(F.split(query, "&"), lambda part: part.startswith(f"{name}=")), 0)
+    return F.substring(found, len(name) + 2, 2**31 - 1)
+
+
 def business_traffic(enriched: DataFrame, login_subsystem: int = 1) -> DataFrame:
     """Enriched rows of any subsystem other than the login server; a null subsystem is dropped."""
     return enriched.filter(F.col("subsystem_id").isNotNull() & (F.col("subsystem_id") != login_subsystem))

@@ -62,9 +62,14 @@ class AuditSettings:
     wrap_midnight: bool = False
     remote_login_code: str = rules.REMOTE_LOGIN_CODE
     attribution_bucket_s: int = DEFAULT_BUCKET_SECONDS
-    # Keep steps that several branches read (decoded flows, routed traffic,
-    # rules) in executor memory, spilling to disk, so each is computed once.
+    # Keep steps that several branches read (monitored flows, login rows, attributed
+    # traffic, rules) in executor memory, spilling to disk, so each is computed once.
     reuse_steps: bool = True
+    # Addresses and ports of services match as two sets and subsystems by port alone
+    # ("sets"), or both as pairs ("endpoint").
+    match: str = "sets"
+    # URL parameter that names the user of a login; None takes what follows the last "=".
+    user_param: str | None = None
     # Judge each message by the rule versions in force at its arrival
     # (kafka_ts) instead of the newest versions; sensitive-operation counters
     # are then kept per rule name, since positions change between versions.
@@ -159,7 +164,7 @@ class Audit:
     # ---- decode -------------------------------------------------------
     @cached_property
     def flows(self) -> DataFrame:
-        return self._keep(messages.valid_flows(self.t.flow_messages))
+        return messages.valid_flows(self.t.flow_messages)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -340,13 +345,18 @@ class Audit:
 
     @cached_property
     def monitored(self) -> DataFrame:
+        if self.s.match == "endpoint":
+            services = self.t.systems.select("server_ip", "server_port").distinct()
+            pairs = self.flows.join(F.broadcast(services), ["server_ip", "server_port"], "left_semi")
+            return self._keep(pairs.select(*FLOW_COLUMNS))
         f = self.with_rules(self.flows)
         keep = F.array_contains("sys_ports", F.col("server_port")) & F.array_contains("sys_ips", F.col("server_ip"))
         return self._keep(f.filter(F.coalesce(keep, F.lit(False))).select(*FLOW_COLUMNS))
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._keep(routing.enrich_flows(self.monitored, self.t.systems, self.t.devices))
+        key = ("server_ip", "server_port") if self.s.match == "endpoint" else ("server_port",)
+        return routing.enrich_flows(self.monitored, self.t.systems, self.t.devices, key)
 
     @cached_property
     def login_rows(self) -> DataFrame:
@@ -364,7 +374,8 @@ class Audit:
             F.coalesce(F.array_contains("login_urls", F.col("request")), F.lit(False)).alias("_login_url"),
             F.coalesce(F.array_contains("error_codes", F.col("status_code")), F.lit(False)).alias("_fail_code"),
         )
-        rows = routing.attach_devices(flagged, self.t.devices).withColumn("user_name", routing.user_from_url())
+        user = routing.url_parameter("full_url", self.s.user_param) if self.s.user_param else routing.user_from_url()
+        rows = routing.attach_devices(flagged, self.t.devices).withColumn("user_name", user)
         return self._keep(rows)
 
     @cached_property
@@ -677,6 +688,34 @@ class Audit:
             )
         )
 
+    def shared_sensitive_counts(self) -> DataFrame:
+        """One counter per user over all rules (and one for all unknown users), one row per flow and rule.
+
+        The operation that opens a window sets its length; each is held against its own rule's threshold.
+        """
+        operations = (
+            self._attributed_hits.select("flow_id", "event_time", "user_name", F.explode("_hits").alias("_h"))
+            .select(
+                "flow_id",
+                "event_time",
+                "user_name",
+                F.col("user_name").isNull().alias("_unknown"),
+                F.coalesce("user_name", F.lit("")).alias("_user"),
+                F.col("_h.rule_pos").alias("rule_pos"),
+                F.col("_h.window_s").alias("_w"),
+                F.col("_h.threshold").alias("threshold"),
+            )
+            .dropDuplicates(["flow_id", "rule_pos"])
+        )
+        return expiring_counter(
+            operations, ["_unknown", "_user"], "_w", "threshold", tie_cols=("flow_id", "rule_pos"), opener_sets_window=True
+        ).drop("_unknown", "_user")
+
+    def business_sensitivity(self) -> DataFrame:
+        """Each business flow once: ``flow_id, client_ip, event_time`` and whether a sensitive rule names its request."""
+        flows = self._sensitive_hits(self.business)
+        return flows.select("flow_id", "client_ip", "event_time", (F.size("_hits") > 0).alias("sensitive")).distinct()
+
     @cached_property
     def sensitive_records(self) -> DataFrame:
         rows = self._attributed_hits.select(*self.attributed.columns, F.explode("_hits").alias("_h")).withColumn(
@@ -701,9 +740,7 @@ class Audit:
     @cached_property
     def records(self) -> DataFrame:
         """Every audit record of the run."""
-        return self._keep(
-            self.login_audit.unionByName(self.sensitive_records).unionByName(self.business_trail)
-        )
+        return self.login_audit.unionByName(self.sensitive_records).unionByName(self.business_trail)
 
     @cached_property
     def alarms(self) -> DataFrame:

@@ -12,8 +12,9 @@ writes, under ``--out``:
 * ``documents/``   the all-text document index keyed by ``pid``;
 * ``state_keys/``  the key/value store with the final address bindings.
 
-The decoded flows and the records feed several outputs, so the job keeps
-them (memory, spilling to disk) and computes each once.
+With ``--result-url`` and ``--result-table`` the documents, without their URL, are
+also added to a relational table. The records feed several outputs, so they are
+computed once, into the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,20 +24,31 @@ import os
 
 from pyspark.sql import SparkSession
 
-from flowsentinel.operators.records import RECORD_COLUMNS, audit_documents
+from flowsentinel.operators.records import RECORD_COLUMNS, alarm_messages, audit_documents
 from flowsentinel.plans.audit import Audit, AuditSettings
 from flowsentinel.plans.queries import state_store_refresh
-from flowsentinel.session import build_session
+from flowsentinel.session import build_session, cut_lineage
 from flowsentinel.sinks import writers
 
 
-def run_backfill(spark: SparkSession, tables_dir: str, out_dir: str, settings: AuditSettings | None = None) -> Audit:
+def run_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    settings: AuditSettings | None = None,
+    result_url: str | None = None,
+    result_table: str = "t_result",
+    result_properties: dict[str, str] | None = None,
+) -> Audit:
+    """Write every output of one audit; ``result_url`` is the JDBC address of the result table's database."""
     audit = Audit.from_dir(spark, tables_dir, settings)
-    records = audit.records.select(*RECORD_COLUMNS)
+    records = cut_lineage(spark, audit.records.select(*RECORD_COLUMNS))
     writers.write_records(records, os.path.join(out_dir, "records"), audit.s.zone)
     writers.write_quarantine(audit.quarantine, os.path.join(out_dir, "quarantine"))
-    writers.publish_alarms(audit.alarms, os.path.join(out_dir, "alarms"))
+    writers.publish_alarms(alarm_messages(records), os.path.join(out_dir, "alarms"))
     writers.write_documents(audit_documents(records), os.path.join(out_dir, "documents"))
+    if result_url:
+        writers.append_result_table(audit_documents(records).drop("url"), result_url, result_table, result_properties)
     writers.write_state_store(state_store_refresh(spark, tables_dir), os.path.join(out_dir, "state_keys"))
     return audit
 
@@ -45,9 +57,11 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     p.add_argument("--tables", required=True, help="folder with the input tables")
     p.add_argument("--out", required=True, help="folder for the outputs")
+    p.add_argument("--result-url", help="JDBC address of the database with the result table")
+    p.add_argument("--result-table", default="t_result", help="name of the result table")
     args = p.parse_args(argv)
     spark = build_session("flowsentinel-backfill")
-    run_backfill(spark, args.tables, args.out)
+    run_backfill(spark, args.tables, args.out, result_url=args.result_url, result_table=args.result_table)
 
 
 if __name__ == "__main__":

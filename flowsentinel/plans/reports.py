@@ -17,6 +17,7 @@ from flowsentinel.functions.timecols import local_date, local_hour
 from flowsentinel.operators.asof import previous_value
 from flowsentinel.operators.components import user_address_components
 from flowsentinel.operators.records import ALARM_TYPES
+from flowsentinel.operators.sessions import with_session_start
 from flowsentinel.operators.sketches import heavy_hitters, relative_quantiles
 from flowsentinel.plans.audit import Audit, AuditSettings
 from flowsentinel.sources.tables import AuditTables
@@ -194,13 +195,10 @@ def subsystem_daily_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def user_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Business activity per user cut at gaps longer than ``gap``.
+def user_sessions(spark: SparkSession, base_dir: str, gap_s: int = 1800) -> DataFrame:
+    """Business activity per user cut at gaps longer than ``gap_s`` seconds.
 
-    Sessions are built with ``session_window``, which merges sessions inside
-    each partition before the shuffle, so a busy user does not load one task
-    with raw rows. The set of subsystems of a flow is bounded by the fixed
-    service table.
+    The set of subsystems of a flow is bounded by the fixed service table.
     """
     a = _audit(spark, base_dir)
     per_flow = (
@@ -208,8 +206,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -
         .groupBy("user_name", "flow_id")
         .agg(F.min("event_time").alias("event_time"), F.collect_set("subsystem_id").alias("_subs"))
     )
-    s = per_flow.groupBy("user_name", F.session_window("event_time", gap).alias("_s")).agg(
-        F.min("event_time").alias("session_start"),
+    s = with_session_start(per_flow, "user_name", gap_s).groupBy("user_name", "session_start").agg(
         F.max("event_time").alias("session_end"),
         F.count(F.lit(1)).alias("flows"),
         F.collect_set("_subs").alias("_subsets"),
@@ -287,7 +284,7 @@ def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
             cond = cond & (F.col("lag") < hi)
         bucket = F.when(cond, F.lit(name)) if bucket is None else bucket.when(cond, F.lit(name))
     per = f.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("flows"), F.max("lag").alias("max_lag_s"))
-    total = f.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    total = per.agg(F.coalesce(F.sum("flows"), F.lit(0)).alias("_total")).withColumn("_one", F.lit(1))
     names = spark.createDataFrame([(n,) for n, _, _ in _LAG_BUCKETS], "bucket string").withColumn("_one", F.lit(1))
     return (
         names.join(F.broadcast(per), "bucket", "left")

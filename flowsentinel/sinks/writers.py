@@ -9,14 +9,13 @@ Spark's ``format`` plug-ins with the options their connectors define.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentinel.functions.timecols import DEFAULT_ZONE, local_date
 from flowsentinel.session import cut_lineage
 
-DOC_BUCKETS = 64
-
 
 def write_records(records: DataFrame, path: str, zone: str = DEFAULT_ZONE) -> None:
     """Audit records as Parquet partitioned by local event date; rerun days are replaced whole.
@@ -57,27 +56,32 @@ def publish_alarms(alarms: DataFrame, path: str | None = None, kafka: dict[str,
 def write_documents(documents: DataFrame, path: str) -> None:
     """Merge all-text documents into a folder index keyed by ``pid``.
 
-    Documents are stored in hash buckets of ``pid``. Only the buckets a write
-    touches are read, merged (the new document wins) and replaced, so writing
-    the same documents twice leaves one document per ``pid``. The merged rows
-    are materialised in the cluster's checkpoint folder before the overwrite.
+    Documents are stored by the UTC day of their request, which never changes for a
+    ``pid``. Only the days a write touches are read, merged (the new document wins)
+    and replaced, so writing the same documents twice leaves one document per
+    ``pid``. The merged rows are materialised in the cluster's checkpoint folder
+    before the overwrite.
     """
     spark = documents.sparkSession
-    new = documents.withColumn("_bucket", F.pmod(F.xxhash64("pid"), F.lit(DOC_BUCKETS))).withColumn("_new", F.lit(1))
+    day = F.date_from_unix_date(F.floor(F.col("requestTime").cast("bigint") / 86_400_000).cast("int"))
+    new = documents.withColumn("request_day", day).withColumn("_new", F.lit(1))
     try:
         old = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         old = None
     if old is not None:
-        touched = new.select("_bucket").distinct()
-        old = old.join(F.broadcast(touched), "_bucket", "left_semi").withColumn("_new", F.lit(0))
+        touched = new.select("request_day").distinct()
+        old = old.join(F.broadcast(touched), "request_day", "left_semi").withColumn("_new", F.lit(0))
         both = new.unionByName(old)
         latest = both.groupBy("pid").agg(F.max(F.struct("_new", *[c for c in both.columns if c not in ("pid", "_new")])).alias("d"))
         merged = latest.select("pid", "d.*").drop("_new")
         merged = cut_lineage(spark, merged)
     else:
         merged = new.drop("_new").dropDuplicates(["pid"])
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
+    spread = merged.hint("rebalance", "request_day")
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_day").parquet(path)
 
 
 def write_documents_to_index(documents: DataFrame, index: str, options: dict[str, str]) -> None:

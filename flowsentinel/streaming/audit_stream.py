@@ -244,7 +244,7 @@ class StreamingAudit:
             dims, self.settings, flows=work, login_bindings=bindings, rule_row=self._rule_row, open_windows=open_windows
         )
         try:
-            records = audit.records.select(*RECORD_COLUMNS)
+            records = cut_lineage(spark, audit.records.select(*RECORD_COLUMNS))
             self._upsert("failure_counts", audit.failure_counted, work)
             self._upsert("sensitive_counts", audit.sensitive_counts, work)
             self._upsert("attributed", audit.attributed, work)

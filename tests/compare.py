@@ -20,8 +20,11 @@ TABLES = ("flow_messages", "devices", "systems", "models", "model_versions", "ge
 
 @cache
 def shared_audit(spark: SparkSession, base_dir: str) -> Audit:
-    """One audit per folder, so that tests share the steps it keeps."""
-    return Audit.from_dir(spark, base_dir)
+    """One audit per folder, so that tests share its steps."""
+    audit = Audit.from_dir(spark, base_dir)
+    audit.flows = audit.flows.persist()
+    audit.records = audit.records.persist()
+    return audit
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
