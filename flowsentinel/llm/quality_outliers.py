@@ -57,14 +57,14 @@ def _repeated_words(words: Column, windows: Column) -> Column:
     return F.when(F.size(windows) > F.size(F.array_distinct(windows)), covered).otherwise(0)
 
 
-def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``row`` (all columns of ``docs``) with the :data:`STATISTICS` and ``n_capitals`` of its whole text; all 0 for a null text."""
+def text_statistics(docs: DataFrame, text_col: str = "text", columns: list[str] | None = None) -> DataFrame:
+    """``row`` (``columns`` of ``docs``, all if not given) with the :data:`STATISTICS` and ``n_capitals`` of its whole text; all 0 for a null text."""
     text = F.col("text")
     words = F.array_remove(F.split("text", _SPACE), "")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     at = F.when(F.size("words") >= 3, F.sequence(F.lit(0), F.size("words") - 3)).otherwise(F.array().cast("array<int>"))
     windows = F.transform(at, lambda i: F.xxhash64(*(F.get(F.col("words"), i + k) for k in range(3))))
-    found = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    found = docs.select(F.struct(*(columns or "*")).alias("row"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     found = found.select("row", "text", words.alias("words"), lines.alias("lines")).select("*", windows.alias("windows"))
     counts = (
         F.size("words"),
@@ -148,20 +148,23 @@ def robust_fits(vectors: DataFrame, dims: int) -> DataFrame:
         fits, before = after, size
 
 
-def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """Per row of ``docs``: ``row`` (all its columns), the :data:`STATISTICS`, ``base_failed``, ``distance`` and ``kept``.
+def judge(
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source", columns: list[str] | None = None
+) -> DataFrame:
+    """Per row of ``docs``: ``row`` (its ``columns``, all if not given), the :data:`STATISTICS`, ``base_failed``, ``distance`` and ``kept``.
 
     A document is kept unless it has too few or too many repeated words, or is an
     outlier of its language and source. Null languages and sources count as empty
     ones. Only documents that pass the first rules are fitted and measured; the
-    others have a null ``distance``.
+    others have a null ``distance``. ``columns`` must include language and source;
+    without the text, little is stored between the steps.
     """
     spark = docs.sparkSession
     n, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (n < LEAST_WORDS) | (repeated > MOST_REPEATED * n)
     group = [F.coalesce(F.col(f"row.{c}").cast("string"), F.lit("")).alias(a) for c, a in ((lang_col, "lang"), (source_col, "source"))]
     axes = _vector()
-    stats = text_statistics(docs, text_col).select("*", failed.alias("base_failed"), *group, *(x.alias(f"x_{i}") for i, x in enumerate(axes)))
+    stats = text_statistics(docs, text_col, columns).select("*", failed.alias("base_failed"), *group, *(x.alias(f"x_{i}") for i, x in enumerate(axes)))
     stats = cut_lineage(spark, stats)
     good = stats.filter("not base_failed")
     fits = robust_fits(good.select("lang", "source", *(f"x_{i}" for i in range(len(axes)))), len(axes))

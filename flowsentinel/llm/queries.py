@@ -72,8 +72,8 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document, and whether it is kept."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
-    return quality_outliers.judge(docs).select("row.doc_id", *quality_outliers.STATISTICS, "base_failed", "kept", "distance")
+    judged = quality_outliers.judge(_table(spark, tables_dir, "documents"), columns=["doc_id", "lang", "source"])
+    return judged.select("row.doc_id", *quality_outliers.STATISTICS, "base_failed", "kept", "distance")
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
