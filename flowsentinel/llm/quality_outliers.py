@@ -19,8 +19,8 @@ from flowsentinel.session import cut_lineage
 
 #: Documents with fewer words, or a larger share of repeated words, fail at once.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
-#: Share of a group's documents that is fitted.
-SUBSET = 0.75
+#: Share of a group's documents that is fitted. Half withstands the most junk: anything under half of the group.
+SUBSET = 0.5
 #: Spread that each statistic is taken to have at least, in its transformed unit. A group
 #: of very uniform texts would else reject ordinary ones for a single odd mark.
 LEAST_SPREAD = (0.12, 0.5, 0.4, 1.5)
