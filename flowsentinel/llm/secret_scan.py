@@ -24,10 +24,13 @@ LEAST_ASSIGNED = 6
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 #: Character classes by pattern, with the bits per character from which a window looks random.
+#: Letters of one case: nine in ten random strings of 32 reach 3.65, long words stay below 3.6.
+#: Short words joined by signs mix more letters: one in fifty names in source code reaches 3.9.
 CLASSES = (
     (r"^[0-9]+$", 3.2),
     (r"^[0-9a-fA-F]+$", 3.3),
-    (r"^[a-z_=/+-]+$|^[A-Z_=/+-]+$|^[A-Z]?[a-z]+$", 4.2),
+    (r"^[A-Z]?[a-z]+$|^[a-z_=/+-]*[a-z]{20}[a-z_=/+-]*$|^[A-Z_=/+-]*[A-Z]{20}[A-Z_=/+-]*$", 3.65),
+    (r"^[a-z_=/+-]+$|^[A-Z_=/+-]+$", 3.9),
     (r"", 3.8),
 )
 #: Strings that look random but are public: UUIDs, integrity hashes, placeholders and paths.
