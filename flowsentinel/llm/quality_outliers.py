@@ -29,7 +29,7 @@ SUBSET = 0.5
 WIDER_WEIGHT = 20
 #: Spread that each statistic is taken to have at least, in its transformed unit. A group
 #: of very uniform texts would else reject ordinary ones for a single odd mark.
-LEAST_SPREAD = (0.12, 0.5, 0.4, 1.5)
+LEAST_SPREAD = (0.12, 0.5, 0.4, 0.6)
 #: Squared distance beyond which a document is an outlier: under a normal law one in 10 million.
 FAR = 38.2
 
