@@ -5,9 +5,11 @@ class that raises the mutual information of neighbouring classes most, until non
 moves. A text's probability is that of its class sequence times that of each word
 within its class.
 
-Frequent words are clustered one by one, all others by their last two letters, so
-the clustered table is bounded. Word counts are not: every shard of texts sends
-its distinct words to be counted over all shards, and gets their totals back.
+Exchange over the most frequent words, with the others grouped by their last two
+letters, gives the classes to start from. Then every word of the corpus moves: shards
+of texts count which classes stand beside each of their words, the counts are added up
+over all shards, and each word goes to the class that fits its neighbours best, until
+the information settles. Shards get the totals and classes of their own words back.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from flowsentinel.llm.words import NON_SPACE, text_bytes, text_chunks, word_boun
 from flowsentinel.session import cut_lineage
 
 SHARD_BYTES = 8 << 20
-#: Words clustered one by one, groups of endings for the rest, and classes.
+#: Words that start in a class of their own choice, groups of endings for the rest, and classes.
 FREQUENT, ENDINGS, CLASSES = 1024, 256, 64
 LEAST_GAIN = 1e-4
 #: Stands for the end of a text among word hashes; no word's hash is likely to equal it.
@@ -43,13 +45,13 @@ def encode_shards(docs: DataFrame, held_out: Column, id_col: str, text_col: str)
                 data, begins = text_bytes(rows.column(2))
                 starts, ends = word_bounds(data, begins, NON_SPACE)
                 first = words_per_text(starts, begins)
-                last = data[ends - 1].astype(np.int64) * 31 + data[np.maximum(ends - 2, starts)]
+                last, second = (x + 32 * ((x >= 65) & (x <= 90)) for x in (data[i].astype(np.int64) for i in (ends - 1, np.maximum(ends - 2, starts))))
                 at = first[1:]  # an end after each text's words
                 hashes = np.insert(word_hashes(data, starts, ends), at, END)
                 words, one, tokens = np.unique(hashes, return_index=True, return_inverse=True)
                 values = [
                     words.tobytes(),
-                    (np.insert(last, at, 0)[one] % ENDINGS).astype(np.uint16).tobytes(),
+                    (np.insert(last * 31 + second, at, 0)[one] % ENDINGS).astype(np.uint16).tobytes(),
                     pa.compress(tokens.astype(np.int32).tobytes(), "zstd", asbytes=True),
                     (np.diff(first) + 1).astype(np.int64).tobytes(),
                 ]
@@ -156,6 +158,78 @@ def exchange_classes(table: np.ndarray, classes: int) -> np.ndarray:
     return of
 
 
+def _start(totals: DataFrame, frequent: np.ndarray, classes: np.ndarray) -> DataFrame:
+    """``(word, n, class)``: each training word with the class of its item."""
+
+    def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            s = _Shard.__new__(_Shard)
+            s.words, s.endings = b["word"].to_numpy().view(np.uint64), b["ending"].to_numpy()
+            yield pa.RecordBatch.from_arrays([b["word"], b["n"], pa.array(classes[s.items(frequent)])], ["word", "n", "class"])
+
+    return totals.select("word", "n", "ending").mapInArrow(batch, "word bigint, n bigint, class bigint")
+
+
+def _with_words(shards: DataFrame, words: DataFrame, learned: DataFrame):
+    """Every shard beside what is learned of its distinct words."""
+    return shards.groupBy("shard").cogroup(words.select("shard", "word").join(learned, "word").groupBy("shard"))
+
+
+def _beside(shard: pa.Table, learned: pa.Table) -> pa.Table:
+    """``(word, class, side, n)``: how often a class follows a training word (``side`` is the class) or precedes it (plus :data:`CLASSES`)."""
+    s = _Shard(shard.to_pylist()[0])
+    of = np.zeros(len(s.words), np.int64)
+    of[np.searchsorted(s.words, learned["word"].to_numpy().view(np.uint64))] = learned["class"].to_numpy()
+    token = of[s.tokens]
+    train = np.repeat(~s.held_out, s.sizes)
+    inner = train.copy()
+    inner[np.cumsum(s.sizes) - s.sizes] = False
+    preceded = s.tokens[train].astype(np.int64) * 2 * CLASSES + CLASSES + np.concatenate([[0], token[:-1]])[train]
+    followed = s.tokens[:-1][inner[1:]].astype(np.int64) * 2 * CLASSES + token[1:][inner[1:]]
+    found, n = np.unique(np.concatenate([preceded, followed]), return_counts=True)
+    word = found // (2 * CLASSES)
+    columns = [s.words[word].view(np.int64), of[word], found % (2 * CLASSES), n]
+    return pa.Table.from_arrays([pa.array(c) for c in columns], ["word", "class", "side", "n"])
+
+
+def _moved(counts: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """``(word, n, class)`` with each word in the class whose neighbours are most like its own."""
+    after = np.log((pairs + 0.1) / (pairs.sum(1, keepdims=True) + 0.1 * CLASSES))
+    before = np.log((pairs + 0.1) / (pairs.sum(0) + 0.1 * CLASSES))
+    fit = np.concatenate([after.T, before])
+
+    def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            beside = np.zeros((b.num_rows, 2 * CLASSES))
+            row = np.repeat(np.arange(b.num_rows), b["sides"].value_lengths().to_numpy())
+            beside[row, b["sides"].flatten().to_numpy()] = b["ns"].flatten().to_numpy()
+            gain = beside @ fit
+            gain[:, 0] = -np.inf
+            best = np.where(b["word"].to_numpy() == 0, 0, gain.argmax(1))
+            n = beside[:, CLASSES:].sum(1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([b["word"], pa.array(n), pa.array(best)], ["word", "n", "class"])
+
+    lists = counts.groupBy("word").agg(F.collect_list("side").alias("sides"), F.collect_list("n").alias("ns"))
+    return lists.mapInArrow(batch, "word bigint, n bigint, class bigint")
+
+
+def settled_classes(shards: DataFrame, words: DataFrame, learned: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """``learned`` with every word moved until a round gains less than :data:`LEAST_GAIN` a token, and how often class follows class."""
+    spark, kept, most = shards.sparkSession, None, -np.inf
+    while True:
+        learned = cut_lineage(spark, learned)
+        beside = _with_words(shards, words, learned).applyInArrow(_beside, "word bigint, class bigint, side bigint, n bigint")
+        counts = cut_lineage(spark, beside.groupBy("word", "class", "side").agg(F.sum("n").alias("n")))
+        found = counts.filter(F.col("side") >= CLASSES).groupBy("side", "class").agg(F.sum("n").alias("n")).toArrow()
+        pairs = np.zeros((CLASSES, CLASSES))
+        pairs[found["side"].to_numpy() - CLASSES, found["class"].to_numpy()] = found["n"].to_numpy()
+        information = _h(pairs).sum() - _h(pairs.sum(0)).sum() - _h(pairs.sum(1)).sum()
+        if kept and not information > most + LEAST_GAIN * pairs.sum():
+            return kept
+        kept, most = (learned, pairs), information
+        learned = _moved(counts, pairs)
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text's log10 probability under the class model and under single words.
 
@@ -175,18 +249,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     table = _neighbours(shards, frequent)
     classes = exchange_classes(table, CLASSES)
 
-    member = np.eye(CLASSES)[classes]
-    follow = member.T @ table @ member
-    follow = np.log10((follow + 0.1) / (follow.sum(1, keepdims=True) + 0.1 * CLASSES))
+    learned, pairs = settled_classes(shards, words, _start(totals, frequent, classes))
+    follow = np.log10((pairs + 0.1) / (pairs.sum(1, keepdims=True) + 0.1 * CLASSES))
     # Tokens and distinct words of every class, for the chance of a word within it.
-    sizes = np.zeros(len(table))
-    for r in totals.groupBy("ending").agg(F.count("*").alias("v")).collect():
-        sizes[1 + FREQUENT + r.ending] = r.v
-    for r in top:
-        sizes[1 + FREQUENT + r.ending] -= 1
-        sizes[1 + np.searchsorted(frequent, np.int64(r.word).view(np.uint64))] = 1
-    sizes[0] = 1
-    within = np.log10(table.sum(0) @ member + sizes @ member + 1)
+    sizes = np.zeros(CLASSES)
+    for r in learned.groupBy("class").agg(F.count("*").alias("v")).collect():
+        sizes[r["class"]] = r.v
+    within = np.log10(pairs.sum(0) + sizes + 1)
     n_all, v_all = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     model = spark.sparkContext.broadcast((frequent, classes, follow, within))
 
@@ -194,8 +263,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         frequent, classes, follow, within = model.value
         s = _Shard(shard.to_pylist()[0])
         known = np.zeros(len(s.words))
-        known[np.searchsorted(s.words, counts["word"].to_numpy().view(np.uint64))] = counts["n"].to_numpy()
-        of = classes[s.items(frequent)]
+        of = classes[s.items(frequent)]  # for words that no training text has
+        at = np.searchsorted(s.words, counts["word"].to_numpy().view(np.uint64))
+        known[at], of[at] = counts["n"].to_numpy(), counts["class"].to_numpy()
         token = of[s.tokens]
         seen = np.log10(known + 1)
         first = np.cumsum(s.sizes) - s.sizes
@@ -213,12 +283,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         return pa.Table.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # the word's own shards learn its total; words that only held-out texts have stay unknown
-    back = words.select("shard", "word").join(totals.select("word", "n"), "word")
-    return (
-        shards.groupBy("shard")
-        .cogroup(back.groupBy("shard"))
-        .applyInArrow(
-            score,
-            f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
-        )
+    return _with_words(shards, words, learned).applyInArrow(
+        score,
+        f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
