@@ -10,8 +10,10 @@ from flowsentinel.llm import (
     chat_repair,
     decontamination,
     license_scan,
+    minhash,
     packing,
     quality_outliers,
+    ranked_search,
     secret_scan,
     simhash,
     token_counter,
@@ -112,3 +114,14 @@ def repaired_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every page's URL is allowed, by rule or by its characters."""
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their word pairs."""
+    found = minhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), words_each=2, percent=80)
+    return found.select("*", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item's words best."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), most=50)
