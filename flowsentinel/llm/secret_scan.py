@@ -2,7 +2,7 @@
 
 Only SQL functions are used. Known formats are regular expressions. For other
 secrets, every long unbroken string is read with a window of ``WINDOW`` characters:
-counts per character are updated as one enters and one leaves, and with them the
+as one enters and one leaves, their counts change by one, and with them the
 window's Shannon entropy. Windows above the limit of the string's character class
 form a span, unless the string is on the allow list.
 """
@@ -62,33 +62,32 @@ def random_stretch(value: Column) -> Column:
     """``(from, end)`` of the windows of an ASCII string whose entropy reaches its class's limit; ``end`` 0 if none."""
     codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
     limit = F.coalesce(*(F.when(value.rlike(pattern), bits) for pattern, bits in CLASSES))
-    none = F.struct(
-        F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(-1).alias("from"), F.lit(0).alias("end")
-    )
+    # As a lambda variable they are worked out once, not for every character.
+    once = F.array(F.struct(codes.alias("codes"), limit.alias("limit")))
+    return F.get(F.transform(once, lambda s: _stretch(s["codes"], s["limit"])), F.lit(0))
+
+
+def _stretch(codes: Column, limit: Column) -> Column:
+    none = F.struct(F.lit(0.0).alias("sum"), F.lit(-1).alias("from"), F.lit(0).alias("end"))
+
+    def counted(enters: Column, i: Column) -> Column:
+        """How often the window before place ``i`` has the character that enters, and with it the one that leaves."""
+        before = F.slice(codes, F.greatest(i - WINDOW, F.lit(0)) + 1, F.least(i, F.lit(WINDOW)))
+        leaves = F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1)
+        m = F.size(F.filter(before, lambda c: c == leaves)) + F.when(enters == leaves, 1).otherwise(0)
+        return F.struct(F.size(F.filter(before, lambda c: c == enters)).alias("n"), m.alias("m"), (i + 1).alias("end"))
 
     def slide(s: Column, step: Column) -> Column:
-        enters, leaves, end = step["enters"], step["leaves"], step["end"]
-        n = F.get(s["counts"], enters)
-        m = F.get(s["counts"], leaves) + F.when(enters == leaves, 1).otherwise(0)
-        total = s["sum"] + _weight(n + 1) - _weight(n) + F.when(leaves >= 0, _weight(m - 1) - _weight(m)).otherwise(0.0)
-        counts = F.transform(
-            s["counts"], lambda c, i: c + F.when(i == enters, 1).otherwise(0) - F.when(i == leaves, 1).otherwise(0)
-        )
+        n, m, end = step["n"], step["m"], step["end"]
+        total = s["sum"] + _weight(n + 1) - _weight(n) + F.when(end > WINDOW, _weight(m - 1) - _weight(m)).otherwise(0.0)
         high = (end >= WINDOW) & (math.log2(WINDOW) - total / WINDOW >= limit)
         return F.struct(
-            counts.alias("counts"),
             total.alias("sum"),
             F.when(high & (s["from"] < 0), end - WINDOW).otherwise(s["from"]).alias("from"),
             F.when(high, end).otherwise(s["end"]).alias("end"),
         )
 
-    steps = F.transform(
-        codes,
-        lambda c, i: F.struct(
-            c.alias("enters"), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1).alias("leaves"), (i + 1).alias("end")
-        ),
-    )
-    return F.aggregate(steps, none, slide, lambda s: F.struct(s["from"].alias("from"), s["end"].alias("end")))
+    return F.aggregate(F.transform(codes, counted), none, slide, lambda s: F.struct(s["from"].alias("from"), s["end"].alias("end")))
 
 
 def _entropy_spans(candidates: Column) -> Column:
