@@ -2,7 +2,7 @@
 
 A notice with up to ``k`` errors contains one of its ``k + 1`` parts unchanged.
 These parts are searched first; where one stands, the regex library checks the
-stretch around it for the whole notice with bounded edits.
+few characters around it for the whole notice with bounded edits.
 """
 
 from __future__ import annotations
@@ -45,44 +45,45 @@ def seeds(notice: str, errors: int) -> list[tuple[int, bytes]]:
     return [(a, notice[a:b].encode()) for a, b in zip(edges, edges[1:], strict=False)]
 
 
-def _stretches(data: bytes, notice: str, errors: int, begins: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """``(text, from, to)``: merged stretches of bytes that may hold the notice."""
-    found = []
+def _places(data: bytes, notice: str, errors: int, begins: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """``(text, from, to)``: bytes around each place that may hold the notice, in order."""
+    found = {}  # the parts of an unchanged notice all point to one place
     for offset, part in seeds(notice, errors):
         at = data.find(part)
         while at >= 0:
-            # an edit may put in a letter of up to four bytes
-            found.append((at - offset - 4 * errors, at - offset + len(notice) + 4 * errors, at))
+            found.setdefault(at - offset, at)
             at = data.find(part, at + 1)
-    last = None
-    for a, b, at in sorted(found):
-        text = int(np.searchsorted(begins, at, "right")) - 1
-        a, b = max(a, int(begins[text])), min(b, int(begins[text + 1]))
-        if last and last[0] == text and a <= last[2]:
-            last = (text, last[1], max(b, last[2]))
-        else:
-            if last:
-                yield last
-            last = (text, a, b)
-    if last:
-        yield last
+    for start in sorted(found):
+        text = int(np.searchsorted(begins, found[start], "right")) - 1
+        # an edit may put in a letter of up to four bytes
+        yield text, max(start - 4 * errors, int(begins[text])), min(start + len(notice) + 4 * errors, int(begins[text + 1]))
 
 
 def fuzzy_matches(data: np.ndarray, begins: np.ndarray) -> list[tuple[int, str, int, int, int, float]]:
-    """``(text, label, start, end, errors, likeness)`` of notices with errors, in characters."""
-    low, out = data.tobytes().lower(), []
+    """``(text, label, start, end, errors, likeness)`` of notices with errors, in characters.
+
+    Of matches of one notice that overlap, the one with the fewest errors counts.
+    """
+    low, out, characters = data.tobytes().lower(), [], None
     for notice, label in NOTICES.items():
         errors = len(notice) // PER_ERROR
         pattern = regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={errors}}}")
-        for text, a, b in _stretches(low, notice, errors, begins):
+        kept = []
+        for text, a, b in _places(low, notice, errors, begins):
             while a < b and low[a] & 0xC0 == 0x80:
                 a += 1
-            before = None
-            for m in pattern.finditer(low[a:b].decode(errors="ignore")):
-                if before is None:
-                    before = int(np.count_nonzero((data[begins[text] : a] & 0xC0) != 0x80))
-                wrong = sum(m.fuzzy_counts)
-                out.append((text, label, before + m.start(), before + m.end(), wrong, 1 - wrong / len(notice)))
+            m = pattern.search(low[a:b].decode(errors="ignore"))
+            if m is None:
+                continue
+            if characters is None:  # before each byte
+                characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)])
+            before, wrong = int(characters[a] - characters[begins[text]]), sum(m.fuzzy_counts)
+            new = (text, label, before + m.start(), before + m.end(), wrong, 1 - wrong / len(notice))
+            if not kept or kept[-1][0] != text or kept[-1][3] <= new[2]:
+                kept.append(new)
+            elif wrong < kept[-1][4]:
+                kept[-1] = new
+        out += kept
     return out
 
 
