@@ -26,7 +26,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -47,6 +46,7 @@ from flowsentinel.operators.records import (
     alarm_messages,
     to_records,
 )
+from flowsentinel.session import cut_lineage
 from flowsentinel.sources import messages
 from flowsentinel.sources.messages import FLOW_COLUMNS
 from flowsentinel.sources.tables import AuditTables
@@ -62,8 +62,8 @@ class AuditSettings:
     wrap_midnight: bool = False
     remote_login_code: str = rules.REMOTE_LOGIN_CODE
     attribution_bucket_s: int = DEFAULT_BUCKET_SECONDS
-    # Keep steps that several branches read (monitored flows, login rows, attributed
-    # traffic, rules) in executor memory, spilling to disk, so each is computed once.
+    # Write steps that several branches read (rules, monitored flows, login rows, attributed
+    # traffic) to the shared checkpoint folder once, instead of computing them for each.
     reuse_steps: bool = True
     # Addresses and ports of services match as two sets and subsystems by port alone
     # ("sets"), or both as pairs ("endpoint").
@@ -135,11 +135,13 @@ class Audit:
         """
         self.t = tables
         self.s = settings or AuditSettings()
-        self._kept: list[DataFrame] = []
+        self._written: set[str] = set()
         if flows is not None:
             self.__dict__["flows"] = flows
+            self._written.add("monitored")  # decoding is what takes long
         if rule_row is not None:
             self.__dict__["rule_row"] = rule_row
+            self._written.add("rule_row")
         self._login_bindings = login_bindings
         self._open_windows = open_windows or {}
 
@@ -148,18 +150,16 @@ class Audit:
         """The audit of the tables in ``base_dir`` as they are now."""
         return cls(AuditTables.from_dir(spark, base_dir), settings)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.s.reuse_steps:
-            return df
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(kept)
-        return kept
+    def once(self, step: str) -> DataFrame:
+        """The step of that name, written once for all its readers.
 
-    def release(self) -> None:
-        """Drop every kept step from executor storage."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        Nothing stays cached: another audit of the same tables reads them as they are then.
+        """
+        if self.s.reuse_steps and step not in self._written:
+            self._written.add(step)
+            df = getattr(self, step)
+            self.__dict__[step] = cut_lineage(df.sparkSession, df)
+        return getattr(self, step)
 
     # ---- decode -------------------------------------------------------
     @cached_property
@@ -173,15 +173,15 @@ class Audit:
     # ---- rules --------------------------------------------------------
     @cached_property
     def latest_rules(self) -> DataFrame:
-        return self._keep(rules.latest_rule_versions(self.t.models, self.t.model_versions))
+        return rules.latest_rule_versions(self.t.models, self.t.model_versions)
 
     @cached_property
     def allow_entries(self) -> DataFrame:
-        return self._keep(rules.allow_list_entries(self.latest_rules))
+        return rules.allow_list_entries(self.latest_rules)
 
     @cached_property
     def login_endpoints(self) -> DataFrame:
-        return self._keep(rules.login_endpoint_rules(self.latest_rules))
+        return rules.login_endpoint_rules(self.latest_rules)
 
     @cached_property
     def login_sets(self) -> DataFrame:
@@ -189,19 +189,19 @@ class Audit:
 
     @cached_property
     def forbidden_windows(self) -> DataFrame:
-        return self._keep(rules.forbidden_hour_rules(self.latest_rules))
+        return rules.forbidden_hour_rules(self.latest_rules)
 
     @cached_property
     def failure_threshold(self) -> DataFrame:
-        return self._keep(rules.failure_threshold_rule(self.latest_rules))
+        return rules.failure_threshold_rule(self.latest_rules)
 
     @cached_property
     def sensitive_rules(self) -> DataFrame:
-        return self._keep(rules.sensitive_operation_rules(self.latest_rules))
+        return rules.sensitive_operation_rules(self.latest_rules)
 
     @cached_property
     def remote_severity(self) -> DataFrame:
-        return self._keep(rules.remote_login_severity(self.t.models, self.s.remote_login_code))
+        return rules.remote_login_severity(self.t.models, self.s.remote_login_code)
 
     # ---- all rules as one row -------------------------------------------
     @cached_property
@@ -308,7 +308,7 @@ class Audit:
             following = Window.orderBy(F.col("valid_from").asc_nulls_first()).rowsBetween(1, 1)
             # A handful of rows, one per rule save time: the ordering window is tiny.
             row = row.withColumn("valid_to", F.first("valid_from").over(following))
-        return self._keep(row)
+        return row
 
     def with_rules(self, df: DataFrame) -> DataFrame:
         """``df`` with the rule row's columns attached (one broadcast join).
@@ -316,11 +316,11 @@ class Audit:
         With rules at arrival, each row gets the row of the interval holding its ``kafka_ts``.
         """
         if self.s.rules_at_arrival:
-            r = F.broadcast(self.rule_row)
+            r = F.broadcast(self.once("rule_row"))
             ts = df["kafka_ts"]
             hit = (r["valid_from"].isNull() | (ts >= r["valid_from"])) & (r["valid_to"].isNull() | (ts < r["valid_to"]))
             return df.join(r, hit, "inner").drop("valid_from", "valid_to")
-        return df.withColumn("_one", F.lit(1)).join(F.broadcast(self.rule_row.withColumn("_one", F.lit(1))), "_one")
+        return df.withColumn("_one", F.lit(1)).join(F.broadcast(self.once("rule_row").withColumn("_one", F.lit(1))), "_one")
 
     def _allowed(self):
         """Whether an allow-list entry names the address or a range that holds it."""
@@ -348,10 +348,10 @@ class Audit:
         if self.s.match == "endpoint":
             services = self.t.systems.select("server_ip", "server_port").distinct()
             pairs = self.flows.join(F.broadcast(services), ["server_ip", "server_port"], "left_semi")
-            return self._keep(pairs.select(*FLOW_COLUMNS))
+            return pairs.select(*FLOW_COLUMNS)
         f = self.with_rules(self.flows)
         keep = F.array_contains("sys_ports", F.col("server_port")) & F.array_contains("sys_ips", F.col("server_ip"))
-        return self._keep(f.filter(F.coalesce(keep, F.lit(False))).select(*FLOW_COLUMNS))
+        return f.filter(F.coalesce(keep, F.lit(False))).select(*FLOW_COLUMNS)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -376,7 +376,7 @@ class Audit:
         )
         user = routing.url_parameter("full_url", self.s.user_param) if self.s.user_param else routing.user_from_url()
         rows = routing.attach_devices(flagged, self.t.devices).withColumn("user_name", user)
-        return self._keep(rows)
+        return rows
 
     @cached_property
     def login_traffic(self) -> DataFrame:
@@ -450,7 +450,7 @@ class Audit:
         counted = expiring_counter(
             keyed, ["counter_key"], "_w", "threshold", reset=True, open_windows=self._open_windows.get("failures")
         )
-        return self._keep(
+        return (
             counted.select(
                 "flow_id",
                 "counter_key",
@@ -486,7 +486,7 @@ class Audit:
     def successful_located(self) -> DataFrame:
         """Successful login rows with the geolocated city of their address."""
         located = ranges.geolocate(self.successful, self.t.geo).select("client_ip", "geo_city")
-        return self._keep(self.successful.join(located, "client_ip", "left"))
+        return self.successful.join(located, "client_ip", "left")
 
     def _in_window(self, w, tod):
         inside = (w["start_time"] < tod) & (tod < w["end_time"])
@@ -513,7 +513,7 @@ class Audit:
         """
         success = F.col("_allowed") & F.col("_login_url") & ~F.col("_fail_code")
         failure = F.col("_allowed") & F.col("_login_url") & F.col("_fail_code")
-        rows = self.login_rows
+        rows = self.login_rows if part == "unlisted" else self.once("login_rows")
         if part == "unlisted":
             rows = rows.filter(~F.col("_allowed"))
         elif part == "failed":
@@ -636,7 +636,8 @@ class Audit:
     @cached_property
     def attributed(self) -> DataFrame:
         """Business rows with the user bound to their address at their time."""
-        return self._keep(
+        self.once("monitored")  # read for logins and for business traffic
+        return (
             asof_latest(
                 self.business,
                 self.bindings,
@@ -681,7 +682,7 @@ class Audit:
             reset=True,
             open_windows=self._open_windows.get("sensitive"),
         )
-        return self._keep(
+        return (
             counted.select(
                 "flow_id", "rule_pos", "_rule_key", "_by_ip", "counter_key", "event_time", "window_start", "count",
                 "burst", "window_s",
@@ -718,6 +719,7 @@ class Audit:
 
     @cached_property
     def sensitive_records(self) -> DataFrame:
+        self.once("attributed")  # read for the counter and for the records
         rows = self._attributed_hits.select(*self.attributed.columns, F.explode("_hits").alias("_h")).withColumn(
             "rule_pos", F.col("_h.rule_pos")
         )
@@ -740,6 +742,8 @@ class Audit:
     @cached_property
     def records(self) -> DataFrame:
         """Every audit record of the run."""
+        for step in ("monitored", "login_rows", "attributed"):
+            self.once(step)
         return self.login_audit.unionByName(self.sensitive_records).unionByName(self.business_trail)
 
     @cached_property

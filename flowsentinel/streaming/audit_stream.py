@@ -20,7 +20,8 @@ flows already processed. Each micro-batch therefore:
 In-order input makes ``t_min`` recent and the replay small; a message three
 days late replays three days. All state lives in tables under ``state_dir``
 plus the stream's checkpoint, so a restart resumes where the last finished
-batch left off and a retried batch rewrites the same partitions.
+batch left off and a retried batch rewrites the same partitions. Days whose rows change
+are replaced as a whole (:mod:`flowsentinel.streaming.day_table`), so a kill loses none.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ from flowsentinel.plans.audit import Audit, AuditSettings
 from flowsentinel.session import cut_lineage
 from flowsentinel.sources import messages
 from flowsentinel.sources.tables import AuditTables
+from flowsentinel.streaming.day_table import DayTable
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -50,6 +52,8 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 STORES = ("flows", "bindings", "records", "failure_counts", "sensitive_counts", "attributed", "quarantine", "alarms", "current_users")
+#: Stores whose rows change with late messages; the others only grow by a batch's own rows.
+REPLACED = ("records", "failure_counts", "sensitive_counts", "attributed")
 
 
 def read_message_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -108,6 +112,7 @@ class StreamingAudit:
         self._rule_row: DataFrame | None = None
         self._loaded_at = 0.0
         self.reloads = 0
+        self._days = {store: DayTable(spark, self.path(store)) for store in REPLACED}
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(os.path.join(state_dir, "lineage"))
 
@@ -116,6 +121,8 @@ class StreamingAudit:
         return os.path.join(self.state_dir, store)
 
     def read(self, store: str) -> DataFrame | None:
+        if store in self._days:
+            return self._days[store].read()
         try:
             return self.spark.read.parquet(self.path(store))
         except Exception as err:
@@ -149,21 +156,16 @@ class StreamingAudit:
         """Replace the rows of ``flows`` in the day-partitioned ``store`` by ``new_rows``."""
         new_rows = new_rows.withColumn("event_day", _day())
         old = self.read(store)
-        if old is None:
-            new_rows.write.mode("overwrite").partitionBy("event_day").parquet(self.path(store))
-            return
-        kept = self._touched(old, flows).join(flows.select("flow_id"), "flow_id", "left_anti")
-        merged = cut_lineage(self.spark, kept.unionByName(new_rows.select(*old.columns)))
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(
-            self.path(store)
-        )
+        if old is not None:
+            kept = self._touched(old, flows).join(flows.select("flow_id"), "flow_id", "left_anti")
+            new_rows = kept.unionByName(new_rows.select(*old.columns))
+        days = [r.event_day for r in flows.select(_day().alias("event_day")).distinct().collect()]
+        self._days[store].replace(new_rows, days)
 
     def dims(self, nonempty: bool) -> AuditTables:
         now = time.time()
         due = self.refresh_s is not None and nonempty and now - self._loaded_at >= self.refresh_s
         if self._dims is None or due:
-            if self._rule_row is not None:
-                self._rule_row.unpersist()
             self._dims = AuditTables.from_dir(self.spark, self.tables_dir)
             self._rule_row = cut_lineage(self.spark, Audit(self._dims, self.settings).rule_row)
             self._loaded_at = now
@@ -172,6 +174,8 @@ class StreamingAudit:
 
     # ---- one micro-batch --------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        for table in self._days.values():
+            table.tidy()
         parsed = messages.parse_messages(batch).persist()
         try:
             self._process(parsed, batch_id)
@@ -224,7 +228,6 @@ class StreamingAudit:
         newly = Audit(dims, self.settings, flows=fresh, rule_row=self._rule_row)
         self._write_batch(newly.login_bindings_seen(), "bindings", batch_id)
         no_bindings = spark.createDataFrame([], newly.login_bindings_seen().schema)
-        newly.release()
 
         flows = self.read("flows").drop("batch_id")
         first_day = F.date_format(t_min.cast("timestamp_ntz"), "yyyy-MM-dd")
@@ -243,20 +246,17 @@ class StreamingAudit:
         audit = Audit(
             dims, self.settings, flows=work, login_bindings=bindings, rule_row=self._rule_row, open_windows=open_windows
         )
-        try:
-            records = cut_lineage(spark, audit.records.select(*RECORD_COLUMNS))
-            self._upsert("failure_counts", audit.failure_counted, work)
-            self._upsert("sensitive_counts", audit.sensitive_counts, work)
-            self._upsert("attributed", audit.attributed, work)
-            # Alarms come from what records change, so the records are replaced last.
-            self._publish(records, self._stored("records", work), batch_id)
-            self._upsert("records", records, work)
-            if known is not None:
-                bound = known.filter(F.col("batch_id") == batch_id).select("client_ip").distinct()
-                users = audit.latest_user_per_ip.join(bound, "client_ip", "left_semi")
-                self._write_batch(users, "current_users", batch_id, by_day=False)
-        finally:
-            audit.release()
+        records = cut_lineage(spark, audit.records.select(*RECORD_COLUMNS))
+        self._upsert("failure_counts", audit.failure_counted, work)
+        self._upsert("sensitive_counts", audit.sensitive_counts, work)
+        self._upsert("attributed", audit.attributed, work)
+        # Alarms come from what records change, so the records are replaced last.
+        self._publish(records, self._stored("records", work), batch_id)
+        self._upsert("records", records, work)
+        if known is not None:
+            bound = known.filter(F.col("batch_id") == batch_id).select("client_ip").distinct()
+            users = audit.latest_user_per_ip.join(bound, "client_ip", "left_semi")
+            self._write_batch(users, "current_users", batch_id, by_day=False)
 
     def _longest_window(self) -> int | None:
         """Longest counter window of the loaded rules in seconds; None when some window never expires."""

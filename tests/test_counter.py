@@ -1,9 +1,12 @@
 """The expiring counter against a plain Python loop."""
 
 import datetime as dt
+import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from flowsentinel.operators.counters import expiring_counter
 
@@ -73,8 +76,6 @@ def test_null_threshold_never_bursts(spark):
 
 
 def test_counter_state_carries_across_arrow_batches(spark):
-    import random
-
     rnd = random.Random(5)
     rows = []
     for i in range(600):
@@ -129,3 +130,54 @@ def test_window_of_no_length_with_a_high_threshold(spark):
     events = spark.createDataFrame(rows, "flow_id string, k string, event_time timestamp, w int, n int")
     found = expiring_counter(events, ["k"], "w", "n").select("count", "burst").distinct().collect()
     assert [tuple(r) for r in found] == [(1, False)]
+
+
+@pytest.mark.parametrize(
+    ("n", "window_s", "threshold", "reset"),
+    [(600, 90, 4, True), (600, 400, 7, False), (600, 50, 1000, True), (12_000, 1_700, 5, False), (12_000, 1_700, 2_500, True)],
+)
+def test_one_busy_key_is_counted_by_several_tasks(spark, n, window_s, threshold, reset):
+    rnd = random.Random(n + threshold)
+    rows = [(f"f{i:05d}", "a" if i == 0 else "z" if i == 1 else "busy", rnd.randrange(0, n)) for i in range(n)]
+    df = spark.createDataFrame(
+        [(f, k, BASE + dt.timedelta(seconds=t), window_s, threshold) for f, k, t in rows],
+        "flow_id string, counter_key string, event_time timestamp, window_s bigint, threshold int",
+    )
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        counted = expiring_counter(df, ["counter_key"], "window_s", "threshold", reset=reset)
+        found = counted.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len({r.task for r in found if r.counter_key == "busy"}) > 4
+    got = {
+        r.flow_id: (int((r.window_start.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()), r["count"], r.burst) for r in found
+    }
+    assert got == brute(rows, window_s, threshold, reset)
+
+
+def test_busy_key_with_changing_rules(spark):
+    """Windows whose length is set by each event or by the one that opens them, over several tasks."""
+    rnd = random.Random(9)
+    rows = [(f"f{i:05d}", rnd.randrange(0, 900), rnd.choice([30, 60, 200]), rnd.choice([3, 5, None])) for i in range(900)]
+    df = spark.createDataFrame(
+        [(f, "k", BASE + dt.timedelta(seconds=t), w, n) for f, t, w, n in rows],
+        "flow_id string, k string, event_time timestamp, w bigint, n int",
+    )
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        for by_opener in (False, True):
+            want, start, count, length = {}, None, 0, 0
+            for f, t, w, n in sorted(rows, key=lambda r: (r[1], r[0])):
+                if start is None or t >= start + (length if by_opener else w):
+                    start, count, length = t, 0, w
+                count += 1
+                want[f] = (count, n is not None and count >= n)
+                if want[f][1]:
+                    start = None
+            found = expiring_counter(df, ["k"], "w", "n", opener_sets_window=by_opener).collect()
+            assert {r.flow_id: (r["count"], r.burst) for r in found} == want
+    finally:
+        spark.conf.unset(setting)

@@ -6,25 +6,31 @@ from pyspark.sql import functions as F
 from flowsentinel.plans import queries
 from flowsentinel.sources.tables import read_table
 from flowsentinel.streaming.audit_stream import StreamingAudit
+from flowsentinel.streaming.day_table import DayTable
 
 
-def test_killed_batch_is_processed_again(spark, data_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("written", [False, True])
+def test_killed_batch_is_processed_again(spark, data_dir, tmp_path, monkeypatch, written):
+    """The second batch is killed before the records are replaced, or (``written``) with their new files half in place."""
     tables = f"{data_dir}/sf0.001"
-    batch = read_table(spark, tables, "flow_messages").withColumn("kafka_ts", F.col("kafka_ts").cast("timestamp"))
+    messages = read_table(spark, tables, "flow_messages").withColumn("kafka_ts", F.col("kafka_ts").cast("timestamp"))
+    late = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.lit(2)) == 0
     stream = StreamingAudit(spark, tables, str(tmp_path))
-    upsert = StreamingAudit._upsert
+    stream.process_batch(messages.filter(~late), 0)
+    owner, name = (DayTable, "_switch") if written else (StreamingAudit, "_upsert")
+    step = getattr(owner, name)
 
-    def killed(self, store, *rest):
-        if store == "records":
+    def killed(self, *given):
+        if written and self.path.endswith("records") or given[0] == "records":
             raise RuntimeError("killed")
-        upsert(self, store, *rest)
+        step(self, *given)
 
-    monkeypatch.setattr(StreamingAudit, "_upsert", killed)
-    with pytest.raises(RuntimeError, match="killed"):
-        stream.process_batch(batch, 0)
-    monkeypatch.setattr(StreamingAudit, "_upsert", upsert)
-    stream.process_batch(batch, 0)
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="killed"):
+        m.setattr(owner, name, killed)
+        stream.process_batch(messages.filter(late), 1)
+    restarted = StreamingAudit(spark, tables, str(tmp_path))
+    restarted.process_batch(messages.filter(late), 1)
     expected = {r.record_id for r in queries.audit_backfill(spark, tables).select("record_id").collect()}
-    assert {r.record_id for r in stream.record_table().select("record_id").collect()} == expected
-    alarms = {r.pid for r in stream.table("alarms").select("pid").collect()}
-    assert alarms and alarms <= expected
+    found = [r.record_id for r in restarted.record_table().select("record_id").collect()]
+    assert set(found) == expected and len(found) == len(expected)
+    assert restarted.table("alarms").count() > 0

@@ -58,7 +58,6 @@ def test_any_split_gives_the_batch_tables(spark, tables, tmp_path):
     users = {f"ip_{r.client_ip}": r.user_name for r in whole.latest_user_per_ip.filter("flow_id is not null").collect()}
     kept = {r.key_name: r.key_value for r in stream.state_keys().collect()}
     assert users and users.items() <= kept.items()
-    whole.release()
 
 
 def test_a_rule_saved_while_running_counts_from_the_next_batch(spark, tables, tmp_path):
