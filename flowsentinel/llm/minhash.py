@@ -7,9 +7,10 @@ minimum hashes, and sets that agree on a band of it meet in a bucket.
   posterior of their similarity, given the matches so far, decides: once it is
   less likely than ``MISS`` that they are similar enough, the pair is dropped.
 * The likeliest links of a few bands, just enough to join each bucket, are confirmed
-  on the full sets first. They join most groups without all pairs of a group.
-* Then every band is searched for pairs between the groups so far, and all that
-  pass are confirmed, so that no link depends on one that failed.
+  on the full sets first. They join most groups.
+* Then every band is searched for pairs between the groups so far. The sets of all that
+  pass are sent to their buckets and compared there, so that no link depends on
+  one that failed, and only links that join two groups leave a bucket.
 * Buckets of more than ``BLOCK`` sets are cut into blocks, and each two blocks meet in
   a task of their own.
 """
@@ -88,11 +89,11 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """The minimum hashes of every set, none of which is empty; one row a set."""
+    """The last byte of every set's minimum hashes, one row a set; no set is empty."""
     sizes = np.array([len(s) for s in sets])
     all_of = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     first = np.cumsum(sizes) - sizes
-    out = np.empty((len(sets), BANDS * ROWS), np.uint32)
+    out = np.empty((len(sets), BANDS * ROWS), np.uint8)
     for i, (a, b) in enumerate(_FACTORS.T):
         mixed = all_of * a
         mixed ^= mixed >> np.uint32(15)
@@ -108,124 +109,142 @@ def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.Recor
 
 
 def _signed(docs: DataFrame, words_each: int) -> DataFrame:
-    """``(doc_id, set_id, n_shingles, places, bands)`` of every row; texts without words have no bands."""
+    """``(doc_id, set_id, n_shingles, places)`` of every row; ``places`` holds one byte a minimum hash, null without words."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _chunks(batches, 1):
             sets = list(shingle_sets(rows.column(1), words_each))
-            sizes = np.array([len(s) for s in sets], np.int64)
-            full = np.flatnonzero(sizes)
-            found = signatures([sets[i] for i in full]) if len(full) else np.zeros((0, BANDS * ROWS), np.uint32)
-            bands = np.zeros((len(full), BANDS), np.uint64)
-            for k in range(ROWS):
-                bands = (bands ^ (bands >> np.uint64(31)) ^ found[:, k::ROWS]) * np.uint64(0x9FB21C651E98DF25)
-            bands = (bands ^ (bands >> np.uint64(28))) + np.arange(BANDS, dtype=np.uint64)
-            at = np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)
             places = np.full(len(sets), None, object)
-            places[full] = [row.tobytes() for row in found.astype(np.uint8)]
+            if full := [i for i, s in enumerate(sets) if len(s)]:
+                places[full] = [row.tobytes() for row in signatures([sets[i] for i in full])]
             yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column(0),
-                    pa.array([_set_id(s) for s in sets], pa.int64()),
-                    pa.array(sizes),
-                    pa.array(places, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(at), pa.array(bands.reshape(-1).view(np.int64))),
-                ],
-                ["doc_id", "set_id", "n_shingles", "places", "bands"],
+                [rows.column(0), pa.array([_set_id(s) for s in sets], pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(places, pa.binary())],
+                ["doc_id", "set_id", "n_shingles", "places"],
             )
 
-    return docs.mapInArrow(batch, f"doc_id {kind}, set_id bigint, n_shingles bigint, places binary, bands array<bigint>")
+    return docs.mapInArrow(batch, f"doc_id {kind}, set_id bigint, n_shingles bigint, places binary")
 
 
-def _join(root: np.ndarray, a: int, b: int) -> bool:
-    """Whether two places had different roots; they have one now."""
-    while root[a] != a:
-        root[a] = a = root[root[a]]
-    while root[b] != b:
-        root[b] = b = root[root[b]]
-    root[max(a, b)] = min(a, b)
-    return a != b
+class Bucketed:
+    """Sets sorted by bucket, with the parts of each bucket that are joined so far."""
 
+    def __init__(self, rows: pa.Table, similarity: float):
+        self.key, self.side, self.ids, self.size = (rows[c].to_numpy() for c in ("key", "side", "set_id", "n_shingles"))
+        self.places = np.frombuffer(b"".join(rows["places"].to_pylist()), np.uint8).reshape(len(rows), BANDS * ROWS)
+        self.bands = self.places.view(np.uint32)
+        self.similarity, self.least = similarity, least_matches(similarity)
+        _, one, same = np.unique(np.stack([self.key, rows["group"].to_numpy()]), axis=1, return_index=True, return_inverse=True)
+        self.root = one[same.reshape(-1)]
 
-def sifted_pairs(
-    key: np.ndarray, group: np.ndarray, size: np.ndarray, places: np.ndarray, similarity: float, first: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of one bucket (equal ``key``, sorted) and two groups that stay in question after all batches.
+    def pairs(self, wanted: float = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs between two parts of a bucket that stay in question after all batches, with ``wanted`` equal places at least.
 
-    With ``first``, only pairs that join two parts of a bucket, the likeliest ones before others.
-    """
-    least = least_matches(similarity)
-    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    _, one, same = np.unique(np.stack([key, group]), axis=1, return_index=True, return_inverse=True)
-    root = one[same.reshape(-1)]  # members of one group are joined already
-    for wanted in [*(share * BATCHES[-1] for share in LIKELY if first), least[-1]]:
+        A pair that shares several bands is only met in the bucket of the first.
+        """
+        key, side, places = self.key, self.side, self.places
         i, step = np.arange(len(key)), 1
         while len(i):
             i = i[i + step < len(key)]
             i = i[key[i] == key[i + step]]
-            a = i[group[i] != group[i + step]]
-            if first and step > 1:
-                while (root[root] != root).any():
-                    root = root[root]
-                a = a[root[a] != root[a + step]]
-            low, high = np.minimum(size[a], size[a + step]), np.maximum(size[a], size[a + step])
-            a = a[low >= similarity * high - 1e-6]
+            a = i[(self.root[i] != self.root[i + step]) & ((side[i] == 0) | (side[i] != side[i + step]))]
+            low, high = np.minimum(self.size[a], self.size[a + step]), np.maximum(self.size[a], self.size[a + step])
+            a = a[low >= self.similarity * high - 1e-6]
             equal, done = np.zeros(len(a), np.int64), 0
-            for upto, m in zip(BATCHES, least, strict=True):
+            for upto, m in zip(BATCHES, self.least, strict=True):
                 equal = equal + np.count_nonzero(places[a, done:upto] == places[a + step, done:upto], axis=1)
                 a, equal, done = a[equal >= m], equal[equal >= m], upto
             a = a[equal >= wanted]
-            if first:
-                a = a[[_join(root, x, x + step) for x in a.tolist()]] if len(a) else a
-            left.append(a)
-            right.append(a + step)
+            a = a[np.argmax(self.bands[a] == self.bands[a + step], axis=1) == key[a] >> 32]
+            if len(a):
+                yield a, a + step
             step += 1
-    return np.concatenate(left), np.concatenate(right)
+
+    def join(self, a: np.ndarray, b: np.ndarray, linked: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+        """The ids of those pairs that are ``linked`` and join two parts."""
+        root, found = self.root, []
+        for x, y in zip(a.tolist(), b.tolist(), strict=True):
+            rx, ry = x, y
+            while root[rx] != rx:
+                rx = root[rx]
+            while root[ry] != ry:
+                ry = root[ry]
+            if rx != ry and linked(x, y):
+                root[max(rx, ry)] = min(rx, ry)
+                found.append((self.ids[x], self.ids[y]))
+        if found:
+            while (root[root] != root).any():
+                root[:] = root[root]
+        return found
+
+
+def _links(found: list[tuple[int, int]]) -> pa.Table:
+    pairs = np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _searcher(similarity: float, first: bool) -> Callable:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(t: pa.Table) -> pa.RecordBatch:
-            key, ids, group, size = (t[c].to_numpy() for c in ("key", "set_id", "group", "n_shingles"))
-            places = np.frombuffer(b"".join(t["places"].to_pylist()), np.uint8).reshape(len(t), BATCHES[-1])
-            a, b = sifted_pairs(key, group, size, places, similarity, first)
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], ["a", "b"])
+def _per_bucket(rows: DataFrame, search: Callable[[pa.Table], pa.Table], names: str) -> DataFrame:
+    """``search`` applied to the rows of whole buckets, many buckets at once."""
 
+    def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for b in batches:
-            held = pa.Table.from_batches([b]) if held is None else pa.concat_tables([held, pa.Table.from_batches([b])])
-            key = held["key"].to_numpy()
-            whole = int(np.searchsorted(key, key[-1])) if len(key) else 0  # the last bucket may go on
+            held = pa.Table.from_batches([b] if held is None else [*held.to_batches(), b])
+            key, task = held["key"].to_numpy(), held["task"].to_numpy()
+            whole = int(np.count_nonzero((key != key[-1:]) | (task != task[-1:])))  # the last bucket may go on
             if whole:
-                yield found(held.slice(0, whole))
+                yield from search(held.slice(0, whole)).to_batches()
                 held = held.slice(whole)
         if held is not None and len(held):
-            yield found(held)
+            yield from search(held).to_batches()
+
+    return rows.repartition("key", "task").sortWithinPartitions("key", "task", "set_id").mapInArrow(batch, names)
 
-    return search
 
+def buckets(sets: DataFrame, bands: int) -> DataFrame:
+    """``(key, task, side, set_id)`` of sets that share a band with one of another group.
 
-def candidate_pairs(sets: DataFrame, bands: int, similarity: float, first: bool) -> DataFrame:
-    """Distinct pairs ``(a, b)`` of sets in two groups that share a band and pass the signature test."""
-    rows = sets.select("set_id", "group", F.explode(F.slice("bands", 1, bands)).alias("key"))
+    Large buckets are cut into blocks. Each two blocks have a ``task``, where they are
+    the two sides; one block alone has side 0.
+    """
+    # a key is the band's number and its bytes
+    band = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)),
+        lambda k: F.conv(F.hex(F.concat(*(F.substring("places", ROWS * k + ROWS - i, 1) for i in range(ROWS)))), 16, 10).cast("bigint") + F.shiftleft(k.cast("bigint"), 32),
+    )
+    rows = sets.select("set_id", "group", F.explode(band).alias("key"))
     # buckets with the same members are searched once, and those within one group not at all
-    mark = F.bit_xor(F.xxhash64("set_id"))
-    buckets = rows.groupBy("key").agg(F.count("*").alias("n"), mark.alias("mark"), F.min("group").alias("g"), F.max("group").alias("h"))
-    buckets = buckets.filter("g != h").groupBy("n", "mark").agg(F.min("key").alias("key"))
+    found = rows.groupBy("key").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("mark"), F.min("group").alias("g"), F.max("group").alias("h")
+    )
+    found = found.filter("g != h").groupBy("n", "mark").agg(F.min("key").alias("key"))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-    met = rows.join(buckets, "key").select("key", "set_id", F.explode(F.transform(F.sequence(F.lit(0), blocks - 1), lambda o: F.xxhash64("key", F.least(o, own), F.greatest(o, own)))).alias("met"))
-    met = met.select("set_id", F.col("met").alias("key")).join(sets.select("set_id", "group", "n_shingles", "places"), "set_id")
-    met = met.repartition("key").sortWithinPartitions("key", "set_id")
-    return met.mapInArrow(_searcher(similarity, first), "a bigint, b bigint").distinct()
+    tasks = F.transform(
+        F.sequence(F.lit(0), blocks - 1),
+        lambda o: F.struct((F.least(o, own) * blocks + F.greatest(o, own)).alias("task"), F.signum(o - own).cast("int").alias("side")),
+    )
+    return rows.join(found, "key").select("key", F.explode(tasks).alias("t"), "set_id").select("key", "t.task", "t.side", "set_id")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``percent`` of their union."""
-    bit = F.pmod("id", F.lit(FILTER_BITS))
-    named = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bit.alias("bit"))
-    parts = named.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+def likely_links(sets: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that pass the signature test and would join each bucket of the first bands, likeliest first."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        found, all_of = [], Bucketed(rows, similarity)
+        for share in (*LIKELY, 0):
+            for a, b in all_of.pairs(share * BATCHES[-1]):
+                found += all_of.join(a, b, lambda x, y: True)
+        return _links(found)
+
+    return _per_bucket(buckets(sets, FIRST_BANDS).join(sets, "set_id"), search, "a bigint, b bigint").distinct()
+
+
+def full_sets(docs: DataFrame, ids: DataFrame, words_each: int) -> DataFrame:
+    """``(set_id, shingles)`` of all sets in ``ids`` (set_id) and a few more, from the texts read again."""
+    bit = F.pmod("set_id", F.lit(FILTER_BITS))
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position("bit"))
+    parts = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(bits.alias("bits"))
     wanted = np.zeros(FILTER_BITS + 2 * 32768, bool)
     for r in parts.collect():  # at most FILTER_BITS bits
         found = np.unpackbits(np.frombuffer(r.bits, np.uint8), bitorder="little")
@@ -241,7 +260,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int)
                 [pa.array([i for i, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.list_(pa.int64()))], ["set_id", "shingles"]
             )
 
-    full = docs.select("text").mapInArrow(batch, "set_id bigint, shingles array<bigint>").dropDuplicates(["set_id"])
+    return docs.select("text").mapInArrow(batch, "set_id bigint, shingles array<bigint>").dropDuplicates(["set_id"])
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets share at least ``percent`` of their union."""
+    full = full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), words_each)
     left = full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     right = full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b")).cast("bigint")
@@ -249,6 +273,36 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int)
     return pairs.join(left, "a").join(right, "b").filter(enough).select("a", "b")
 
 
+def other_links(sets: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join all groups of ``sets`` with a link between them, confirmed on full sets within each bucket."""
+
+    def in_question(rows: pa.Table) -> pa.Table:
+        some = np.zeros(len(rows), bool)
+        for a, b in Bucketed(rows, percent / 100).pairs():
+            some[a] = some[b] = True
+        return rows.filter(pa.array(some))
+
+    def search(rows: pa.Table) -> pa.Table:
+        all_of, found = Bucketed(rows, percent / 100), []
+        shingles = rows["shingles"].combine_chunks()
+        values, at = shingles.flatten().to_numpy().view(np.uint64), np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy())])
+
+        def linked(x: int, y: int) -> bool:
+            a, b = values[at[x] : at[x + 1]], values[at[y] : at[y + 1]]
+            both = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+            return 100 * both >= percent * (len(a) + len(b) - both)
+
+        for a, b in all_of.pairs():
+            found += all_of.join(a, b, linked)
+        return _links(found)
+
+    met = buckets(sets, BANDS).join(sets, "set_id").select("key", "task", "side", "set_id", "group", "n_shingles", "places")
+    names = ", ".join(f"{c} {t}" for c, t in met.dtypes)
+    met = cut_lineage(sets.sparkSession, _per_bucket(met, in_question, names))
+    full = full_sets(docs, met.select("set_id"), words_each)
+    return _per_bucket(met.join(full, "set_id"), search, "a bigint, b bigint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, words_each: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -266,17 +320,13 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = cut_lineage(spark, _signed(docs, words_each))
-    of_sets = rows.filter("n_shingles > 0").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "places", "bands")
-    sets = cut_lineage(spark, of_sets)
-    grouped = sets.withColumn("group", F.col("set_id"))
-    tested = links = None
-    for bands, first in ((FIRST_BANDS, True), (BANDS, False)):
-        pairs = candidate_pairs(grouped, bands, percent / 100, first)
-        pairs = cut_lineage(spark, pairs.join(tested, ["a", "b"], "left_anti") if tested else pairs)
-        found = cut_lineage(spark, confirmed(pairs, docs, words_each, percent))
-        tested, links = (tested.union(pairs), links.union(found)) if tested else (pairs, found)
-        joined = cut_lineage(spark, components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group")))
-        grouped = sets.join(joined, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    sets = cut_lineage(spark, rows.filter("n_shingles > 0").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "places"))
+    pairs = cut_lineage(spark, likely_links(sets.withColumn("group", F.col("set_id")), percent / 100))
+    links = cut_lineage(spark, confirmed(pairs, docs, words_each, percent))
+    joined = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+    grouped = cut_lineage(spark, sets.join(joined, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")))
+    links = links.union(cut_lineage(spark, other_links(grouped, docs, words_each, percent)))
+    joined = components(links).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
     least = rows.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least")).join(joined, "set_id", "left")
     least = least.withColumn("group", F.coalesce("group", "set_id"))
     named = least.join(least.groupBy("group").agg(F.min("least").alias("component_id")), "group").select("set_id", "component_id")
