@@ -14,6 +14,7 @@ the information settles. Shards get the totals and classes of their own words ba
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,10 +26,14 @@ from pyspark.sql import functions as F
 from flowsentinel.llm.words import NON_SPACE, text_bytes, text_chunks, word_bounds, word_hashes, words_per_text
 from flowsentinel.session import cut_lineage
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 #: Words that start in a class of their own choice, groups of endings for the rest, and classes.
 FREQUENT, ENDINGS, CLASSES = 1024, 256, 64
 LEAST_GAIN = 1e-4
+#: Words of all shards' lists in one range of hashes.
+PART_WORDS = 1 << 19
+#: Class of words that no training text has.
+UNKNOWN = 255
 #: Stands for the end of a text among word hashes; no word's hash is likely to equal it.
 END = np.uint64(0)
 
@@ -81,18 +86,51 @@ class _Shard:
         return np.where(self.words == END, 0, np.where(frequent[at] == self.words, 1 + at, 1 + FREQUENT + self.endings))
 
 
-def _shard_words(shards: DataFrame) -> DataFrame:
-    """``(shard, word, ending, n)``: how often training texts of the shard have each of its distinct words."""
+def _word_lists(shards: DataFrame) -> DataFrame:
+    """``(part, shard, words, endings, ns)``: each shard's distinct words by ranges of their hashes, with their training counts.
+
+    The ranges are so many that a range's lists of all shards hold about :data:`PART_WORDS` words.
+    """
+    rows = shards.agg(F.sum(F.length("words") / 8)).first()[0] or 0
+    bits = max(0, math.ceil(math.log2(max(rows, 1) / PART_WORDS)))
 
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row in b.to_pylist():
                 s = _Shard(row)
                 n = np.bincount(s.tokens, np.repeat(~s.held_out, s.sizes), len(s.words)).astype(np.int64)
-                columns = [np.full(len(n), row["shard"]), s.words.view(np.int64), s.endings, n]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "word", "ending", "n"])
+                part = (s.words >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(n), np.int64)
+                parts, first = np.unique(part, return_index=True)
+                cut = [x.tobytes() for column in (s.words, s.endings, n) for x in np.split(column, first[1:])]
+                columns = [pa.array(cut[i * len(parts) : (i + 1) * len(parts)], pa.binary()) for i in range(3)]
+                yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), row["shard"])), *columns], names)
+
+    names = ["part", "shard", "words", "endings", "ns"]
+    return shards.mapInArrow(batch, "part bigint, shard bigint, words binary, endings binary, ns binary")
+
 
-    return shards.mapInArrow(batch, "shard bigint, word bigint, ending bigint, n bigint")
+def _column(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+
+
+LEARNED = "part bigint, words binary, ns binary, classes binary"
+
+
+def _totals(rows: pa.Table) -> pa.Table:
+    """The training words of one range with their counts and endings, and the most frequent of them."""
+    words, one, row = np.unique(_column(rows, "words", np.uint64), return_index=True, return_inverse=True)
+    n = np.bincount(row, _column(rows, "ns", np.int64), len(words)).astype(np.int64)
+    words, n, endings = words[n > 0], n[n > 0], _column(rows, "endings", np.int64)[one][n > 0]
+    ids = words.view(np.int64)
+    top = np.lexsort((ids, -n))
+    top = top[words[top] != END][:FREQUENT]
+    values = [words.tobytes(), n.tobytes(), endings.tobytes()]
+    kind = pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))
+    return pa.table(
+        {"part": rows["part"][:1]}
+        | {k: pa.array([v], pa.binary()) for k, v in zip(("words", "ns", "endings"), values, strict=True)}
+        | {"n": [int(n.sum())], "v": [len(n)], "top": pa.array([[{"word": int(ids[i]), "n": int(n[i])} for i in top]], kind)}
+    )
 
 
 def _neighbours(shards: DataFrame, frequent: np.ndarray) -> np.ndarray:
@@ -159,75 +197,132 @@ def exchange_classes(table: np.ndarray, classes: int) -> np.ndarray:
 
 
 def _start(totals: DataFrame, frequent: np.ndarray, classes: np.ndarray) -> DataFrame:
-    """``(word, n, class)``: each training word with the class of its item."""
+    """What is learned at first: each training word with the class of its item."""
 
     def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            s = _Shard.__new__(_Shard)
-            s.words, s.endings = b["word"].to_numpy().view(np.uint64), b["ending"].to_numpy()
-            yield pa.RecordBatch.from_arrays([b["word"], b["n"], pa.array(classes[s.items(frequent)])], ["word", "n", "class"])
-
-    return totals.select("word", "n", "ending").mapInArrow(batch, "word bigint, n bigint, class bigint")
-
-
-def _with_words(shards: DataFrame, words: DataFrame, learned: DataFrame):
-    """Every shard beside what is learned of its distinct words."""
-    return shards.groupBy("shard").cogroup(words.select("shard", "word").join(learned, "word").groupBy("shard"))
-
-
-def _beside(shard: pa.Table, learned: pa.Table) -> pa.Table:
-    """``(word, class, side, n)``: how often a class follows a training word (``side`` is the class) or precedes it (plus :data:`CLASSES`)."""
-    s = _Shard(shard.to_pylist()[0])
-    of = np.zeros(len(s.words), np.int64)
-    of[np.searchsorted(s.words, learned["word"].to_numpy().view(np.uint64))] = learned["class"].to_numpy()
+            of = []
+            for words, endings in zip(b["words"].to_pylist(), b["endings"].to_pylist(), strict=True):
+                s = _Shard.__new__(_Shard)
+                s.words, s.endings = np.frombuffer(words, np.uint64), np.frombuffer(endings, np.int64)
+                of.append(classes[s.items(frequent)].astype(np.uint8).tobytes())
+            yield pa.RecordBatch.from_arrays([b["part"], b["words"], b["ns"], pa.array(of, pa.binary())], ["part", "words", "ns", "classes"])
+
+    return totals.select("part", "words", "ns", "endings").mapInArrow(batch, LEARNED)
+
+
+def _told(lists: DataFrame, learned: DataFrame, counts: bool) -> DataFrame:
+    """``(shard, part, classes, ns)``: what is learned of each shard's words, in their order; ``ns`` is empty without ``counts``."""
+
+    def tell(lists: pa.Table, learned: pa.Table) -> pa.Table:
+        known, of = _column(learned, "words", np.uint64), np.append(_column(learned, "classes", np.uint8), UNKNOWN)
+        n = np.append(_column(learned, "ns", np.int64), 0)
+        classes, ns = [], []
+        for words in lists["words"].to_pylist():
+            words = np.frombuffer(words, np.uint64)
+            at = np.searchsorted(known, words)
+            at[at < len(known)] = np.where(known[at[at < len(known)]] == words[at < len(known)], at[at < len(known)], len(known))
+            classes.append(of[at].astype(np.uint8).tobytes())
+            ns.append(n[at].tobytes() if counts else b"")
+        return pa.table({"shard": lists["shard"], "part": lists["part"], "classes": pa.array(classes, pa.binary()), "ns": pa.array(ns, pa.binary())})
+
+    both = lists.select("part", "shard", "words").groupBy("part").cogroup(learned.groupBy("part"))
+    return both.applyInArrow(tell, "shard bigint, part bigint, classes binary, ns binary")
+
+
+def _beside(shard: pa.Table, told: pa.Table) -> pa.Table:
+    """``(part, shard, sizes, sides)``: which classes stand beside each of a shard's words in training texts.
+
+    ``sides`` holds pairs of bytes and ``sizes`` each word's number of them. The first
+    byte is a class that follows, or one that precedes plus :data:`CLASSES`; the second
+    is how often, and a larger number takes several pairs. The row of part -1 has the
+    number of times class follows class.
+    """
+    s, told = _Shard(shard.to_pylist()[0]), told.sort_by("part")
+    of = _column(told, "classes", np.uint8).astype(np.int64)
+    of[of == UNKNOWN] = 0  # only held-out texts have them
     token = of[s.tokens]
     train = np.repeat(~s.held_out, s.sizes)
     inner = train.copy()
     inner[np.cumsum(s.sizes) - s.sizes] = False
-    preceded = s.tokens[train].astype(np.int64) * 2 * CLASSES + CLASSES + np.concatenate([[0], token[:-1]])[train]
+    before = np.concatenate([[0], token[:-1]])[train]
+    preceded = s.tokens[train].astype(np.int64) * 2 * CLASSES + CLASSES + before
     followed = s.tokens[:-1][inner[1:]].astype(np.int64) * 2 * CLASSES + token[1:][inner[1:]]
     found, n = np.unique(np.concatenate([preceded, followed]), return_counts=True)
-    word = found // (2 * CLASSES)
-    columns = [s.words[word].view(np.int64), of[word], found % (2 * CLASSES), n]
-    return pa.Table.from_arrays([pa.array(c) for c in columns], ["word", "class", "side", "n"])
+    times = -(-n // 255)
+    count = np.full(int(times.sum()), 255)
+    count[np.cumsum(times) - 1] = n - 255 * (times - 1)
+    found = np.repeat(found, times)
+    sizes = np.bincount(found // (2 * CLASSES), minlength=len(s.words)).astype(np.int32)
+    sides = np.stack([found % (2 * CLASSES), count], axis=1).astype(np.uint8)
+    ends = np.cumsum([len(c) for c in told["classes"].to_pylist()])[:-1]
+    pairs = np.bincount(before * CLASSES + token[train], minlength=CLASSES * CLASSES).astype(np.int64).tobytes()
+    values = {"sizes": np.split(sizes, ends), "sides": np.split(sides, np.append(0, np.cumsum(sizes))[ends])}
+    return pa.table(
+        {"part": [*told["part"].to_pylist(), -1], "shard": [*told["shard"].to_pylist(), -1]}
+        | {k: pa.array([*(x.tobytes() for x in v), pairs if k == "sides" else b""], pa.binary()) for k, v in values.items()}
+    )
+
+
+def _class_pairs(beside: DataFrame) -> np.ndarray:
+    """How often class follows class in all training texts."""
+
+    def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((np.frombuffer(t.as_py(), np.int64) for b in batches for t in b.column(0)), np.zeros(CLASSES * CLASSES, np.int64))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["pair", "n"])
+
+    tables = beside.filter("part < 0").select("sides")
+    found = tables.mapInArrow(batch, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(CLASSES * CLASSES)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return pairs.reshape(CLASSES, CLASSES)
 
 
-def _moved(counts: DataFrame, pairs: np.ndarray) -> DataFrame:
-    """``(word, n, class)`` with each word in the class whose neighbours are most like its own."""
+def _moved(lists: DataFrame, beside: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """What is learned next: each word in the class whose neighbours are most like its own."""
     after = np.log((pairs + 0.1) / (pairs.sum(1, keepdims=True) + 0.1 * CLASSES))
     before = np.log((pairs + 0.1) / (pairs.sum(0) + 0.1 * CLASSES))
     fit = np.concatenate([after.T, before])
 
-    def batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            beside = np.zeros((b.num_rows, 2 * CLASSES))
-            row = np.repeat(np.arange(b.num_rows), b["sides"].value_lengths().to_numpy())
-            beside[row, b["sides"].flatten().to_numpy()] = b["ns"].flatten().to_numpy()
-            gain = beside @ fit
-            gain[:, 0] = -np.inf
-            best = np.where(b["word"].to_numpy() == 0, 0, gain.argmax(1))
-            n = beside[:, CLASSES:].sum(1).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([b["word"], pa.array(n), pa.array(best)], ["word", "n", "class"])
+    def move(lists: pa.Table, beside: pa.Table) -> pa.Table:
+        lists, beside = lists.sort_by("shard"), beside.sort_by("shard")
+        words, row = np.unique(_column(lists, "words", np.uint64), return_inverse=True)
+        side, n = _column(beside, "sides", np.uint8).reshape(-1, 2).T
+        cell = np.repeat(row, _column(beside, "sizes", np.int32)) * 2 * CLASSES + side
+        counts = np.bincount(cell, n, len(words) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+        total = counts[:, CLASSES:].sum(1).astype(np.int64)
+        gain = counts @ fit
+        gain[:, 0] = -np.inf
+        best, some = np.where(words == END, 0, gain.argmax(1)), total > 0
+        values = [words[some].tobytes(), total[some].tobytes(), best[some].astype(np.uint8).tobytes()]
+        return pa.table({"part": lists["part"][:1]} | {k: pa.array([v], pa.binary()) for k, v in zip(("words", "ns", "classes"), values, strict=True)})
 
-    lists = counts.groupBy("word").agg(F.collect_list("side").alias("sides"), F.collect_list("n").alias("ns"))
-    return lists.mapInArrow(batch, "word bigint, n bigint, class bigint")
+    both = lists.select("part", "shard", "words").groupBy("part").cogroup(beside.filter("part >= 0").groupBy("part"))
+    return both.applyInArrow(move, LEARNED)
 
 
-def settled_classes(shards: DataFrame, words: DataFrame, learned: DataFrame) -> tuple[DataFrame, np.ndarray]:
+def settled_classes(shards: DataFrame, lists: DataFrame, learned: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """``learned`` with every word moved until a round gains less than :data:`LEAST_GAIN` a token, and how often class follows class."""
     spark, kept, most = shards.sparkSession, None, -np.inf
     while True:
         learned = cut_lineage(spark, learned)
-        beside = _with_words(shards, words, learned).applyInArrow(_beside, "word bigint, class bigint, side bigint, n bigint")
-        counts = cut_lineage(spark, beside.groupBy("word", "class", "side").agg(F.sum("n").alias("n")))
-        found = counts.filter(F.col("side") >= CLASSES).groupBy("side", "class").agg(F.sum("n").alias("n")).toArrow()
-        pairs = np.zeros((CLASSES, CLASSES))
-        pairs[found["side"].to_numpy() - CLASSES, found["class"].to_numpy()] = found["n"].to_numpy()
+        both = shards.groupBy("shard").cogroup(_told(lists, learned, counts=False).groupBy("shard"))
+        beside = cut_lineage(spark, both.applyInArrow(_beside, "part bigint, shard bigint, sizes binary, sides binary"))
+        pairs = _class_pairs(beside)
         information = _h(pairs).sum() - _h(pairs.sum(0)).sum() - _h(pairs.sum(1)).sum()
         if kept and not information > most + LEAST_GAIN * pairs.sum():
             return kept
         kept, most = (learned, pairs), information
-        learned = _moved(counts, pairs)
+        learned = _moved(lists, beside, pairs)
+        spark._jvm.System.gc()  # lets Spark remove the files of earlier rounds
+
+
+def _class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(class, v)``: how many distinct words are in each class."""
+    for b in batches:
+        v = np.bincount(np.frombuffer(b"".join(b["classes"].to_pylist()), np.uint8), minlength=CLASSES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(v)], ["class", "v"])
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,30 +337,29 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     shards = cut_lineage(spark, encode_shards(docs, held_out, id_col, text_col))
-    words = _shard_words(shards)
-    totals = cut_lineage(spark, words.groupBy("word").agg(F.sum("n").alias("n"), F.first("ending").alias("ending")).filter("n > 0"))
-    top = totals.filter(F.col("word") != 0).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    lists = cut_lineage(spark, _word_lists(shards))
+    names = "part bigint, words binary, ns binary, endings binary, n bigint, v bigint, top array<struct<word:bigint,n:bigint>>"
+    totals = cut_lineage(spark, lists.groupBy("part").applyInArrow(_totals, names))
+    top = totals.select(F.inline("top")).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     frequent = np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
     table = _neighbours(shards, frequent)
     classes = exchange_classes(table, CLASSES)
 
-    learned, pairs = settled_classes(shards, words, _start(totals, frequent, classes))
+    learned, pairs = settled_classes(shards, lists, _start(totals, frequent, classes))
     follow = np.log10((pairs + 0.1) / (pairs.sum(1, keepdims=True) + 0.1 * CLASSES))
     # Tokens and distinct words of every class, for the chance of a word within it.
     sizes = np.zeros(CLASSES)
-    for r in learned.groupBy("class").agg(F.count("*").alias("v")).collect():
+    for r in learned.mapInArrow(_class_sizes, "class bigint, v bigint").groupBy("class").agg(F.sum("v").alias("v")).collect():
         sizes[r["class"]] = r.v
     within = np.log10(pairs.sum(0) + sizes + 1)
-    n_all, v_all = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_all, v_all = totals.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     model = spark.sparkContext.broadcast((frequent, classes, follow, within))
 
-    def score(key: tuple, shard: pa.Table, counts: pa.Table) -> pa.Table:
+    def score(key: tuple, shard: pa.Table, told: pa.Table) -> pa.Table:
         frequent, classes, follow, within = model.value
-        s = _Shard(shard.to_pylist()[0])
-        known = np.zeros(len(s.words))
-        of = classes[s.items(frequent)]  # for words that no training text has
-        at = np.searchsorted(s.words, counts["word"].to_numpy().view(np.uint64))
-        known[at], of[at] = counts["n"].to_numpy(), counts["class"].to_numpy()
+        s, told = _Shard(shard.to_pylist()[0]), told.sort_by("part")
+        known, of = _column(told, "ns", np.int64), _column(told, "classes", np.uint8)
+        of = np.where(of == UNKNOWN, classes[s.items(frequent)], of)  # for words that no training text has
         token = of[s.tokens]
         seen = np.log10(known + 1)
         first = np.cumsum(s.sizes) - s.sizes
@@ -283,7 +377,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         return pa.Table.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     # the word's own shards learn its total; words that only held-out texts have stay unknown
-    return _with_words(shards, words, learned).applyInArrow(
+    return shards.groupBy("shard").cogroup(_told(lists, learned, counts=True).groupBy("shard")).applyInArrow(
         score,
         f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
