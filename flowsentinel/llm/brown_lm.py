@@ -10,17 +10,19 @@ letters, gives the classes to start from. Then every word of the corpus moves: s
 of texts count which classes stand beside each of their words, the counts are added up
 over all shards, and each word goes to the class that fits its neighbours best, until
 the information settles. Shards get the totals and classes of their own words back.
+Words travel in packed lists, one for each shard and range of word hashes.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentinel.llm.words import NON_SPACE, text_bytes, text_chunks, word_bounds, word_hashes, words_per_text
@@ -101,7 +103,7 @@ def _word_lists(shards: DataFrame) -> DataFrame:
                 n = np.bincount(s.tokens, np.repeat(~s.held_out, s.sizes), len(s.words)).astype(np.int64)
                 part = (s.words >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(n), np.int64)
                 parts, first = np.unique(part, return_index=True)
-                cut = [x.tobytes() for column in (s.words, s.endings, n) for x in np.split(column, first[1:])]
+                cut = [x.tobytes() for column in (s.words, s.endings.astype(np.uint16), n.astype(np.int32)) for x in np.split(column, first[1:])]
                 columns = [pa.array(cut[i * len(parts) : (i + 1) * len(parts)], pa.binary()) for i in range(3)]
                 yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), row["shard"])), *columns], names)
 
@@ -119,8 +121,9 @@ LEARNED = "part bigint, words binary, ns binary, classes binary"
 def _totals(rows: pa.Table) -> pa.Table:
     """The training words of one range with their counts and endings, and the most frequent of them."""
     words, one, row = np.unique(_column(rows, "words", np.uint64), return_index=True, return_inverse=True)
-    n = np.bincount(row, _column(rows, "ns", np.int64), len(words)).astype(np.int64)
-    words, n, endings = words[n > 0], n[n > 0], _column(rows, "endings", np.int64)[one][n > 0]
+    n = np.bincount(row, _column(rows, "ns", np.int32), len(words)).astype(np.int64)
+    endings = _column(rows, "endings", np.uint16)[one][n > 0].astype(np.int64)
+    words, n = words[n > 0], n[n > 0]
     ids = words.view(np.int64)
     top = np.lexsort((ids, -n))
     top = top[words[top] != END][:FREQUENT]
@@ -302,20 +305,34 @@ def _moved(lists: DataFrame, beside: DataFrame, pairs: np.ndarray) -> DataFrame:
     return both.applyInArrow(move, LEARNED)
 
 
+def _neighbour_classes(shards: DataFrame, lists: DataFrame, learned: DataFrame) -> DataFrame:
+    both = shards.groupBy("shard").cogroup(_told(lists, learned, counts=False).groupBy("shard"))
+    return cut_lineage(shards.sparkSession, both.applyInArrow(_beside, "part bigint, shard bigint, sizes binary, sides binary"))
+
+
+def _free_files(spark: SparkSession) -> None:
+    """Let Spark remove the shuffles and checkpoints of tables that nothing refers to any more.
+
+    It does so once they are collected, which would otherwise come long after the last round.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def settled_classes(shards: DataFrame, lists: DataFrame, learned: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """``learned`` with every word moved until a round gains less than :data:`LEAST_GAIN` a token, and how often class follows class."""
     spark, kept, most = shards.sparkSession, None, -np.inf
     while True:
-        learned = cut_lineage(spark, learned)
-        both = shards.groupBy("shard").cogroup(_told(lists, learned, counts=False).groupBy("shard"))
-        beside = cut_lineage(spark, both.applyInArrow(_beside, "part bigint, shard bigint, sizes binary, sides binary"))
+        learned, beside = cut_lineage(spark, learned), None
+        _free_files(spark)
+        beside = _neighbour_classes(shards, lists, learned)
+        _free_files(spark)
         pairs = _class_pairs(beside)
         information = _h(pairs).sum() - _h(pairs.sum(0)).sum() - _h(pairs.sum(1)).sum()
         if kept and not information > most + LEAST_GAIN * pairs.sum():
             return kept
         kept, most = (learned, pairs), information
         learned = _moved(lists, beside, pairs)
-        spark._jvm.System.gc()  # lets Spark remove the files of earlier rounds
 
 
 def _class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
