@@ -330,6 +330,8 @@ def settled_classes(shards: DataFrame, lists: DataFrame, learned: DataFrame) ->
         pairs = _class_pairs(beside)
         information = _h(pairs).sum() - _h(pairs.sum(0)).sum() - _h(pairs.sum(1)).sum()
         if kept and not information > most + LEAST_GAIN * pairs.sum():
+            beside = learned = None
+            _free_files(spark)
             return kept
         kept, most = (learned, pairs), information
         learned = _moved(lists, beside, pairs)
