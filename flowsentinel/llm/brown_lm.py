@@ -10,7 +10,8 @@ letters, gives the classes to start from. Then every word of the corpus moves: s
 of texts count which classes stand beside each of their words, the counts are added up
 over all shards, and each word goes to the class that fits its neighbours best, until
 the information settles. Shards get the totals and classes of their own words back.
-Words travel in packed lists, one for each shard and range of word hashes.
+Words travel in packed lists, one for each shard and range of word hashes. Texts and
+lists are placed once by shard and by range; later rounds only send what they learn.
 """
 
 from __future__ import annotations
@@ -40,6 +41,17 @@ UNKNOWN = 255
 END = np.uint64(0)
 
 
+def _placed(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """``df`` written with all rows of a ``key`` in one partition, so that grouping by it moves none of them again."""
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")  # what an adaptive plan writes does not say how its rows lie
+    try:
+        return cut_lineage(df.sparkSession, df.repartition(partitions, key))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def encode_shards(docs: DataFrame, held_out: Column, id_col: str, text_col: str) -> DataFrame:
     """One row a shard: its documents, its distinct words, and each token as a place among those."""
     kind = docs.schema[id_col].dataType.simpleString()
@@ -108,7 +120,8 @@ def _word_lists(shards: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), row["shard"])), *columns], names)
 
     names = ["part", "shard", "words", "endings", "ns"]
-    return shards.mapInArrow(batch, "part bigint, shard bigint, words binary, endings binary, ns binary")
+    lists = shards.mapInArrow(batch, "part bigint, shard bigint, words binary, endings binary, ns binary")
+    return _placed(lists, "part", 2 << bits)
 
 
 def _column(rows: pa.Table, name: str, kind: type) -> np.ndarray:
@@ -355,8 +368,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
-    shards = cut_lineage(spark, encode_shards(docs, held_out, id_col, text_col))
-    lists = cut_lineage(spark, _word_lists(shards))
+    shards = encode_shards(docs, held_out, id_col, text_col)
+    shards = _placed(shards, "shard", max(1, 2 * shards.rdd.getNumPartitions()))
+    _free_files(spark)
+    lists = _word_lists(shards)
     names = "part bigint, words binary, ns binary, endings binary, n bigint, v bigint, top array<struct<word:bigint,n:bigint>>"
     totals = cut_lineage(spark, lists.groupBy("part").applyInArrow(_totals, names))
     top = totals.select(F.inline("top")).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
