@@ -2,7 +2,9 @@
 
 Flow times are instants (``timestamp``). Local wall-clock values are
 ``timestamp_ntz`` obtained with ``convert_timezone``, so rendering and date
-arithmetic give the same answer whatever ``spark.sql.session.timeZone`` is.
+arithmetic give the same answer whatever ``spark.sql.session.timeZone`` is. A plain
+cast between the two would pass through the session's local time, where one hour a
+year comes twice and another never.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ DEFAULT_ZONE = "Asia/Shanghai"
 ISO_MILLIS_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
 ISO_SECONDS_UTC = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 LOCAL_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+LOCAL_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 TIME_OF_DAY = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
 
@@ -38,19 +41,24 @@ def parse_iso_seconds_utc(text: Column | str) -> Column:
 
 def parse_local_seconds(text: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Instant of ``yyyy-MM-dd HH:mm:ss`` text read as wall-clock time in ``zone``."""
-    text = _as_col(text)
-    wall = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-    return F.when(text.rlike(LOCAL_SECONDS), from_wallclock(wall, zone))
+    return F.when(_as_col(text).rlike(LOCAL_SECONDS), parse_with_pattern(text, "yyyy-MM-dd HH:mm:ss", zone))
+
+
+def utc_wallclock(ts: Column | str) -> Column:
+    """UTC wall-clock time of instant ``ts``, as ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_as_col(ts).cast("timestamp")), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def to_wallclock(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Wall-clock time of instant ``ts`` in ``zone``, as ``timestamp_ntz``."""
-    return F.convert_timezone(None, F.lit(zone), _as_col(ts).cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wallclock(ts))
 
 
 def from_wallclock(wall: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """Instant whose wall-clock time in ``zone`` is ``wall`` (a ``timestamp_ntz``)."""
-    return F.convert_timezone(F.lit(zone), F.current_timezone(), _as_col(wall)).cast("timestamp")
+    utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), _as_col(wall))
+    minutes = (F.unix_date(F.to_date(utc)).cast("bigint") * 24 + F.hour(utc)) * 60 + F.minute(utc)
+    return F.timestamp_micros(minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), utc) * 1_000_000).cast("bigint"))
 
 
 def local_date(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
@@ -58,7 +66,11 @@ def local_date(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def local_text(ts: Column | str, pattern: str, zone: str = DEFAULT_ZONE) -> Column:
-    return F.date_format(to_wallclock(ts, zone), pattern)
+    """Local time as text; ``pattern`` is any stretch of :data:`LOCAL_PATTERN`."""
+    # date_format would read the wall-clock time as one of the session's zone.
+    text = to_wallclock(ts, zone).cast("string")
+    whole = F.rpad(F.when(F.length(text) > 19, text).otherwise(F.concat(text, F.lit("."))), 23, "0")
+    return F.substring(whole, LOCAL_PATTERN.index(pattern) + 1, len(pattern))
 
 
 def time_of_day(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
@@ -99,5 +111,6 @@ def from_day_number(day: Column | str) -> Column:
 
 def parse_with_pattern(text: Column | str, pattern: str, zone: str = DEFAULT_ZONE) -> Column:
     """Instant of text in any datetime ``pattern`` read as wall-clock time in ``zone``; null when it does not fit."""
-    wall = F.try_to_timestamp(_as_col(text), F.lit(pattern)).cast("timestamp_ntz")
-    return from_wallclock(wall, zone)
+    # Read as UTC first: the session's own zone may lack the hour that the text names.
+    as_utc = F.try_to_timestamp(F.concat(_as_col(text), F.lit("Z")), F.lit(f"{pattern}X"))
+    return from_wallclock(utc_wallclock(as_utc), zone)

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from flowsentinel.functions.timecols import local_text
 from flowsentinel.operators.records import ALARM_TYPES, RECORD_COLUMNS, alarm_messages
 from flowsentinel.plans.audit import Audit, AuditSettings
 from flowsentinel.session import cut_lineage
@@ -84,7 +85,7 @@ def read_message_topic(spark: SparkSession, servers: str, topic: str, starting:
 
 
 def _day(ts: str = "event_time"):
-    return F.date_format(F.col(ts).cast("timestamp_ntz"), "yyyy-MM-dd")
+    return local_text(ts, "yyyy-MM-dd", "UTC")
 
 
 class StreamingAudit:
@@ -195,7 +196,7 @@ class StreamingAudit:
         before = counts.filter(F.col("event_time") < t_min)
         if longest_s is not None:
             earliest = F.timestamp_micros(F.unix_micros(t_min) - F.lit(longest_s * 1_000_000))
-            first_day = F.date_format(earliest.cast("timestamp_ntz"), "yyyy-MM-dd")
+            first_day = local_text(earliest, "yyyy-MM-dd", "UTC")
             before = before.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= earliest))
         last = before.groupBy(*keys).agg(
             F.max(F.struct("event_time", "flow_id", "window_start", F.col(count).alias("count"), "burst")).alias("_l")
@@ -230,7 +231,7 @@ class StreamingAudit:
         no_bindings = spark.createDataFrame([], newly.login_bindings_seen().schema)
 
         flows = self.read("flows").drop("batch_id")
-        first_day = F.date_format(t_min.cast("timestamp_ntz"), "yyyy-MM-dd")
+        first_day = local_text(t_min, "yyyy-MM-dd", "UTC")
         changing = flows.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= t_min))
         work = cut_lineage(spark, changing.drop("event_day").dropDuplicates(["flow_id"]))
         longest_s = self._longest_window()

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from flowsentinel.operators.records import ALARM_TYPES, SENSITIVE_BURST
 from flowsentinel.plans.audit import AuditSettings
 from flowsentinel.session import checkpoint_dir
-from flowsentinel.streaming.audit_stream import StreamingAudit, read_message_files
+from flowsentinel.sources.tables import read_table
+from flowsentinel.streaming.audit_stream import MESSAGE_SCHEMA, StreamingAudit, read_message_files
 
 FILES_PER_BATCH = 1000
 
@@ -26,13 +27,17 @@ def consume(
     state_dir: str | None = None,
     refresh_s: float | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    messages_path: str | None = None,
     **settings,
 ) -> StreamingAudit:
-    """Run the audit over all messages not yet consumed under ``state_dir`` (a new folder if not given)."""
+    """Run the audit over all messages not yet consumed under ``state_dir`` (a new folder if not given).
+
+    Messages are read from ``messages_path``, by default the ``flow_messages`` of ``tables_dir``.
+    """
     state_dir = state_dir or f"{checkpoint_dir(spark)}/audit-stream-{uuid.uuid4()}"
     audit = StreamingAudit(spark, tables_dir, f"{state_dir}/state", AuditSettings(**settings), refresh_s)
     # The pattern stands for one file as well as for a folder of files.
-    source = read_message_files(spark, f"{tables_dir}/flow_messages[.]parquet", files_per_batch)
+    source = read_message_files(spark, messages_path or f"{tables_dir}/flow_messages[.]parquet", files_per_batch)
     audit.start(source, f"{state_dir}/progress", {"availableNow": True}).awaitTermination()
     return audit
 
@@ -43,10 +48,19 @@ def audit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_after_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audit stopped and started again: the second run goes on from the progress of the first."""
+    """The audit stopped once half of the messages had arrived, and started again when all were there.
+
+    The second run goes on from the progress and state of the first and reads only the later half.
+    """
     state_dir = f"{checkpoint_dir(spark)}/audit-stream-{uuid.uuid4()}"
-    consume(spark, tables_dir, state_dir)
-    return consume(spark, tables_dir, state_dir).record_table()
+    arrivals = f"{state_dir}/arrivals"
+    messages = read_table(spark, tables_dir, "flow_messages").withColumn("kafka_ts", F.col("kafka_ts").cast("timestamp"))
+    arrived = F.unix_micros("kafka_ts")
+    half = F.lit(messages.agg(F.percentile_approx(arrived, 0.5)).first()[0])
+    for part in (arrived <= half, arrived > half):
+        messages.filter(part).select(*MESSAGE_SCHEMA.names).write.mode("append").parquet(arrivals)
+        audit = consume(spark, tables_dir, state_dir, messages_path=arrivals)
+    return audit.record_table()
 
 
 def wall_clock_rule_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsentinel.plans import queries
 from flowsentinel.sources.tables import read_table
+from flowsentinel.streaming import queries as stream_queries
 from flowsentinel.streaming.audit_stream import StreamingAudit
 from flowsentinel.streaming.day_table import DayTable
 
@@ -34,3 +35,9 @@ def test_killed_batch_is_processed_again(spark, data_dir, tmp_path, monkeypatch,
     found = [r.record_id for r in restarted.record_table().select("record_id").collect()]
     assert set(found) == expected and len(found) == len(expected)
     assert restarted.table("alarms").count() > 0
+
+
+def test_restart_with_later_messages_equals_one_run(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    found = [r.record_id for r in stream_queries.resume_after_restart(spark, tables).select("record_id").collect()]
+    assert sorted(found) == sorted(r.record_id for r in queries.audit_backfill(spark, tables).select("record_id").collect())
