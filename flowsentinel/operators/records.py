@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,9 +88,9 @@ def to_records(
     )
 
 
-def alarm_messages(records: DataFrame) -> DataFrame:
-    """One alarm per abnormal record whose type raises alarms, with its JSON message."""
-    a = records.filter(F.col("record_type").isin(ALARM_TYPES)).select(
+def alarm_messages(records: DataFrame, types: Iterable[str] = ALARM_TYPES) -> DataFrame:
+    """One alarm per record of the given ``types``, with its JSON message."""
+    a = records.filter(F.col("record_type").isin(list(types))).select(
         F.col("record_id").alias("pid"),
         F.col("user_name").alias("username"),
         F.col("level").cast("int").alias("level"),

@@ -36,6 +36,7 @@ from flowsentinel.operators import ranges, routing, rules
 from flowsentinel.operators.asof import DEFAULT_BUCKET_SECONDS, asof_latest
 from flowsentinel.operators.counters import expiring_counter
 from flowsentinel.operators.records import (
+    ALARM_TYPES,
     LOGIN_BURST,
     LOGIN_FAILED,
     NORMAL,
@@ -74,6 +75,8 @@ class AuditSettings:
     # (kafka_ts) instead of the newest versions; sensitive-operation counters
     # are then kept per rule name, since positions change between versions.
     rules_at_arrival: bool = False
+    # Record types that raise alarms, in the batch feed and on the stream.
+    alarm_types: tuple[str, ...] = tuple(ALARM_TYPES)
 
 
 _FINDING = "struct<record_type:string,rule_pos:int,level:int,abnormal:int,area:string,user_name:string>"
@@ -748,4 +751,4 @@ class Audit:
 
     @cached_property
     def alarms(self) -> DataFrame:
-        return alarm_messages(self.records)
+        return alarm_messages(self.records, self.s.alarm_types)

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from flowsentinel.functions.timecols import local_text
-from flowsentinel.operators.records import ALARM_TYPES, RECORD_COLUMNS, alarm_messages
+from flowsentinel.operators.records import RECORD_COLUMNS, alarm_messages
 from flowsentinel.plans.audit import Audit, AuditSettings
 from flowsentinel.session import cut_lineage
 from flowsentinel.sources import messages
@@ -276,9 +276,9 @@ class StreamingAudit:
         sent = self.read("alarms")
         if sent is not None and not sent.filter(F.col("batch_id") == batch_id).isEmpty():
             return  # a retried batch had already sent them
-        now = alarm_messages(records)
+        now = alarm_messages(records, self.settings.alarm_types)
         if previous is not None:
-            before = previous.filter(F.col("record_type").isin(ALARM_TYPES)).select(F.col("record_id").alias("pid"))
+            before = previous.filter(F.col("record_type").isin(list(self.settings.alarm_types))).select(F.col("record_id").alias("pid"))
             raised = now.join(before, "pid", "left_anti").withColumn("action", F.lit("raise"))
             withdrawn = (
                 before.join(now.select("pid"), "pid", "left_anti")

@@ -99,3 +99,8 @@ def test_users_by_url_parameter_and_services_by_endpoint(spark, tables):
     audit = Audit(tables, AuditSettings(match="endpoint", user_param="x"))
     assert {r.user_name for r in audit.successful.select("user_name").collect()} == {"1"}
     assert audit.enriched.count() == 9
+
+
+def test_alarms_of_chosen_types(tables):
+    audit = Audit(tables, AuditSettings(alarm_types=("UNLISTED_IP", "REMOTE_LOGIN")))
+    assert sorted(r.record_type for r in audit.alarms.collect()) == ["REMOTE_LOGIN", "UNLISTED_IP"]
