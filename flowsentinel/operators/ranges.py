@@ -1,9 +1,11 @@
 """Address-range lookups: geolocation and CIDR blocks.
 
 A bare ``between`` join is a nested loop in Spark. The geolocation table is
-turned into an equi-join: each range is exploded into the /16 buckets it
-covers, and addresses join on the bucket before the exact ``between`` test,
-so the plan is a hash join whatever the table's size. Rule-sized range lists
+turned into an equi-join: each range is keyed by the buckets it covers, and addresses
+join on the bucket before the exact ``between`` test, so the plan is a hash join
+whatever the table's size. Buckets are /24, /16 or /8 blocks, by the width of the
+range: a wide range is copied to few buckets, and an address meets few ranges that
+do not hold it. Rule-sized range lists
 (the allow-list, CIDR blocks) are tested as arrays on one broadcast row.
 """
 
@@ -14,21 +16,27 @@ from pyspark.sql import functions as F
 
 from flowsentinel.functions.ipv4 import cidr_bounds, ipv4_to_long
 
-BUCKET_BITS = 16
+#: Address bits below a bucket: /24, /16 and /8 blocks.
+BUCKET_BITS = (8, 16, 24)
 
 
 def geo_buckets(geo: DataFrame) -> DataFrame:
-    """Geolocation ranges keyed by every /16 bucket they cover."""
-    lo = ipv4_to_long("ip_start")
-    hi = ipv4_to_long("ip_end")
-    g = geo.select(lo.alias("g_lo"), hi.alias("g_hi"), "region").filter(
-        F.col("g_lo").isNotNull() & F.col("g_hi").isNotNull() & (F.col("g_lo") <= F.col("g_hi"))
-    )
-    return g.withColumn(
-        "bucket",
-        F.explode(F.sequence(F.shiftright("g_lo", BUCKET_BITS), F.shiftright("g_hi", BUCKET_BITS))),
+    """Geolocation ranges keyed by the buckets they cover, at most 256 each: ``bits`` and ``bucket``."""
+    g = geo.select(ipv4_to_long("ip_start").alias("g_lo"), ipv4_to_long("ip_end").alias("g_hi"), "region").filter(
+        F.col("g_lo") <= F.col("g_hi")
     )
 
+    def covered(bits: int) -> Column:
+        return F.sequence(F.shiftright("g_lo", bits), F.shiftright("g_hi", bits))
+
+    def fits(bits: int) -> Column:
+        return F.shiftright("g_hi", bits) - F.shiftright("g_lo", bits) < 256
+
+    fine, middle, coarse = BUCKET_BITS
+    bits = F.when(fits(fine), fine).when(fits(middle), middle).otherwise(coarse)
+    buckets = F.when(fits(fine), covered(fine)).when(fits(middle), covered(middle)).otherwise(covered(coarse))
+    return g.select("*", bits.alias("bits"), F.explode(buckets).alias("bucket"))
+
 
 def city_of_region(region: Column) -> Column:
     """Second-to-last ``|``-separated field of a region string."""
@@ -38,20 +46,20 @@ def city_of_region(region: Column) -> Column:
 def geolocate(addresses: DataFrame, geo: DataFrame) -> DataFrame:
     """``region`` and ``geo_city`` for each distinct ``client_ip`` of ``addresses``.
 
-    When ranges overlap the one with the greatest start wins. Spark broadcasts the
-    geolocation table if its measured size allows, and else shuffles by bucket.
+    When ranges overlap the one with the greatest start wins, and of those the shortest. Spark
+    broadcasts the geolocation table if its measured size allows, and else shuffles by bucket.
     """
-    ips = addresses.select("client_ip").distinct()
-    ips = ips.withColumn("ip_num", ipv4_to_long("client_ip")).withColumn(
-        "bucket", F.shiftright("ip_num", BUCKET_BITS)
-    )
-    g = geo_buckets(geo)
-    hit = (
-        ips.join(g, (ips["bucket"] == g["bucket"]) & ips["ip_num"].between(g["g_lo"], g["g_hi"]), "left")
+    ips = addresses.select("client_ip").distinct().withColumn("ip_num", ipv4_to_long("client_ip"))
+    keys = F.array(*(F.struct(F.lit(b).alias("bits"), F.shiftright("ip_num", b).alias("bucket")) for b in BUCKET_BITS))
+    found = (
+        ips.select("client_ip", "ip_num", F.inline(keys))
+        .join(geo_buckets(geo), ["bits", "bucket"], "left")
+        .withColumn("_holds", F.col("ip_num").between(F.col("g_lo"), F.col("g_hi")))
         .groupBy("client_ip")
-        .agg(F.max_by(F.col("region"), F.col("g_lo")).alias("region"))
+        .agg(F.max(F.when(F.col("_holds"), F.struct("g_lo", -F.col("g_hi"), "region"))).alias("_m"))
     )
-    return hit.select("client_ip", "region", city_of_region(F.col("region")).alias("geo_city"))
+    region = F.col("_m.region")
+    return found.select("client_ip", region.alias("region"), city_of_region(region).alias("geo_city"))
 
 
 def subnet_membership(addresses: DataFrame, blocks: DataFrame, inclusive: bool = False) -> DataFrame:
