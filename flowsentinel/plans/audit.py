@@ -127,6 +127,7 @@ class Audit:
         login_bindings: DataFrame | None = None,
         rule_row: DataFrame | None = None,
         open_windows: dict[str, DataFrame | None] | None = None,
+        steps: dict[str, DataFrame] | None = None,
     ):
         """``flows`` replaces decoding of ``tables.flow_messages`` (already decoded flows);
         ``login_bindings`` replaces the bindings drawn from this audit's own
@@ -134,7 +135,8 @@ class Audit:
         stream supplies every login seen so far. ``rule_row`` is a rule row
         already built from the same tables (see :attr:`rule_row`). ``open_windows``
         has the counter windows that earlier flows left open, for ``failures`` and
-        for ``sensitive`` operations.
+        for ``sensitive`` operations. ``steps`` gives the rows of further steps that
+        are at hand already, by the step's name; later steps build on them.
         """
         self.t = tables
         self.s = settings or AuditSettings()
@@ -145,6 +147,8 @@ class Audit:
         if rule_row is not None:
             self.__dict__["rule_row"] = rule_row
             self._written.add("rule_row")
+        self.__dict__.update(steps or {})
+        self._written.update(steps or {})
         self._login_bindings = login_bindings
         self._open_windows = open_windows or {}
 
@@ -639,7 +643,8 @@ class Audit:
     @cached_property
     def attributed(self) -> DataFrame:
         """Business rows with the user bound to their address at their time."""
-        self.once("monitored")  # read for logins and for business traffic
+        if "business" not in self._written:
+            self.once("monitored")  # read for logins and for business traffic
         return (
             asof_latest(
                 self.business,
@@ -657,28 +662,28 @@ class Audit:
         return self._sensitive_hits(self.attributed)
 
     @cached_property
-    def sensitive_counts(self) -> DataFrame:
-        """Counter per rule and user (or address when the user is unknown), one row per flow and rule."""
+    def sensitive_operations(self) -> DataFrame:
+        """Attributed flows per sensitive rule they match, with the counter each belongs to."""
         rule_key = F.col("_h.name") if self.s.rules_at_arrival else F.col("_h.rule_pos").cast("string")
-        once = (
-            self._attributed_hits.select(
-                "flow_id", "event_time", "client_ip", "user_name", F.explode("_hits").alias("_h")
-            )
-            .select(
-                "flow_id",
-                F.col("_h.rule_pos").alias("rule_pos"),
-                rule_key.alias("_rule_key"),
-                "event_time",
-                F.col("user_name").isNull().alias("_by_ip"),
-                F.coalesce("user_name", "client_ip").alias("counter_key"),
-                F.col("_h.window_s").alias("window_s"),
-                F.col("_h.window_s").alias("_w"),
-                F.col("_h.threshold").alias("threshold"),
-            )
-            .dropDuplicates(["flow_id", "rule_pos"])
+        return self._attributed_hits.select(
+            "flow_id", "event_time", "client_ip", "user_name", F.explode("_hits").alias("_h")
+        ).select(
+            "flow_id",
+            F.col("_h.rule_pos").alias("rule_pos"),
+            rule_key.alias("_rule_key"),
+            "event_time",
+            F.col("user_name").isNull().alias("_by_ip"),
+            F.coalesce("user_name", "client_ip").alias("counter_key"),
+            F.col("_h.window_s").alias("window_s"),
+            F.col("_h.window_s").alias("_w"),
+            F.col("_h.threshold").alias("threshold"),
         )
+
+    @cached_property
+    def sensitive_counts(self) -> DataFrame:
+        """Counter per rule and user (or address when the user is unknown), one row per flow and rule."""
         counted = expiring_counter(
-            once,
+            self.sensitive_operations.dropDuplicates(["flow_id", "rule_pos"]),
             ["_rule_key", "_by_ip", "counter_key"],
             "_w",
             "threshold",
@@ -741,13 +746,18 @@ class Audit:
         rows = self._attributed_hits.filter(F.col("request").isNotNull() & (F.size("_hits") == 0))
         return to_records(rows, NORMAL, 0, 0)
 
+    @cached_property
+    def business_records(self) -> DataFrame:
+        """Every business-branch record."""
+        return self.sensitive_records.unionByName(self.business_trail)
+
     # ---- outputs ------------------------------------------------------
     @cached_property
     def records(self) -> DataFrame:
         """Every audit record of the run."""
         for step in ("monitored", "login_rows", "attributed"):
             self.once(step)
-        return self.login_audit.unionByName(self.sensitive_records).unionByName(self.business_trail)
+        return self.login_audit.unionByName(self.business_records)
 
     @cached_property
     def alarms(self) -> DataFrame:

@@ -7,18 +7,19 @@ flows already processed. Each micro-batch therefore:
    messages the flow store already holds (redelivered copies);
 2. appends the new flows and the bindings of their successful logins to the
    flow and binding stores (one partition per batch, replaced on retry);
-3. takes ``t_min``, the earliest event time among the new flows. Every record
-   depends only on events at or before its own (in ``(event_time, flow_id)``
-   order), so only flows from ``t_min`` on can change. Each counter goes on from
-   its stored state: the window that its last event before ``t_min`` left open;
-4. runs the batch audit over those flows, with every binding seen so far, and
-   upserts records, counters and user attribution by flow into day partitions;
+3. finds what the new flows can change. A failed login changes its counter's failures
+   from its time on. A successful login may rename later flows of its address; those
+   whose user stays the same go no further. A sensitive operation that is new or has
+   another user changes its users' counters from its time on;
+4. runs the login and the business branch of the audit over these flows alone, each
+   counter going on from the window that its last unchanged event left open, and
+   replaces their records, counts and users;
 5. publishes alarms for records that became abnormal and withdrawals for
    alarms whose record disappeared;
 6. writes the current user of every address that got a login to the key/value store.
 
-In-order input makes ``t_min`` recent and the replay small; a message three
-days late replays three days. All state lives in tables under ``state_dir``
+A message three days late thus recomputes the later events of its own user or address,
+not three days of traffic. All state lives in tables under ``state_dir``
 plus the stream's checkpoint, so a restart resumes where the last finished
 batch left off and a retried batch rewrites the same partitions. Days whose rows change
 are replaced as a whole (:mod:`flowsentinel.streaming.day_table`), so a kill loses none.
@@ -28,6 +29,8 @@ from __future__ import annotations
 
 import os
 import time
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +56,14 @@ MESSAGE_SCHEMA = T.StructType(
 )
 
 STORES = ("flows", "bindings", "records", "failure_counts", "sensitive_counts", "attributed", "quarantine", "alarms", "current_users")
-#: Stores whose rows change with late messages; the others only grow by a batch's own rows.
-REPLACED = ("records", "failure_counts", "sensitive_counts", "attributed")
+#: Stores whose rows change with late messages, with what their rows are replaced by: a flow, or
+#: a flow's records of one branch. The others only grow by a batch's own rows.
+REPLACED = {
+    "records": ["flow_id", "login_branch"],
+    "failure_counts": ["flow_id"],
+    "sensitive_counts": ["flow_id"],
+    "attributed": ["flow_id"],
+}
 
 
 def read_message_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -84,10 +93,25 @@ def read_message_topic(spark: SparkSession, servers: str, topic: str, starting:
     )
 
 
-def _day(ts: str = "event_time"):
+def _day(ts="event_time"):
     return local_text(ts, "yyyy-MM-dd", "UTC")
 
 
+def _with_since(rows: DataFrame, since: DataFrame) -> DataFrame:
+    """``rows`` of the keys in ``since``, with the time from which each key changes."""
+    keys = [c for c in since.columns if c != "since"]
+    s = since.select("since", *(F.col(k).alias(f"_since_{k}") for k in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"_since_{k}")) for k in keys]
+    return rows.join(s, reduce(and_, same)).select(*rows.columns, "since")
+
+
+def _by_branch(login: DataFrame, business: DataFrame, columns: list[str]) -> DataFrame:
+    """These columns of both branches' rows, marked by branch."""
+    return login.select(*columns, F.lit(True).alias("login_branch")).unionByName(
+        business.select(*columns, F.lit(False).alias("login_branch"))
+    )
+
+
 class StreamingAudit:
     """State and per-batch logic of the streaming audit.
 
@@ -111,6 +135,7 @@ class StreamingAudit:
         self.refresh_s = refresh_s
         self._dims: AuditTables | None = None
         self._rule_row: DataFrame | None = None
+        self._longest_s: int | None = None
         self._loaded_at = 0.0
         self.reloads = 0
         self._days = {store: DayTable(spark, self.path(store)) for store in REPLACED}
@@ -151,14 +176,16 @@ class StreamingAudit:
         old = self.read(store)
         if old is None:
             return None
-        return cut_lineage(self.spark, self._touched(old, flows).join(flows.select("flow_id"), "flow_id", "left_semi"))
+        keys = REPLACED.get(store, ["flow_id"])
+        return cut_lineage(self.spark, self._touched(old, flows).join(flows.select(*keys), keys, "left_semi"))
 
     def _upsert(self, store: str, new_rows: DataFrame, flows: DataFrame) -> None:
         """Replace the rows of ``flows`` in the day-partitioned ``store`` by ``new_rows``."""
         new_rows = new_rows.withColumn("event_day", _day())
         old = self.read(store)
         if old is not None:
-            kept = self._touched(old, flows).join(flows.select("flow_id"), "flow_id", "left_anti")
+            keys = REPLACED[store]
+            kept = self._touched(old, flows).join(flows.select(*keys), keys, "left_anti")
             new_rows = kept.unionByName(new_rows.select(*old.columns))
         days = [r.event_day for r in flows.select(_day().alias("event_day")).distinct().collect()]
         self._days[store].replace(new_rows, days)
@@ -169,6 +196,7 @@ class StreamingAudit:
         if self._dims is None or due:
             self._dims = AuditTables.from_dir(self.spark, self.tables_dir)
             self._rule_row = cut_lineage(self.spark, Audit(self._dims, self.settings).rule_row)
+            self._longest_s = self._longest_window()
             self._loaded_at = now
             self.reloads += 1
         return self._dims
@@ -183,27 +211,79 @@ class StreamingAudit:
         finally:
             parsed.unpersist()
 
-    def _open_windows(self, store: str, keys: list[str], count: str, t_min, longest_s: int | None) -> DataFrame | None:
-        """Per counter key, start and count of the window left open before ``t_min``.
+    def _later(self, store: str, since: DataFrame, t_min) -> DataFrame | None:
+        """The rows of ``store`` from each key's ``since`` on; no key changes before ``t_min``."""
+        rows = self.read(store)
+        if rows is None:
+            return None
+        recent = rows.filter(F.col("event_day") >= _day(t_min))
+        return _with_since(recent, since).filter(F.col("event_time") >= F.col("since")).drop("since")
 
-        A window still open at ``t_min`` began at most ``longest_s`` (the longest rule
-        window) earlier, so only those days are read; with a window that never
-        expires the whole store is read.
+    def _open_windows(self, store: str, keys: list[str], count: str, since: DataFrame, t_min) -> DataFrame | None:
+        """Per counter, start and count of the window left open before its key's ``since``.
+
+        A window still open then began at most the longest rule window earlier, so only
+        those days are read; with a window that never expires the whole store is read.
         """
         counts = self.read(store)
         if counts is None:
             return None
-        before = counts.filter(F.col("event_time") < t_min)
+        longest_s = self._longest_s
+        if longest_s is not None:
+            counts = counts.filter(F.col("event_day") >= _day(F.timestamp_micros(F.unix_micros(t_min) - longest_s * 1_000_000)))
+        before = _with_since(counts, since).filter(F.col("event_time") < F.col("since"))
         if longest_s is not None:
-            earliest = F.timestamp_micros(F.unix_micros(t_min) - F.lit(longest_s * 1_000_000))
-            first_day = local_text(earliest, "yyyy-MM-dd", "UTC")
-            before = before.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= earliest))
+            before = before.filter(F.unix_micros("event_time") >= F.unix_micros("since") - longest_s * 1_000_000)
         last = before.groupBy(*keys).agg(
             F.max(F.struct("event_time", "flow_id", "window_start", F.col(count).alias("count"), "burst")).alias("_l")
         )
         still = last.filter(~F.col("_l.burst")).select(*keys, "_l.window_start", "_l.count")
         return cut_lineage(self.spark, still)  # the store is replaced later in the batch
 
+    def _audit(self, **given) -> Audit:
+        return Audit(self._dims, self.settings, rule_row=self._rule_row, **given)
+
+    def _login_part(self, newly: Audit, fresh: DataFrame, t_min) -> tuple[Audit, DataFrame]:
+        """The login branch over the new flows and the stored failures they may change; and those flows."""
+        key = F.coalesce("user_name", "client_ip").alias("counter_key")
+        since = cut_lineage(self.spark, newly.failed.groupBy(key).agg(F.min("event_time").alias("since")))
+        later = self._later("failure_counts", since, t_min)
+        flows = fresh
+        if later is not None:
+            again = self._stored("flows", cut_lineage(self.spark, later.select("flow_id", "event_time")))
+            # What a batch stored before it was cut short is among both.
+            flows = fresh.unionByName(again.select(*fresh.columns)).dropDuplicates(["flow_id"])
+            flows = cut_lineage(self.spark, flows)
+        left_open = self._open_windows("failure_counts", ["counter_key"], "fail_count", since, t_min)
+        return self._audit(flows=flows, open_windows={"failures": left_open}), flows
+
+    def _business_part(self, newly: Audit, fresh: DataFrame, bindings: DataFrame, t_min) -> tuple[Audit, DataFrame]:
+        """The business branch over the flows whose user or counter may change; and the rows with a new user."""
+        traffic = newly.business.select("*", F.lit(True).alias("_fresh"), F.lit(None).cast("string").alias("_was"))
+        bound = newly.login_bindings_seen().groupBy("client_ip").agg(F.min("event_time").alias("since"))
+        later = self._later("attributed", bound, t_min)
+        if later is not None:
+            later = later.join(fresh.select("flow_id"), "flow_id", "left_anti")
+            later = later.select("*", F.lit(False).alias("_fresh"), F.col("user_name").alias("_was"))
+            traffic = traffic.unionByName(later.select(*traffic.columns))
+        named = self._audit(steps={"business": traffic, "bindings": bindings}).attributed
+        named = cut_lineage(self.spark, named.filter(F.col("_fresh") | ~F.col("user_name").eqNullSafe(F.col("_was"))))
+        renamed = named.drop("_fresh", "_was")
+
+        # A renamed operation leaves one user's counter and enters another's.
+        left = named.filter(~F.col("_fresh")).withColumn("user_name", F.col("_was")).select(*renamed.columns)
+        moved = self._audit(steps={"attributed": renamed.unionByName(left)}).sensitive_operations
+        since = cut_lineage(self.spark, moved.groupBy("_by_ip", "counter_key").agg(F.min("event_time").alias("since")))
+        later = self._later("sensitive_counts", since, t_min)
+        rows = renamed
+        if later is not None:
+            again = self._stored("attributed", cut_lineage(self.spark, later.select("flow_id", "event_time")))
+            if again is not None:
+                again = again.join(renamed.select("flow_id"), "flow_id", "left_anti")
+                rows = cut_lineage(self.spark, renamed.unionByName(again.select(*renamed.columns)))
+        left_open = self._open_windows("sensitive_counts", ["_rule_key", "_by_ip", "counter_key"], "count", since, t_min)
+        return self._audit(steps={"attributed": rows}, open_windows={"sensitive": left_open}), renamed
+
     def _process(self, parsed: DataFrame, batch_id: int) -> None:
         spark = self.spark
         rejected = parsed.filter(F.col("reason").isNotNull()).select(*messages.QUARANTINE_COLUMNS).dropDuplicates(
@@ -221,43 +301,35 @@ class StreamingAudit:
             fresh = fresh.join(seen, "flow_id", "left_anti")
         fresh = cut_lineage(spark, fresh)
         first_us = fresh.agg(F.min(F.unix_micros("event_time"))).first()[0]
-        dims = self.dims(nonempty=first_us is not None)
+        self.dims(nonempty=first_us is not None)
         if first_us is None:
             return
         t_min = F.timestamp_micros(F.lit(first_us))
         self._write_batch(fresh, "flows", batch_id)
-        newly = Audit(dims, self.settings, flows=fresh, rule_row=self._rule_row)
+        newly = self._audit(flows=fresh)
         self._write_batch(newly.login_bindings_seen(), "bindings", batch_id)
-        no_bindings = spark.createDataFrame([], newly.login_bindings_seen().schema)
-
-        flows = self.read("flows").drop("batch_id")
-        first_day = local_text(t_min, "yyyy-MM-dd", "UTC")
-        changing = flows.filter((F.col("event_day") >= first_day) & (F.col("event_time") >= t_min))
-        work = cut_lineage(spark, changing.drop("event_day").dropDuplicates(["flow_id"]))
-        longest_s = self._longest_window()
-        open_windows = {
-            "failures": self._open_windows("failure_counts", ["counter_key"], "fail_count", t_min, longest_s),
-            "sensitive": self._open_windows(
-                "sensitive_counts", ["_rule_key", "_by_ip", "counter_key"], "count", t_min, longest_s
-            ),
-        }
         known = self.read("bindings")
-        bindings = (no_bindings if known is None else known).select("client_ip", "user_name", "event_time", "flow_id")
-
-        audit = Audit(
-            dims, self.settings, flows=work, login_bindings=bindings, rule_row=self._rule_row, open_windows=open_windows
-        )
-        records = cut_lineage(spark, audit.records.select(*RECORD_COLUMNS))
-        self._upsert("failure_counts", audit.failure_counted, work)
-        self._upsert("sensitive_counts", audit.sensitive_counts, work)
-        self._upsert("attributed", audit.attributed, work)
-        # Alarms come from what records change, so the records are replaced last.
-        self._publish(records, self._stored("records", work), batch_id)
-        self._upsert("records", records, work)
-        if known is not None:
-            bound = known.filter(F.col("batch_id") == batch_id).select("client_ip").distinct()
-            users = audit.latest_user_per_ip.join(bound, "client_ip", "left_semi")
-            self._write_batch(users, "current_users", batch_id, by_day=False)
+        if known is None:
+            known = spark.createDataFrame([], newly.login_bindings_seen().schema).withColumn("batch_id", F.lit(batch_id))
+        seen = self._audit(login_bindings=known.select("client_ip", "user_name", "event_time", "flow_id"))
+        # Only addresses of new flows can get another user.
+        here = fresh.select("client_ip").distinct()
+        bindings = cut_lineage(spark, seen.bindings.join(here, "client_ip", "left_semi"))
+
+        login, login_flows = self._login_part(newly, fresh, t_min)
+        business, renamed = self._business_part(newly, fresh, bindings, t_min)
+        flows = _by_branch(login_flows, business.attributed, ["flow_id", "event_time"])
+        records = cut_lineage(spark, _by_branch(login.login_audit, business.business_records, RECORD_COLUMNS))
+        self._upsert("failure_counts", login.failure_counted, login_flows)
+        self._upsert("sensitive_counts", business.sensitive_counts, business.attributed)
+        # Alarms come from what records change, so they go before the records. The users are
+        # replaced last: a retried batch finds by them whose counters it changes.
+        self._publish(records, self._stored("records", flows), batch_id)
+        self._upsert("records", records, flows)
+        self._upsert("attributed", renamed, renamed)
+        bound = known.filter(F.col("batch_id") == batch_id).select("client_ip").distinct()
+        users = self._audit(steps={"bindings": bindings}).latest_user_per_ip.join(bound, "client_ip", "left_semi")
+        self._write_batch(users, "current_users", batch_id, by_day=False)
 
     def _longest_window(self) -> int | None:
         """Longest counter window of the loaded rules in seconds; None when some window never expires."""

@@ -5,6 +5,7 @@ events fall on one instant, and two made-up rules share the URL of another.
 """
 
 import json
+from collections import Counter
 
 import pytest
 from compare import diff, spark_rows
@@ -60,6 +61,35 @@ def test_any_split_gives_the_batch_tables(spark, tables, tmp_path):
     assert users and users.items() <= kept.items()
 
 
+def test_a_late_message_changes_only_what_depends_on_it(spark, tables, tmp_path):
+    """One failed login and one successful login come last, long after the events that follow them."""
+    messages = read_table(spark, tables, "flow_messages")
+    whole = Audit(AuditTables.from_dir(spark, tables))
+    counted = whole.failure_counts.orderBy("event_time", "flow_id").collect()
+    busiest = Counter(r.counter_key for r in counted).most_common(1)[0][0]
+    failure = next(r for r in counted if r.counter_key == busiest)
+    login = whole.login_bindings_seen().orderBy("event_time", "flow_id").first()
+    flow_id = F.concat_ws(":", "topic", "kafka_partition", "kafka_offset")
+    late = flow_id.isin(failure.flow_id, login.flow_id)
+    stream = StreamingAudit(spark, tables, str(tmp_path))
+    stream.process_batch(messages.filter(~late), 0)
+    first = {r.record_id: r for r in stream.record_table().collect()}
+    stream.process_batch(messages.filter(late), 1)
+    now = stream.record_table().collect()
+    cols, want = spark_rows(whole.records, drop=("processed_at",))
+    _, got = spark_rows(stream.record_table().select(*cols))
+    assert got == want, diff(got, want)
+
+    again = [r for r in now if r.record_id not in first or r.processed_at != first[r.record_id].processed_at]
+    assert 2 < len(again) < len(now) / 4
+    here = [r for r in again if r.client_ip == login.client_ip]
+    users = {r.user_name for r in here} | {first[r.record_id].user_name for r in here if r.record_id in first}
+    for r in again:
+        assert r.event_time >= min(failure.event_time, login.event_time)
+        if r.flow_id not in (failure.flow_id, login.flow_id):
+            assert r.client_ip in (login.client_ip, busiest) or r.user_name in users | {busiest}
+
+
 def test_a_rule_saved_while_running_counts_from_the_next_batch(spark, tables, tmp_path):
     state = str(tmp_path / "stream")
     changed = str(tmp_path / "tables")
