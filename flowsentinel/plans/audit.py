@@ -75,6 +75,9 @@ class AuditSettings:
     # (kafka_ts) instead of the newest versions; sensitive-operation counters
     # are then kept per rule name, since positions change between versions.
     rules_at_arrival: bool = False
+    # Sensitive operations count per rule and user ("rule"), or per user over all rules
+    # with one more counter for all unknown users ("user"; batch audits only).
+    counter_scope: str = "rule"
     # Record types that raise alarms, in the batch feed and on the stream.
     alarm_types: tuple[str, ...] = tuple(ALARM_TYPES)
 
@@ -731,7 +734,10 @@ class Audit:
         rows = self._attributed_hits.select(*self.attributed.columns, F.explode("_hits").alias("_h")).withColumn(
             "rule_pos", F.col("_h.rule_pos")
         )
-        rows = rows.join(self.sensitive_counts.select("flow_id", "rule_pos", "burst"), ["flow_id", "rule_pos"], "left")
+        if self.s.counter_scope not in ("rule", "user"):
+            raise ValueError(f"counter_scope must be 'rule' or 'user', not {self.s.counter_scope!r}")
+        counts = self.sensitive_counts if self.s.counter_scope == "rule" else self.shared_sensitive_counts()
+        rows = rows.join(counts.select("flow_id", "rule_pos", "burst"), ["flow_id", "rule_pos"], "left")
         burst = F.coalesce(F.col("burst"), F.lit(False))
         return to_records(
             rows,

@@ -6,6 +6,7 @@ Each function takes a Spark session and the folder of input tables, like those o
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,13 +171,25 @@ def takeover_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return suspects.join(counts, "flow_id").select(*suspects.columns, "business_flows", "sensitive_flows")
 
 
+def _differing_findings(plain: Audit, others: dict, name: str, finding: list[str]) -> DataFrame:
+    """Findings that ``plain`` or one of ``others`` has alone: the other's key as ``name``, and ``in_plain``."""
+
+    def findings(a: Audit, run) -> DataFrame:
+        return a.records.filter("abnormal = 1").select(*finding, F.lit(run).alias("run"))
+
+    runs = [findings(plain, None)] + [findings(a, run) for run, a in others.items()]
+    per_finding = reduce(DataFrame.unionByName, runs).groupBy(*finding).agg(
+        F.collect_set("run").alias("runs"), F.max(F.col("run").isNull()).alias("in_plain")
+    )
+    differing = F.filter(F.array(*map(F.lit, others)), lambda run: F.array_contains(F.col("runs"), run) != F.col("in_plain"))
+    return per_finding.select(F.explode(differing).alias(name), *finding, "in_plain")
+
+
 def rule_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Findings that the latest edit of each rule model added or removed, over all stored flows."""
     newest = Audit.from_dir(spark, base_dir)
     finding = ["flow_id", "subsystem_id", "device_id", "record_type"]
-
-    def findings(a: Audit, run: int) -> DataFrame:
-        return a.records.filter("abnormal = 1").select(*finding, F.lit(run).alias("run"))
+    monitored = newest.once("monitored")  # does not depend on rules
 
     def before_edit(model: int) -> Audit:
         """The audit without the newest version of ``model``; with all versions if it has one."""
@@ -186,16 +199,36 @@ def rule_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
         dropped = last.select(F.lit(model).alias("model_id"), F.col("_last").alias("version_id"))
         kept = versions.join(F.broadcast(dropped), ["model_id", "version_id"], "left_anti").select(*versions.columns)
         tables = {name: getattr(newest.t, name) for name in TABLE_NAMES} | {"model_versions": kept}
-        return Audit(AuditTables(**tables), newest.s, flows=newest.flows)
-
-    runs = [findings(newest, 0)] + [findings(before_edit(m), m) for m in rules.RULE_FIELDS]
-    per_finding = reduce(DataFrame.unionByName, runs).groupBy(*finding).agg(F.collect_set("run").alias("runs"))
-    now = F.array_contains("runs", 0)
-    models = F.array(*map(F.lit, rules.RULE_FIELDS))
-    differing = F.filter(models, lambda m: F.array_contains(F.col("runs"), m) != now)
-    return per_finding.select(
-        F.explode(differing).alias("model_id"), *finding, F.when(now, F.lit("added")).otherwise(F.lit("removed")).alias("change")
-    )
+        return Audit(AuditTables(**tables), newest.s, steps={"monitored": monitored})
+
+    found = _differing_findings(newest, {m: before_edit(m) for m in rules.RULE_FIELDS}, "model_id", finding)
+    change = F.when(F.col("in_plain"), F.lit("added")).otherwise(F.lit("removed"))
+    return found.select("model_id", *finding, change.alias("change"))
+
+
+#: The optional settings of an audit, each with the steps that it leaves as they are.
+OPTIONAL_SETTINGS = {
+    "text_ranges": ({"ip_order": "lexical"}, ["monitored"]),
+    "shared_counter": ({"counter_scope": "user"}, ["monitored", "login_rows", "attributed"]),
+    "wrap_midnight": ({"wrap_midnight": True}, ["monitored", "login_rows", "attributed"]),
+    "endpoint_match": ({"match": "endpoint"}, []),
+    "url_user": ({"user_param": "user"}, ["monitored"]),
+}
+
+
+def audit_setting_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Findings that each optional setting of the audit adds or removes, over all stored flows."""
+    plain = Audit.from_dir(spark, base_dir)
+
+    def changed(setting: dict, same: list[str]) -> Audit:
+        steps = {step: plain.once(step) for step in ["rule_row", *same]}
+        return Audit(plain.t, replace(plain.s, **setting), steps=steps)
+
+    others = {name: changed(*option) for name, option in OPTIONAL_SETTINGS.items()}
+    finding = ["flow_id", "subsystem_id", "device_id", "record_type", "rule_pos"]
+    found = _differing_findings(plain, others, "setting", finding)
+    change = F.when(F.col("in_plain"), F.lit("removed")).otherwise(F.lit("added"))
+    return found.select("setting", *finding, change.alias("change"))
 
 
 def shared_operation_counter(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -132,6 +132,8 @@ class StreamingAudit:
         self.tables_dir = tables_dir
         self.state_dir = state_dir
         self.settings = settings or AuditSettings()
+        if self.settings.counter_scope != "rule":
+            raise ValueError("the stream keeps its sensitive-operation counters per rule")
         self.refresh_s = refresh_s
         self._dims: AuditTables | None = None
         self._rule_row: DataFrame | None = None

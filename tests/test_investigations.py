@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowsentinel.operators import rules
 from flowsentinel.operators.records import ALARM_TYPES
 from flowsentinel.plans import investigations
-from flowsentinel.plans.audit import Audit
+from flowsentinel.plans.audit import Audit, AuditSettings
 from flowsentinel.sources.tables import TABLE_NAMES, AuditTables
 
 SECOND = 1_000_000
@@ -203,3 +203,20 @@ def test_every_message_has_one_fate(spark, base):
     assert per_fate["rejected"] == a.quarantine.count()
     assert per_fate["unmonitored"] == a.flows.count() - a.monitored.count()
     assert len({(r.day, r.fate) for r in fates}) == len(fates)
+
+
+def test_each_setting_changes_what_an_audit_of_its_own_does(spark, base):
+    finding = ("flow_id", "subsystem_id", "device_id", "record_type", "rule_pos")
+
+    def findings(**setting):
+        return set(rows(Audit.from_dir(spark, base, AuditSettings(**setting)).records.filter("abnormal = 1"), *finding))
+
+    plain, want = findings(), Counter()
+    for name, (setting, _) in investigations.OPTIONAL_SETTINGS.items():
+        other = findings(**setting)
+        want.update((name, *f, "added") for f in other - plain)
+        want.update((name, *f, "removed") for f in plain - other)
+    assert want and everything(investigations.audit_setting_impact(spark, base)) == want
+    a = shared_audit(spark, base)
+    bursts = set(rows(a.shared_sensitive_counts().filter("burst"), "flow_id", "rule_pos"))
+    assert {(f[0], f[4]) for f in findings(counter_scope="user") if f[3] == "SENSITIVE_BURST"} == bursts
