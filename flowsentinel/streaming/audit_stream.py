@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
@@ -37,13 +38,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsentinel.functions.timecols import local_text
+from flowsentinel.functions.timecols import utc_wallclock
 from flowsentinel.operators.records import RECORD_COLUMNS, alarm_messages
 from flowsentinel.plans.audit import Audit, AuditSettings
 from flowsentinel.session import cut_lineage
 from flowsentinel.sources import messages
 from flowsentinel.sources.tables import AuditTables
-from flowsentinel.streaming.day_table import DayTable
+from flowsentinel.streaming.day_table import DayTable, NewDays
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -94,7 +95,7 @@ def read_message_topic(spark: SparkSession, servers: str, topic: str, starting:
 
 
 def _day(ts="event_time"):
-    return local_text(ts, "yyyy-MM-dd", "UTC")
+    return F.to_date(utc_wallclock(ts)).cast("string")
 
 
 def _with_since(rows: DataFrame, since: DataFrame) -> DataFrame:
@@ -162,7 +163,8 @@ class StreamingAudit:
         out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         parts = ["batch_id"]
         if by_day:
-            out = out.withColumn("event_day", _day())
+            # Rows are sorted by day for writing, and dates sort faster than their texts.
+            out = out.withColumn("event_day", _day().cast("date"))
             parts = ["event_day", "batch_id"]
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
             self.path(store)
@@ -181,8 +183,13 @@ class StreamingAudit:
         keys = REPLACED.get(store, ["flow_id"])
         return cut_lineage(self.spark, self._touched(old, flows).join(flows.select(*keys), keys, "left_semi"))
 
-    def _upsert(self, store: str, new_rows: DataFrame, flows: DataFrame) -> None:
-        """Replace the rows of ``flows`` in the day-partitioned ``store`` by ``new_rows``."""
+    def _upsert(
+        self, store: str, new_rows: DataFrame, flows: DataFrame, tell: Callable[[NewDays], None] | None = None
+    ) -> None:
+        """Replace the rows of ``flows`` in the day-partitioned ``store`` by ``new_rows``.
+
+        ``tell`` is given the written days before they take the place of the old ones.
+        """
         new_rows = new_rows.withColumn("event_day", _day())
         old = self.read(store)
         if old is not None:
@@ -190,7 +197,10 @@ class StreamingAudit:
             kept = self._touched(old, flows).join(flows.select(*keys), keys, "left_anti")
             new_rows = kept.unionByName(new_rows.select(*old.columns))
         days = [r.event_day for r in flows.select(_day().alias("event_day")).distinct().collect()]
-        self._days[store].replace(new_rows, days)
+        written = self._days[store].write(new_rows, days)
+        if tell:
+            tell(written)
+        self._days[store].switch(written)
 
     def dims(self, nonempty: bool) -> AuditTables:
         now = time.time()
@@ -207,11 +217,12 @@ class StreamingAudit:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         for table in self._days.values():
             table.tidy()
-        parsed = messages.parse_messages(batch).persist()
-        try:
-            self._process(parsed, batch_id)
-        finally:
-            parsed.unpersist()
+        # Only rejected messages are stored with their text, which is most of a message.
+        text = F.when(F.col("reason").isNotNull(), F.col("value"))
+        parsed = messages.parse_messages(batch).withColumn("value", text).drop(*messages.MESSAGE_KEY)
+        # Dealt out by flow first, messages are sorted once to find copies, not on both sides of the shuffle.
+        parsed = parsed.withColumn("_valid", F.col("reason").isNull()).repartition("flow_id")
+        self._process(cut_lineage(self.spark, parsed.dropDuplicates(["flow_id", "_valid"])), batch_id)
 
     def _later(self, store: str, since: DataFrame, t_min) -> DataFrame | None:
         """The rows of ``store`` from each key's ``since`` on; no key changes before ``t_min``."""
@@ -247,6 +258,8 @@ class StreamingAudit:
 
     def _login_part(self, newly: Audit, fresh: DataFrame, t_min) -> tuple[Audit, DataFrame]:
         """The login branch over the new flows and the stored failures they may change; and those flows."""
+        if self.read("failure_counts") is None:
+            return newly, fresh
         key = F.coalesce("user_name", "client_ip").alias("counter_key")
         since = cut_lineage(self.spark, newly.failed.groupBy(key).agg(F.min("event_time").alias("since")))
         later = self._later("failure_counts", since, t_min)
@@ -271,6 +284,8 @@ class StreamingAudit:
         named = self._audit(steps={"business": traffic, "bindings": bindings}).attributed
         named = cut_lineage(self.spark, named.filter(F.col("_fresh") | ~F.col("user_name").eqNullSafe(F.col("_was"))))
         renamed = named.drop("_fresh", "_was")
+        if self.read("sensitive_counts") is None:
+            return self._audit(steps={"attributed": renamed}), renamed
 
         # A renamed operation leaves one user's counter and enters another's.
         left = named.filter(~F.col("_fresh")).withColumn("user_name", F.col("_was")).select(*renamed.columns)
@@ -288,11 +303,9 @@ class StreamingAudit:
 
     def _process(self, parsed: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        rejected = parsed.filter(F.col("reason").isNotNull()).select(*messages.QUARANTINE_COLUMNS).dropDuplicates(
-            ["flow_id"]
-        )
+        rejected = parsed.filter(F.col("reason").isNotNull()).select(*messages.QUARANTINE_COLUMNS)
         self._write_batch(rejected, "quarantine", batch_id, by_day=False)
-        fresh = parsed.filter(F.col("reason").isNull()).select(*messages.FLOW_COLUMNS).dropDuplicates(["flow_id"])
+        fresh = parsed.filter(F.col("reason").isNull()).select(*messages.FLOW_COLUMNS)
         stored = self.read("flows")
         if stored is not None:
             # A copy has its original's event time, so only the days of new flows are read.
@@ -300,8 +313,7 @@ class StreamingAudit:
             # What this batch stored before it was cut short must be processed again.
             earlier = stored.filter(F.col("batch_id") != batch_id)
             seen = earlier.join(days, "event_day", "left_semi").select("flow_id")
-            fresh = fresh.join(seen, "flow_id", "left_anti")
-        fresh = cut_lineage(spark, fresh)
+            fresh = cut_lineage(spark, fresh.join(seen, "flow_id", "left_anti"))
         first_us = fresh.agg(F.min(F.unix_micros("event_time"))).first()[0]
         self.dims(nonempty=first_us is not None)
         if first_us is None:
@@ -309,6 +321,7 @@ class StreamingAudit:
         t_min = F.timestamp_micros(F.lit(first_us))
         self._write_batch(fresh, "flows", batch_id)
         newly = self._audit(flows=fresh)
+        newly.once("login_rows")
         self._write_batch(newly.login_bindings_seen(), "bindings", batch_id)
         known = self.read("bindings")
         if known is None:
@@ -321,13 +334,12 @@ class StreamingAudit:
         login, login_flows = self._login_part(newly, fresh, t_min)
         business, renamed = self._business_part(newly, fresh, bindings, t_min)
         flows = _by_branch(login_flows, business.attributed, ["flow_id", "event_time"])
-        records = cut_lineage(spark, _by_branch(login.login_audit, business.business_records, RECORD_COLUMNS))
+        records = _by_branch(login.login_audit, business.business_records, RECORD_COLUMNS)
         self._upsert("failure_counts", login.failure_counted, login_flows)
         self._upsert("sensitive_counts", business.sensitive_counts, business.attributed)
-        # Alarms come from what records change, so they go before the records. The users are
-        # replaced last: a retried batch finds by them whose counters it changes.
-        self._publish(records, self._stored("records", flows), batch_id)
-        self._upsert("records", records, flows)
+        # Alarms come from what records change, so they go out before the new records count. The
+        # users are replaced last: a retried batch finds by them whose counters it changes.
+        self._upsert("records", records, flows, lambda written: self._publish(written, batch_id))
         self._upsert("attributed", renamed, renamed)
         bound = known.filter(F.col("batch_id") == batch_id).select("client_ip").distinct()
         users = self._audit(steps={"bindings": bindings}).latest_user_per_ip.join(bound, "client_ip", "left_semi")
@@ -346,11 +358,14 @@ class StreamingAudit:
             return None
         return max(int(r.longest), 0)
 
-    def _publish(self, records: DataFrame, previous: DataFrame | None, batch_id: int) -> None:
+    def _publish(self, written: NewDays, batch_id: int) -> None:
+        """Send what the newly written days of records raise and withdraw; records on both sides cancel out."""
         sent = self.read("alarms")
         if sent is not None and not sent.filter(F.col("batch_id") == batch_id).isEmpty():
             return  # a retried batch had already sent them
-        now = alarm_messages(records, self.settings.alarm_types)
+        table = self._days["records"]
+        now = alarm_messages(table.read_new(written), self.settings.alarm_types)
+        previous = table.read(written.days)
         if previous is not None:
             before = previous.filter(F.col("record_type").isin(list(self.settings.alarm_types))).select(F.col("record_id").alias("pid"))
             raised = now.join(before, "pid", "left_anti").withColumn("action", F.lit("raise"))

@@ -9,12 +9,23 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+@dataclass(frozen=True)
+class NewDays:
+    """Days written beside those in force, with the version that holds each day that has rows."""
+
+    schema: T.StructType
+    days: list[str]
+    versions: dict[str, str]
+    version: str
+
+
 class DayTable:
     """Rows partitioned by ``event_day`` (``yyyy-MM-dd``) under ``path``."""
 
@@ -37,28 +48,45 @@ class DayTable:
         with_text = self.spark.read.text(f"{self.path}/days-{max(found):012d}.json", wholetext=True)
         return max(found), json.loads(with_text.first()[0])
 
-    def read(self) -> DataFrame | None:
-        """All rows as they are now; None before the first write."""
-        _, now = self._pointer()
-        if now["schema"] is None:
-            return None
-        schema = T.StructType.fromJson(now["schema"])
-        if not now["days"]:
+    def _read(self, schema: T.StructType, versions: dict[str, str]) -> DataFrame:
+        if not versions:
             return self.spark.createDataFrame([], schema)
         with_version = T.StructType([*schema.fields, T.StructField("version", T.StringType())])
-        folders = [f"{self.path}/version={v}/event_day={d}" for d, v in now["days"].items()]
+        folders = [f"{self.path}/version={v}/event_day={d}" for d, v in versions.items()]
         return self.spark.read.schema(with_version).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
-    def replace(self, rows: DataFrame, days: list[str]) -> None:
-        """Let ``rows`` be all there is of ``days``; the other days stay as they are."""
-        number, now = self._pointer()
+    def read(self, days: list[str] | None = None) -> DataFrame | None:
+        """The rows of all days, or of ``days``, as they are now; None before the first write."""
+        _, now = self._pointer()
+        if now["schema"] is None:
+            return None
+        wanted = {d: v for d, v in now["days"].items() if days is None or d in days}
+        return self._read(T.StructType.fromJson(now["schema"]), wanted)
+
+    def write(self, rows: DataFrame, days: list[str]) -> NewDays:
+        """Write ``rows`` as all there is of ``days``; they count once :meth:`switch` is called."""
         version = uuid.uuid4().hex
         rows = rows.select(*(c for c in rows.columns if c != "event_day"), F.col("event_day").cast("string"))
-        rows.write.partitionBy("event_day").parquet(f"{self.path}/version={version}")
-        written = {n.removeprefix("event_day=") for n in self._names(f"version={version}") if n.startswith("event_day=")}
-        kept = {d: v for d, v in now["days"].items() if d not in days}
-        self._switch(number + 1, {"schema": rows.schema.jsonValue(), "days": kept | dict.fromkeys(sorted(written), version)})
-        self._replaced.append(version)
+        # Rows are sorted by day for writing, and dates sort faster than their texts.
+        by_date = rows.withColumn("event_day", F.col("event_day").cast("date"))
+        by_date.write.partitionBy("event_day").parquet(f"{self.path}/version={version}")
+        written = [n.removeprefix("event_day=") for n in self._names(f"version={version}") if n.startswith("event_day=")]
+        return NewDays(rows.schema, days, dict.fromkeys(sorted(written), version), version)
+
+    def read_new(self, new: NewDays) -> DataFrame:
+        """The rows of days that do not count yet."""
+        return self._read(new.schema, new.versions)
+
+    def switch(self, new: NewDays) -> None:
+        """Put ``new`` in place of the days it was written for; the other days stay as they are."""
+        number, now = self._pointer()
+        kept = {d: v for d, v in now["days"].items() if d not in new.days}
+        self._switch(number + 1, {"schema": new.schema.jsonValue(), "days": kept | new.versions})
+        self._replaced.append(new.version)
+
+    def replace(self, rows: DataFrame, days: list[str]) -> None:
+        """Let ``rows`` be all there is of ``days``; the other days stay as they are."""
+        self.switch(self.write(rows, days))
 
     def _switch(self, number: int, pointer: dict) -> None:
         new = self._at(f"new-{uuid.uuid4().hex}")

@@ -1,9 +1,22 @@
 """Costly steps are done once a row, and rows carry no more than later steps read."""
 
+from pyspark.sql import functions as F
+
 from flowsentinel.plans.audit import Audit
+from flowsentinel.sources.tables import read_table
+from flowsentinel.streaming.audit_stream import StreamingAudit
 
 
 def test_local_time_of_a_login_is_found_once(spark, data_dir):
     plan = Audit.from_dir(spark, f"{data_dir}/sf0.001").login_audit._jdf.queryExecution().optimizedPlan().toString()
     # One expression for the time of day names the conversion three times.
     assert 0 < plan.count("convert_timezone") <= 3
+
+
+def test_stream_keeps_the_text_of_rejected_messages_alone(spark, data_dir, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(StreamingAudit, "_process", lambda self, parsed, batch_id: kept.append(parsed))
+    tables = f"{data_dir}/sf0.001"
+    StreamingAudit(spark, tables, str(tmp_path)).process_batch(read_table(spark, tables, "flow_messages"), 0)
+    texts = {r.valid: r.texts for r in kept[0].groupBy(F.col("reason").isNull().alias("valid")).agg(F.count("value").alias("texts")).collect()}
+    assert texts[True] == 0 and texts[False] > 0
