@@ -19,6 +19,7 @@ from flowsentinel.operators.records import ALARM_TYPES
 from flowsentinel.operators.routing import url_parameter
 from flowsentinel.operators.sessions import with_session_start
 from flowsentinel.plans.audit import Audit
+from flowsentinel.session import cut_lineage
 from flowsentinel.sources.tables import TABLE_NAMES, AuditTables
 
 #: Later than any event.
@@ -127,6 +128,8 @@ def takeover_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     are never paired with flows.
     """
     a = Audit.from_dir(spark, base_dir)
+    for step in ("monitored", "login_rows"):
+        a.once(step)  # read for failures, for logins, for bindings and for business traffic
     bucket_s = a.s.attribution_bucket_s
     failures = a.failed.filter(F.col("user_name").isNotNull()).select("flow_id", "user_name").dropDuplicates(["flow_id"])
     bursts = a.failure_counts.filter("burst").join(failures, "flow_id").select(
@@ -138,9 +141,11 @@ def takeover_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     suspects = after.filter(waited <= F.col("fail_window_s") * 1_000_000).select(
         "flow_id", "event_time", "client_ip", "user_name", "burst_at"
     )
+    suspects = cut_lineage(spark, suspects)
+    addresses = suspects.select("client_ip").distinct()
 
     # Bindings of an address to one user without a break share a number; the next number's first time ends them.
-    changes = _changes(a).withColumn("_change", F.col("changed").cast("bigint"))
+    changes = _changes(a).join(addresses, "client_ip", "left_semi").withColumn("_change", F.col("changed").cast("bigint"))
     numbered = running_sum(changes, "client_ip", ["event_time", "v_rank", "user_name"], {"run": "_change"}, bucket_s=bucket_s)
     ends = numbered.filter("changed").select("client_ip", (F.col("run") - 1).alias("run"), F.col("event_time").alias("run_end"))
     runs = numbered.select(F.col("v_rank.flow_id").alias("flow_id"), "client_ip", "run").filter("flow_id is not null")
@@ -153,7 +158,7 @@ def takeover_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     points = bounded.select("client_ip", F.col("flow_id").alias("login"), F.explode(edges).alias("e")).select(
         "client_ip", F.col("e.at").alias("event_time"), "login", "e.sign", F.lit(0).alias("flow"), F.lit(0).alias("sensitive")
     )
-    business = a.business_sensitivity().select(
+    business = a.business_sensitivity().join(addresses, "client_ip", "left_semi").select(
         "client_ip",
         "event_time",
         F.lit(None).cast("string").alias("login"),

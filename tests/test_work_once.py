@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from flowsentinel.plans import investigations
 from flowsentinel.plans.audit import Audit
 from flowsentinel.sources.tables import read_table
 from flowsentinel.streaming.audit_stream import StreamingAudit
@@ -20,3 +21,13 @@ def test_stream_keeps_the_text_of_rejected_messages_alone(spark, data_dir, tmp_p
     StreamingAudit(spark, tables, str(tmp_path)).process_batch(read_table(spark, tables, "flow_messages"), 0)
     texts = {r.valid: r.texts for r in kept[0].groupBy(F.col("reason").isNull().alias("valid")).agg(F.count("value").alias("texts")).collect()}
     assert texts[True] == 0 and texts[False] > 0
+
+
+def test_takeovers_decode_messages_once(spark, data_dir):
+    found = investigations.takeover_activity(spark, f"{data_dir}/sf0.001")
+    assert not [f for f in found.inputFiles() if "flow_messages" in f]
+
+
+def test_rules_are_constants_not_joined_to_flows(spark, data_dir):
+    monitored = Audit.from_dir(spark, f"{data_dir}/sf0.001").monitored
+    assert "Join" not in monitored._jdf.queryExecution().optimizedPlan().toString()
