@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,21 +191,38 @@ def _differing_findings(plain: Audit, others: dict, name: str, finding: list[str
     return per_finding.select(F.explode(differing).alias(name), *finding, "in_plain")
 
 
+#: The rule models whose edits leave logins, and so users, as they are.
+UNCHANGED_BY_EDIT = {
+    model: ["login_rows", "attributed"]
+    for model in (rules.FORBIDDEN_HOURS_MODEL, rules.SENSITIVE_OPERATION_MODEL, rules.FAILURE_THRESHOLD_MODEL)
+}
+
+
 def rule_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Findings that the latest edit of each rule model added or removed, over all stored flows."""
-    newest = Audit.from_dir(spark, base_dir)
+    stored = Audit.from_dir(spark, base_dir)
     finding = ["flow_id", "subsystem_id", "device_id", "record_type"]
-    monitored = newest.once("monitored")  # does not depend on rules
+    stored.once("monitored")  # does not depend on rules
 
-    def before_edit(model: int) -> Audit:
-        """The audit without the newest version of ``model``; with all versions if it has one."""
-        versions = newest.t.model_versions
+    def tables_before_edit(model: int) -> AuditTables:
+        """The tables without the newest version of ``model``; with all versions if it has one."""
+        versions = stored.t.model_versions
         of_model = versions.filter(F.col("model_id") == model)
         last = of_model.agg(F.max("version_id").alias("_last"), F.min("version_id").alias("_least")).filter("_last > _least")
         dropped = last.select(F.lit(model).alias("model_id"), F.col("_last").alias("version_id"))
         kept = versions.join(F.broadcast(dropped), ["model_id", "version_id"], "left_anti").select(*versions.columns)
-        tables = {name: getattr(newest.t, name) for name in TABLE_NAMES} | {"model_versions": kept}
-        return Audit(AuditTables(**tables), newest.s, steps={"monitored": monitored})
+        return AuditTables(**{name: getattr(stored.t, name) for name in TABLE_NAMES} | {"model_versions": kept})
+
+    # Business traffic gives findings only where a sensitive rule, as it is or as it was, names the request.
+    earlier = Audit(tables_before_edit(rules.SENSITIVE_OPERATION_MODEL), stored.s)
+    named = [F.array_contains(a.rules["sensitive"]["url"], F.col("request")) for a in (stored, earlier)]
+    operations = cut_lineage(spark, stored.business.filter(reduce(or_, (F.coalesce(n, F.lit(False)) for n in named))))
+    given = {"monitored": stored.monitored, "business": operations}
+    newest = Audit(stored.t, stored.s, rule_row=stored.rule_row, steps=given)
+
+    def before_edit(model: int) -> Audit:
+        same = {step: newest.once(step) for step in UNCHANGED_BY_EDIT.get(model, [])}
+        return Audit(tables_before_edit(model), stored.s, steps=given | same)
 
     found = _differing_findings(newest, {m: before_edit(m) for m in rules.RULE_FIELDS}, "model_id", finding)
     change = F.when(F.col("in_plain"), F.lit("added")).otherwise(F.lit("removed"))

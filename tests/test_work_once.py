@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from flowsentinel.plans import investigations
+from flowsentinel.operators.asof import asof_latest
+from flowsentinel.plans import audit, investigations
 from flowsentinel.plans.audit import Audit
 from flowsentinel.sources.tables import read_table
 from flowsentinel.streaming.audit_stream import StreamingAudit
@@ -28,6 +29,13 @@ def test_takeovers_decode_messages_once(spark, data_dir):
     assert not [f for f in found.inputFiles() if "flow_messages" in f]
 
 
+def test_users_are_found_again_only_for_edits_that_change_logins(spark, data_dir, monkeypatch):
+    lookups = []
+    monkeypatch.setattr(audit, "asof_latest", lambda *a, **k: lookups.append(a) or asof_latest(*a, **k))
+    investigations.rule_change_impact(spark, f"{data_dir}/sf0.001")
+    assert len(lookups) == 3  # the rules as they are, and without the last edit of the allow-list or the login rule
+
+
 def test_rules_are_constants_not_joined_to_flows(spark, data_dir):
     monitored = Audit.from_dir(spark, f"{data_dir}/sf0.001").monitored
     assert "Join" not in monitored._jdf.queryExecution().optimizedPlan().toString()
