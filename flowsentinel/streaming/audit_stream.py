@@ -38,13 +38,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from flowsentinel.functions.timecols import utc_wallclock
 from flowsentinel.operators.records import RECORD_COLUMNS, alarm_messages
 from flowsentinel.plans.audit import Audit, AuditSettings
 from flowsentinel.session import cut_lineage
 from flowsentinel.sources import messages
 from flowsentinel.sources.tables import AuditTables
-from flowsentinel.streaming.day_table import DayTable, NewDays
+from flowsentinel.streaming.day_table import PLAIN_COLUMNS, DayTable, NewDays
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -95,7 +94,9 @@ def read_message_topic(spark: SparkSession, servers: str, topic: str, starting:
 
 
 def _day(ts="event_time"):
-    return F.to_date(utc_wallclock(ts)).cast("string")
+    """The UTC date of an instant."""
+    us, a_day = F.unix_micros(ts), 86_400_000_000
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(a_day))) / a_day).cast("int"))
 
 
 def _with_since(rows: DataFrame, since: DataFrame) -> DataFrame:
@@ -163,16 +164,14 @@ class StreamingAudit:
         out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         parts = ["batch_id"]
         if by_day:
-            # Rows are sorted by day for writing, and dates sort faster than their texts.
-            out = out.withColumn("event_day", _day().cast("date"))
+            out = out.withColumn("event_day", _day())
             parts = ["event_day", "batch_id"]
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
-            self.path(store)
-        )
+        writer = out.write.options(**PLAIN_COLUMNS).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*parts).parquet(self.path(store))
 
     def _touched(self, store: DataFrame, flows: DataFrame) -> DataFrame:
         """The days of a day-partitioned store that hold these flows."""
-        days = flows.select(_day().alias("event_day")).distinct()
+        days = flows.select(_day().cast(store.schema["event_day"].dataType).alias("event_day")).distinct()
         return store.join(F.broadcast(days), "event_day", "left_semi")
 
     def _stored(self, store: str, flows: DataFrame) -> DataFrame | None:
@@ -192,11 +191,12 @@ class StreamingAudit:
         """
         new_rows = new_rows.withColumn("event_day", _day())
         old = self.read(store)
+        days = []  # there are none to replace yet
         if old is not None:
             keys = REPLACED[store]
-            kept = self._touched(old, flows).join(flows.select(*keys), keys, "left_anti")
+            kept = self._touched(old, flows).join(flows.select(*keys), keys, "left_anti").withColumn("event_day", _day())
             new_rows = kept.unionByName(new_rows.select(*old.columns))
-        days = [r.event_day for r in flows.select(_day().alias("event_day")).distinct().collect()]
+            days = [str(r.event_day) for r in flows.select(_day().alias("event_day")).distinct().collect()]
         written = self._days[store].write(new_rows, days)
         if tell:
             tell(written)

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Parquet options for columns whose values hardly ever repeat: looking each up in a dictionary costs time and saves no room.
+PLAIN_COLUMNS = {f"parquet.enable.dictionary#{c}": "false" for c in ("record_id", "flow_id", "event_time", "kafka_ts")}
+
 
 @dataclass(frozen=True)
 class NewDays:
@@ -66,12 +69,12 @@ class DayTable:
     def write(self, rows: DataFrame, days: list[str]) -> NewDays:
         """Write ``rows`` as all there is of ``days``; they count once :meth:`switch` is called."""
         version = uuid.uuid4().hex
-        rows = rows.select(*(c for c in rows.columns if c != "event_day"), F.col("event_day").cast("string"))
         # Rows are sorted by day for writing, and dates sort faster than their texts.
-        by_date = rows.withColumn("event_day", F.col("event_day").cast("date"))
-        by_date.write.partitionBy("event_day").parquet(f"{self.path}/version={version}")
+        by_date = rows.select(*(c for c in rows.columns if c != "event_day"), F.col("event_day").cast("date"))
+        by_date.write.options(**PLAIN_COLUMNS).partitionBy("event_day").parquet(f"{self.path}/version={version}")
         written = [n.removeprefix("event_day=") for n in self._names(f"version={version}") if n.startswith("event_day=")]
-        return NewDays(rows.schema, days, dict.fromkeys(sorted(written), version), version)
+        schema = T.StructType([*by_date.schema.fields[:-1], T.StructField("event_day", T.StringType())])
+        return NewDays(schema, days, dict.fromkeys(sorted(written), version), version)
 
     def read_new(self, new: NewDays) -> DataFrame:
         """The rows of days that do not count yet."""
